@@ -49,7 +49,9 @@ def trips_at_latest_time(trips: DataFrame, regions: DataFrame | None = None) ->
     latest = region_max_datetime(trips).where(F.col("datetime").isNotNull())
     if regions is not None:
         latest = latest.join(regions.select("region").where(F.col("region").isNotNull()), "region")
-    return trips.join(latest, ["region", "datetime"], "left_semi")
+    latest = latest.select(F.col("region").alias("_region"), F.col("datetime").alias("_latest"))
+    cond = trips["region"].eqNullSafe(latest["_region"]) & (trips["datetime"] == latest["_latest"])
+    return trips.join(latest, cond, "left_semi")
 
 
 def latest_datasources(trips: DataFrame, top_k: int | None = 2) -> DataFrame:
