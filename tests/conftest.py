@@ -34,3 +34,8 @@ def tables_small():
 @pytest.fixture(scope="session")
 def tables_odd():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def tables_tiny():
+    return os.path.join(data_root(), "sf0.001")

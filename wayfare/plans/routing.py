@@ -26,7 +26,7 @@ def save_route_model(centers: DataFrame, model_path: str) -> DataFrame:
         .partitionBy("region")
         .parquet(model_path)
     )
-    return centers.sparkSession.read.schema(CENTROIDS).parquet(model_path)
+    return centers.sparkSession.read.schema(CENTROIDS).parquet(model_path).select(*CENTROIDS.fieldNames())
 
 
 def write_routed(routed: DataFrame, path: str) -> DataFrame:
@@ -37,7 +37,7 @@ def write_routed(routed: DataFrame, path: str) -> DataFrame:
         .partitionBy("region", "route", "trip_week")
         .parquet(path)
     )
-    return routed.sparkSession.read.schema(ROUTED).parquet(path)
+    return routed.sparkSession.read.schema(ROUTED).parquet(path).select(*ROUTED.fieldNames())
 
 
 def label_routes(transformed: DataFrame, centers: DataFrame) -> DataFrame:
