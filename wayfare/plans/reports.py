@@ -3,8 +3,8 @@
 The flagship report puts three averages in one numbered table:
 ``region_weekly_average``, ``region_route_weekly_average`` and
 ``bounding_box_weekly_average``. Trips are labelled with routes from the saved
-route model, and region figures are rolled up from the (region, route, week)
-counts, so the trips are scanned and aggregated once for both.
+route model; region and route averages come from one grouping-sets
+aggregation chain, so the trips are scanned and scored once for both.
 """
 
 from __future__ import annotations
@@ -42,21 +42,36 @@ def box_weeks(trips: DataFrame, boxes: DataFrame) -> DataFrame:
     return points_in_boxes(points, boxes, "origin_x", "origin_y")
 
 
-def report_from_counts(route_counts: DataFrame, box_counts: DataFrame) -> DataFrame:
-    """Number the three reports from (region, route, week) and (box, week) counts."""
-    region_counts = route_counts.groupBy("region", "trip_week").agg(
-        F.sum("trip_count").alias("trip_count")
-    )
-    regions = tag_report(average_of_counts(region_counts, ["region"]), REGION_REPORT, ["region"])
-    routes = tag_report(average_of_counts(route_counts, ["region", "route"]), ROUTE_REPORT, ["region", "route"])
-    boxes = tag_report(
-        average_of_counts(box_counts, ["bounding_box_id"]), BOX_REPORT, ["bounding_box_id"]
+def region_and_route_averages(routed: DataFrame) -> DataFrame:
+    """Region and (region, route) weekly averages from one scan and one aggregation chain.
+
+    Grouping sets count per (region, week) and per (region, route, week) in a
+    single shuffle of partial counts; the averages of both levels are then
+    taken by one more aggregation keyed by the level (``grouping_id``), so the
+    trips are read and scored once for both reports.
+    """
+    counts = routed.groupingSets(
+        [["region", "trip_week"], ["region", "route", "trip_week"]], "region", "route", "trip_week"
+    ).agg(F.count(F.col("trip_week")).alias("trip_count"), F.grouping_id().alias("level"))
+    averages = counts.groupBy("level", "region", "route").agg(
+        F.avg("trip_count").cast("double").alias("weekly_average")
     )
-    rows = regions.unionByName(routes, allowMissingColumns=True).unionByName(
-        boxes, allowMissingColumns=True
+    # grouping_id sets a bit for each column left out: 2 means route is not a key.
+    by_region = F.col("level") == 2
+    return averages.select(
+        F.when(by_region, F.lit(REGION_REPORT)).otherwise(F.lit(ROUTE_REPORT)).alias("report"),
+        "region",
+        F.when(~by_region, F.col("route")).alias("route"),
+        "weekly_average",
     )
-    # The report has one row per region, route and box: a single ordered
-    # partition is fine here and gives consecutive ids.
+
+
+def number_report(rows: DataFrame) -> DataFrame:
+    """Add ids from 1 by report, region, route and box, NULLs first.
+
+    The report has one row per region, route and box, so a single ordered
+    partition is fine here and gives consecutive ids.
+    """
     order = Window.orderBy(
         *[F.asc_nulls_first(c) for c in ("report", "region", "route", "bounding_box_id")]
     )
@@ -72,9 +87,10 @@ def report_from_counts(route_counts: DataFrame, box_counts: DataFrame) -> DataFr
 
 def build_weekly_report(routed: DataFrame, boxes: DataFrame) -> DataFrame:
     """The numbered report from routed trips (with ``trip_week`` and ``route``)."""
-    route_counts = weekly_counts(routed, ["region", "route"])
     box_counts = weekly_counts(box_weeks(routed, boxes), ["bounding_box_id"])
-    return report_from_counts(route_counts, box_counts)
+    by_box = tag_report(average_of_counts(box_counts, ["bounding_box_id"]), BOX_REPORT, ["bounding_box_id"])
+    rows = region_and_route_averages(routed).unionByName(by_box, allowMissingColumns=True)
+    return number_report(rows)
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
