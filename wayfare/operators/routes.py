@@ -116,31 +116,43 @@ def _local_kmeans(k: int, seed: int, n_init: int, max_iter: int):
 
     def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         X = pdf[COORDS].to_numpy(dtype="float64")
+        n = len(X)
+        norms = (X * X).sum(1)
         rng = np.random.default_rng(seed)
-        best, best_cost = None, None
         trials = 2 + int(np.log(k))
+
+        def sq_dists(C):
+            return np.maximum(norms[:, None] - 2.0 * X @ C.T + (C * C).sum(1)[None, :], 0.0)
+
+        best, best_cost = None, None
         for _ in range(n_init):
-            centers = [X[rng.integers(len(X))]]
-            d2 = ((X - centers[0]) ** 2).sum(1)
+            first = rng.integers(n)
+            centers = [X[first]]
+            d2 = ((X - X[first]) ** 2).sum(1)
             for _ in range(1, k):
                 total = d2.sum()
                 if total <= 0:
                     break
                 # Greedy k-means++: draw several candidates, keep the one that lowers the cost most.
-                picks = rng.choice(len(X), size=trials, p=d2 / total)
+                picks = rng.choice(n, size=trials, p=d2 / total)
                 options = np.minimum(d2[None, :], ((X[None, :, :] - X[picks][:, None, :]) ** 2).sum(-1))
                 pick = int(options.sum(1).argmin())
                 centers.append(X[picks[pick]])
                 d2 = options[pick]
             C = np.asarray(centers)
+            labels = None
             for _ in range(max_iter):
-                labels = ((X[:, None, :] - C[None]) ** 2).sum(-1).argmin(1)
-                moved = np.array([X[labels == j].mean(0) if (labels == j).any() else C[j] for j in range(len(C))])
-                done = np.allclose(moved, C, rtol=0, atol=1e-12)
-                C = moved
-                if done:
+                new_labels = sq_dists(C).argmin(1)
+                if labels is not None and np.array_equal(new_labels, labels):
                     break
-            cost = ((X[:, None, :] - C[None]) ** 2).sum(-1).min(1).sum()
+                labels = new_labels
+                counts = np.bincount(labels, minlength=len(C))
+                sums = np.zeros_like(C)
+                np.add.at(sums, labels, X)
+                filled = counts > 0
+                C = C.copy()
+                C[filled] = sums[filled] / counts[filled, None]
+            cost = ((X - C[sq_dists(C).argmin(1)]) ** 2).sum()
             if best_cost is None or cost < best_cost:
                 best, best_cost = C, cost
         out = pd.DataFrame(best, columns=CENTER)
@@ -168,7 +180,10 @@ def _seed(points: DataFrame, p: KMeansParams, folder: str) -> tuple[DataFrame, i
         .select("region", *COORDS)
     )
     schema = "region string, cluster int, c0 double, c1 double, c2 double, c3 double"
-    seeded = sample.groupBy("region").applyInPandas(
+    # The sample is small in bytes but costly per group; an explicit partition
+    # count keeps adaptive execution from packing every region into one task.
+    spread = 4 * points.sparkSession.sparkContext.defaultParallelism
+    seeded = sample.repartition(spread, "region").groupBy("region").applyInPandas(
         _local_kmeans(p.k, p.seed, p.n_init, p.local_iter), schema
     )
     model = materialize(_centers_by_region(seeded).join(counts, "region"), f"{folder}/seed")

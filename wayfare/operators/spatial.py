@@ -13,9 +13,10 @@ few), so the join is an equi-join on ``(level, cell_x, cell_y)`` followed by
 the exact predicate. A point lies in exactly one cell per level and a box is
 indexed at one level, so no pair is produced twice.
 
-The cell table has at most four rows per box. It is broadcast when its counted
-size is small enough and hash-joined otherwise; with a shuffle, adaptive
-execution splits a hot cell holding many trips.
+The cell table has at most four rows per box (nine with rounding). It is
+broadcast when the counted boxes bound it under ``MAX_BROADCAST_CELLS`` and
+hash-joined otherwise; with a shuffle, adaptive execution splits a hot cell
+holding many trips.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.operators.joins import broadcast_if_small
 
 MAX_BROADCAST_CELLS = 5_000_000
 
@@ -50,19 +50,29 @@ def _odd_boxes(boxes: DataFrame) -> DataFrame:
     return boxes.where(odd)
 
 
-def _grid(boxes: DataFrame) -> tuple[float, list[int]]:
-    """Base cell side (median box extent) and the grid levels in use."""
+def _grid(boxes: DataFrame) -> tuple[float, list[int], int, int]:
+    """One pass over the boxes: base cell side (median box extent), grid levels
+    in use, number of regular boxes and number of boxes with a non-finite bound."""
     extent = F.greatest(F.col("x_max") - F.col("x_min"), F.col("y_max") - F.col("y_min"))
-    row = regular_boxes(boxes).agg(
-        F.percentile_approx(extent, 0.5).alias("base"), F.max(extent).alias("top")
+    ok = F.lit(True)
+    odd = F.lit(False)
+    for c in ("x_min", "y_min", "x_max", "y_max"):
+        ok = ok & _finite(F.col(c))
+        odd = odd | (F.col(c).isNotNull() & ~_finite(F.col(c)))
+    regular = ok & (F.col("x_min") <= F.col("x_max")) & (F.col("y_min") <= F.col("y_max"))
+    row = boxes.agg(
+        F.percentile_approx(F.when(regular, extent), 0.5).alias("base"),
+        F.max(F.when(regular, extent)).alias("top"),
+        F.count_if(regular).alias("regular"),
+        F.count_if(odd).alias("odd"),
     ).first()
     if row is None or row["base"] is None:
-        return 1.0, []
+        return 1.0, [], 0, int(row["odd"] or 0) if row else 0
     base = row["base"] if row["base"] > 0 else (row["top"] or 1.0)
     base = base if base > 0 else 1.0
     top = row["top"] or 0.0
     levels = list(range(0, max(0, math.ceil(math.log2(max(top / base, 1.0)))) + 1))
-    return float(base), levels
+    return float(base), levels, int(row["regular"]), int(row["odd"])
 
 
 def _level(base: float) -> Column:
@@ -93,12 +103,15 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str) -> Data
 
     ``points`` keeps all its columns; ``boxes`` has ``id, x_min, y_min, x_max, y_max``.
     """
-    base, levels = _grid(boxes)
+    base, levels, n_regular, n_odd = _grid(boxes)
     located = points.where(_finite(F.col(x)) & _finite(F.col(y)))
     parts = []
     if levels:
         cells = _box_cells(boxes, base)
-        cells = broadcast_if_small(cells, MAX_BROADCAST_CELLS)
+        # A box overlaps at most 2 x 2 cells at its level (3 x 3 with rounding),
+        # so the counted boxes bound the cell table without counting it.
+        if 9 * n_regular <= MAX_BROADCAST_CELLS:
+            cells = F.broadcast(cells)
         lookup = located.select(
             "*",
             F.explode(F.array(*[F.lit(lv) for lv in levels])).alias("_level"),
@@ -118,9 +131,9 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str) -> Data
             & (lookup[y] <= cells["y_max"]),
         )
         parts.append(joined.select(*[lookup[c] for c in points.columns], cells["bounding_box_id"]))
-    odd = _odd_boxes(boxes)
-    if odd.limit(1).count():
-        odd = broadcast_if_small(odd.withColumnRenamed("id", "bounding_box_id"), 100_000)
+    if n_odd:
+        odd = _odd_boxes(boxes).withColumnRenamed("id", "bounding_box_id")
+        odd = F.broadcast(odd) if n_odd <= MAX_BROADCAST_CELLS else odd
         near = points.join(
             odd,
             (odd["x_min"] <= points[x])
@@ -150,7 +163,7 @@ def overlapping_boxes(boxes: DataFrame) -> DataFrame:
     the cells of the larger box against the cells covered by the smaller one.
     """
     regular = regular_boxes(boxes).select("id", "x_min", "y_min", "x_max", "y_max")
-    base, levels = _grid(boxes)
+    base, levels, _, _ = _grid(boxes)
     if not levels:
         return regular.select(
             F.col("id").alias("box_a"), F.col("id").alias("box_b"), F.lit(0.0).alias("overlap_area")

@@ -15,7 +15,7 @@ from wayfare.operators.joins import broadcast_if_small
 from wayfare.plans.reports import build_weekly_report, routed_trips
 from wayfare.plans.tables import Tables
 from wayfare.schemas import REPORT, TRIP_COLUMNS
-from wayfare.session import scratch_path
+from wayfare.session import materialize, scratch_path
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 REPORT_ENDPOINT = "report_weekly_average"
@@ -64,6 +64,9 @@ def lookup_reports(requests: DataFrame, report: DataFrame, max_broadcast_rows: i
         F.coalesce(F.col("f_route"), F.lit("")).alias("k_route"),
         F.when(F.col("f_box_on").isNull(), F.lit(0)).otherwise(F.col("f_box")).cast("long").alias("k_box"),
     )
+    # The report is stored once, so counting it for the broadcast decision
+    # does not compute it twice.
+    report = materialize(report.select(*REPORT.fieldNames()), scratch_path(report.sparkSession, "lookup-report"))
     masks = F.explode(F.sequence(F.lit(0), F.lit(15))).alias("mask")
     offered = report.select("*", masks).select(
         *REPORT.fieldNames(),
