@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.joins import broadcast_if_small
-from wayfare.session import materialize, scratch_path
+from wayfare.session import materialize, remove_path, scratch_path
 from wayfare.schemas import POINT_COLUMNS
 
 COORDS = ["x0", "x1", "x2", "x3"]
@@ -259,7 +259,9 @@ def fit_route_centers(trips: DataFrame, params: KMeansParams | None = None) -> D
     points = usable_points(trips).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model, n_regions = _seed(points, p, folder)
+        intermediate = ["seed", *[f"top-up-{j}" for j in range(p.k)]]
         for i in range(p.max_iter):
+            intermediate.append(f"iter-{i}")
             step = materialize(_lloyd_step(points, model, n_regions), f"{folder}/iter-{i}")
             shift = step.agg(F.max("shift")).first()[0]
             model = step.select("region", "cs")
@@ -270,10 +272,13 @@ def fit_route_centers(trips: DataFrame, params: KMeansParams | None = None) -> D
             "cluster",
             (F.row_number().over(Window.partitionBy("region").orderBy(*CENTER)) - 1).cast("int"),
         )
-        return materialize(
+        result = materialize(
             numbered.select("region", "cluster", F.array(*CENTER).alias("center")),
             f"{folder}/centers",
         )
+        for name in intermediate:
+            remove_path(spark, f"{folder}/{name}")
+        return result
     finally:
         points.unpersist()
 

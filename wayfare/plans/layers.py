@@ -156,11 +156,18 @@ def transform(raw: DataFrame) -> DataFrame:
     return with_calendar(dedup_latest(raw))
 
 
+# A full rebuild replaces the layer anyway and a rerun writes it again, so its
+# files may be moved into place by each task (committer v2) instead of one by
+# one when the job commits; appends keep the default all-or-nothing commit.
+REBUILD_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
 def write_transformed(table: DataFrame, path: str) -> DataFrame:
     """Replace the whole transformed layer, one folder per region and day."""
     (
         table.repartition("region", "trip_date")
         .write.mode("overwrite")
+        .options(**REBUILD_OPTIONS)
         .partitionBy("region", "trip_date")
         .parquet(path)
     )
@@ -202,6 +209,7 @@ def upsert_transformed_job(trips: DataFrame, transformed_path: str, run_at: date
         .partitionBy("region", "trip_date")
         .parquet(transformed_path)
     )
+    remove_path(spark, stage)
     return read_transformed(spark, transformed_path)
 
 

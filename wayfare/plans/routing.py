@@ -13,6 +13,7 @@ from wayfare.operators.routes import (
     route_costs,
     score_routes,
 )
+from wayfare.plans.layers import REBUILD_OPTIONS
 from wayfare.plans.tables import Tables
 from wayfare.schemas import CENTROIDS, POINT_COLUMNS, ROUTED, TRIP_COLUMNS
 from wayfare.session import scratch_path
@@ -34,6 +35,7 @@ def write_routed(routed: DataFrame, path: str) -> DataFrame:
     (
         routed.repartition("region", "route", "trip_week")
         .write.mode("overwrite")
+        .options(**REBUILD_OPTIONS)
         .partitionBy("region", "route", "trip_week")
         .parquet(path)
     )
