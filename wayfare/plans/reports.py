@@ -25,6 +25,7 @@ from wayfare.operators.weekly import (
 from wayfare.plans.tables import Tables
 from wayfare.schemas import REPORT
 from wayfare.session import scratch_path
+from wayfare.sources.files import write_jdbc_table
 
 REGION_REPORT = "region_weekly_average"
 ROUTE_REPORT = "region_route_weekly_average"
@@ -99,6 +100,11 @@ def write_report(report: DataFrame, path: str) -> DataFrame:
     return report.sparkSession.read.schema(REPORT).parquet(path)
 
 
+def publish_report_jdbc(report: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Replace the report table of a SQL database, as the serving side reads it."""
+    write_jdbc_table(report, url, table, mode="overwrite", properties=properties)
+
+
 def weekly_report(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """Flagship: weekly averages by region, by region and route, and by box, numbered."""
     t = Tables(spark, tables_dir)

@@ -44,21 +44,24 @@ def read_jdbc_table(
     whatever the key's gaps.
     """
     props = dict(properties or {})
-    reader = spark.read.format("jdbc").option("url", url).option("fetchsize", fetch_size)
-    for k, v in props.items():
-        reader = reader.option(k, v)
+
+    def reader():
+        r = spark.read.format("jdbc").option("url", url).option("fetchsize", fetch_size)
+        for k, v in props.items():
+            r = r.option(k, v)
+        return r
+
     if partition_column is None:
-        return reader.option("dbtable", table).load()
-    bounds = (
-        reader.option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
-        .load()
-        .first()
-    )
+        return reader().option("dbtable", table).load()
+    # Quote the key as the database's dialect does (Spark may have created it quoted).
+    key = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(partition_column)
+    bounds = reader().option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}").load().first()
     if bounds is None or bounds[0] is None:
-        return reader.option("dbtable", table).load()
+        return reader().option("dbtable", table).load()
     return (
-        reader.option("dbtable", table)
-        .option("partitionColumn", partition_column)
+        reader()
+        .option("dbtable", table)
+        .option("partitionColumn", key)
         .option("lowerBound", int(bounds[0]))
         .option("upperBound", int(bounds[1]) + 1)
         .option("numPartitions", num_partitions)
@@ -72,3 +75,8 @@ def write_jdbc_table(df: DataFrame, url: str, table: str, mode: str = "append",
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Cast a table read from a database to a declared schema (types differ by driver)."""
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
