@@ -164,8 +164,10 @@ REBUILD_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 def write_transformed(table: DataFrame, path: str) -> DataFrame:
     """Replace the whole transformed layer, one folder per region and day."""
+    # Rebalance: rows of a (region, day) go together, and adaptive execution
+    # splits a hot one over several tasks and files instead of one.
     (
-        table.repartition("region", "trip_date")
+        table.hint("rebalance", "region", "trip_date")
         .write.mode("overwrite")
         .options(**REBUILD_OPTIONS)
         .partitionBy("region", "trip_date")
@@ -203,7 +205,7 @@ def upsert_transformed_job(trips: DataFrame, transformed_path: str, run_at: date
     stage = scratch_path(spark, "transformed-stage")
     staged = materialize(keep.unionByName(incoming), stage)
     (
-        staged.repartition("region", "trip_date")
+        staged.hint("rebalance", "region", "trip_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("region", "trip_date")

@@ -33,7 +33,7 @@ def save_route_model(centers: DataFrame, model_path: str) -> DataFrame:
 def write_routed(routed: DataFrame, path: str) -> DataFrame:
     """Replace the routed-trips layer, laid out by region, route and week."""
     (
-        routed.repartition("region", "route", "trip_week")
+        routed.hint("rebalance", "region", "route", "trip_week")
         .write.mode("overwrite")
         .options(**REBUILD_OPTIONS)
         .partitionBy("region", "route", "trip_week")
