@@ -1,10 +1,10 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running it."""
+"""Every query that has expected-result SQL returns the same rows as DuckDB running it."""
 
 import pytest
 
 from tests.frames import assert_same_rows
 from wayfare.plans import boxes, feeds, layers, regions, reports, routing, serving
-from wayfare.plans.sql import reference_sql
+from wayfare.plans.sql import expected_sql
 
 JOBS = {
     "region_weekly_average": reports.region_weekly_average,
@@ -13,6 +13,7 @@ JOBS = {
     "bounding_box_weekly_average": reports.bounding_box_weekly_average,
     "region_weekly_counts": reports.region_weekly_counts,
     "bounding_box_weekly_counts": reports.bounding_box_weekly_counts,
+    "region_route_weekly_counts": reports.region_route_weekly_counts,
     "region_datasource_weekly_average": reports.region_datasource_weekly_average,
     "daily_region_counts": reports.daily_region_counts,
     "week_over_week_change": reports.week_over_week_change,
@@ -56,12 +57,12 @@ JOBS = {
 
 
 def test_every_sql_has_a_job():
-    assert set(reference_sql()) <= set(JOBS)
+    assert set(expected_sql()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("folder", ["tables_small", "tables_odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
-    sql = reference_sql()[name]
+    sql = expected_sql()[name]
     assert_same_rows(JOBS[name](spark, tables_dir), sql, tables_dir)

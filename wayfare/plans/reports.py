@@ -142,6 +142,16 @@ def region_weekly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_counts(trips, ["region"])
 
 
+def region_route_weekly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with a known week per region, saved route and ISO week (the route report's counts)."""
+    t = Tables(spark, tables_dir)
+    routed = routed_trips(
+        t.trips.select("region", "datetime", "origin_x", "origin_y", "destination_x", "destination_y"),
+        t.route_centroids,
+    )
+    return weekly_counts(routed, ["region", "route"])
+
+
 def bounding_box_weekly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per box and week by origin; here a NULL-week group counts its trips."""
     t = Tables(spark, tables_dir)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a query returns, one file per query.
+"""Expected-result SQL (DuckDB dialect) stating what a query returns, one file per query.
 
 Tables are views named as in the tables folder. Tests compare each query with
 its SQL; a query whose result cannot be stated in plain SQL has no file.
@@ -7,7 +7,7 @@ its SQL; a query whose result cannot be stated in plain SQL has no file.
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     folder = resources.files(__name__)
     return {
         item.name[: -len(".sql")]: item.read_text(encoding="utf-8")
