@@ -77,3 +77,11 @@ def test_dedup_is_idempotent(spark, tables_tiny):
     once = layers.dedup_latest(raw)
     assert once.count() == raw.select("id").distinct().count()
     assert layers.dedup_latest(once).exceptAll(once).count() == 0
+
+
+def test_failed_ingestion_reports_nothing_written(spark, tables_tiny, tmp_path):
+    blocker = tmp_path / "not-a-folder"
+    blocker.write_text("a plain file where the raw layer should be\n")
+    row = layers.ingestion_status_job(Tables(spark, tables_tiny).trips, str(blocker), RUN).first()
+    assert (row.status, row.rows_written) == ("failed", 0)
+    assert blocker.read_text().startswith("a plain file")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wayfare.operators.routes import fit_route_centers, route_costs, score_routes
+from wayfare.operators.routes import KMeansParams, fit_route_centers, route_costs, score_routes
 from wayfare.plans.routing import label_routes
 from wayfare.plans.tables import Tables
 
@@ -110,3 +110,14 @@ def test_tiny_and_unseen_regions(spark):
     scored = {r.id: r.route for r in score_routes(trips, centers).collect()}
     assert scored[1] == "route-1" and scored[20] is None and scored[21] is None
     assert sorted(scored[i] for i in (10, 11, 12)) == ["route-1", "route-2", "route-3"]
+
+
+def test_top_up_when_sample_misses_distinct_points(spark):
+    # Made-up region: 400 trips on one point and six rare distinct points, with a
+    # sample bound so small that the sample sees at most a couple of them.
+    rows = [(i, "busy", 1.0, 1.0, 1.0, 1.0) for i in range(400)]
+    rows += [(1000 + j, "busy", 2.0 + j, 3.0, 4.0, 5.0) for j in range(6)]
+    trips = spark.createDataFrame(rows, "id long, region string, origin_x double, origin_y double, destination_x double, destination_y double")
+    centers = fit_route_centers(trips, KMeansParams(sample_size=3))
+    assert centers.count() == 5
+    assert centers.select("cluster").distinct().count() == 5
