@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, as set for this session."""
+    """The shared folder named by ``spark.checkpoint.dir``, as set for this session.
+
+    Without that setting it is a folder on the session's default file system,
+    which all executors reach; in a local session that is this machine's disk.
+    """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        default = spark._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration())
+        folder = f"{default.toString().rstrip('/')}/tmp/wayfare-scratch"
     return folder.rstrip("/")
 
 
