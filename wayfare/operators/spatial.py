@@ -21,8 +21,6 @@ holding many trips.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +49,12 @@ def _odd_boxes(boxes: DataFrame) -> DataFrame:
 
 
 def _grid(boxes: DataFrame) -> tuple[float, list[int], int, int]:
-    """One pass over the boxes: base cell side (median box extent), grid levels
-    in use, number of regular boxes and number of boxes with a non-finite bound."""
+    """Base cell side (median box extent), grid levels that hold boxes, number of
+    regular boxes and number of boxes with a non-finite bound.
+
+    The levels are those that ``_level`` gives the boxes, so that points look
+    up every level a box can be on. There are few: each doubles the cell side.
+    """
     extent = F.greatest(F.col("x_max") - F.col("x_min"), F.col("y_max") - F.col("y_min"))
     ok = F.lit(True)
     odd = F.lit(False)
@@ -70,8 +72,7 @@ def _grid(boxes: DataFrame) -> tuple[float, list[int], int, int]:
         return 1.0, [], 0, int(row["odd"] or 0) if row else 0
     base = row["base"] if row["base"] > 0 else (row["top"] or 1.0)
     base = base if base > 0 else 1.0
-    top = row["top"] or 0.0
-    levels = list(range(0, max(0, math.ceil(math.log2(max(top / base, 1.0)))) + 1))
+    levels = sorted(r[0] for r in regular_boxes(boxes).select(_level(base)).distinct().collect())
     return float(base), levels, int(row["regular"]), int(row["odd"])
 
 
@@ -143,7 +144,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str) -> Data
         )
         parts.append(near.select(*[points[c] for c in points.columns], odd["bounding_box_id"]))
     if not parts:
-        return points.limit(0).withColumn("bounding_box_id", F.lit(None).cast("long"))
+        return points.where(F.lit(False)).withColumn("bounding_box_id", F.lit(None).cast("long"))
     out = parts[0]
     for extra in parts[1:]:
         out = out.unionByName(extra)
