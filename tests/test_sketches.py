@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from wayfare.operators.sketches import approx_top_values
 from wayfare.plans import regions
 from wayfare.plans.tables import Tables
 
@@ -29,3 +30,9 @@ def test_approx_distinct_points(spark, tables_small):
         if e <= 5:
             assert got[region] == e
         assert abs(got[region] - e) <= 0.05 * e
+
+
+def test_null_is_one_value_among_the_top(spark):
+    rows = [(None,)] * 50 + [("a",)] * 60 + [("b",)] * 40 + [("",)] * 30
+    top = approx_top_values(spark.createDataFrame(rows, "region string"), "region", 3)
+    assert [tuple(r) for r in top.collect()] == [("a", 60), (None, 50), ("b", 40)]

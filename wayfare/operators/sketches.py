@@ -22,17 +22,11 @@ from wayfare.schemas import POINT_COLUMNS
 
 def approx_top_values(table: DataFrame, column: str, k: int, max_items: int = 8192) -> DataFrame:
     """The k most frequent values of ``column`` (NULL a value) with estimated counts."""
-    summary = table.agg(
-        F.expr(f"approx_top_k(`{column}`, {k}, {max_items})").alias("top"),
-        F.count_if(F.col(column).isNull()).alias("nulls"),
-    )
+    summary = table.agg(F.expr(f"approx_top_k(`{column}`, {k}, {max_items})").alias("top"))
     items = summary.select(F.inline("top")).select(
         F.col("item").alias(column), F.col("count").cast("long").alias("estimate")
     )
-    nulls = summary.select(F.lit(None).cast(table.schema[column].dataType).alias(column), F.col("nulls").cast("long").alias("estimate")).where(
-        F.col("estimate") > 0
-    )
-    return items.unionByName(nulls).orderBy(F.desc("estimate"), F.asc_nulls_first(column)).limit(k)
+    return items.orderBy(F.desc("estimate"), F.asc_nulls_first(column)).limit(k)
 
 
 def approx_distinct_points(trips: DataFrame, rsd: float = 0.01, exact_below: int = 64) -> DataFrame:
