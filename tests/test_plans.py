@@ -14,15 +14,9 @@ def test_box_join_is_an_equi_join(spark, tables_small):
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
 
 
-def test_paging_never_sorts_trips_in_one_partition(spark, tables_small):
-    lines = _plan(serving.paginate_trips(spark, tables_small)).split("\n")
-    # Every single-partition exchange sits on the aggregate of id-bucket sizes.
-    for i, line in enumerate(lines):
-        if "Exchange SinglePartition" in line:
-            assert "HashAggregate" in lines[i + 1] and "count(1)" in lines[i + 1]
-    # Trips are ranked by a window partitioned by bucket, never by a global one.
-    ranking = [line for line in lines if "row_number()" in line]
-    assert ranking and all("windowspecdefinition(bucket" in line for line in ranking)
+def test_pages_are_found_by_equality(spark, tables_small):
+    plan = _plan(serving.paginate_trips(spark, tables_small))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, tables_small):

@@ -8,9 +8,10 @@ against trips ranked by id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.operators.ids import with_consecutive_ids
 from wayfare.operators.joins import broadcast_if_small
 from wayfare.plans.reports import build_weekly_report, routed_trips
 from wayfare.plans.tables import Tables
@@ -87,10 +88,17 @@ def report_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup_reports(t.api_requests, report)
 
 
+def _clamped_integer(text: Column) -> Column:
+    """As ``_integer``, but numerals beyond BIGINT become its largest or smallest value."""
+    trimmed = F.trim(text)
+    beyond = F.when(trimmed.startswith("-"), F.lit(-(2**63))).otherwise(F.lit(2**63 - 1))
+    return F.when(trimmed.rlike(INTEGER_PATTERN), F.coalesce(trimmed.try_cast("long"), beyond))
+
+
 def page_requests(requests: DataFrame, default_per_page: int = 10) -> DataFrame:
     """Paging requests with the page used and the rank range [lo, hi] of their trips."""
-    raw_page = _integer(F.col("page"))
-    raw_size = _integer(F.col("per_page"))
+    raw_page = _clamped_integer(F.col("page"))
+    raw_size = _clamped_integer(F.col("per_page"))
     page = F.greatest(F.coalesce(raw_page, F.lit(1)), F.lit(1))
     size = F.coalesce(raw_size, F.lit(default_per_page))
     paged = requests.where(F.col("endpoint") == PAGING_ENDPOINT).select(
@@ -103,40 +111,22 @@ def page_requests(requests: DataFrame, default_per_page: int = 10) -> DataFrame:
     )
 
 
-def ranked_pages(trips: DataFrame, pages: DataFrame, rows_per_bucket: int = 1 << 20) -> DataFrame:
-    """Trips on each requested page, with their rank by id, without a global sort.
+def ranked_pages(trips: DataFrame, pages: DataFrame, block: int = 1000) -> DataFrame:
+    """Trips on each requested page, with their rank by id.
 
-    Ids are cut into buckets of about ``rows_per_bucket`` rows by value. The
-    small table of bucket sizes gives every bucket's first rank; only buckets
-    that overlap a requested rank range are read again, and each is ranked on
-    its own by a window partitioned by bucket, so no task ever sorts the table.
+    Ids are dealt into sorted ranges of about equal size and numbered in order,
+    however unevenly they are spread. Ranks and requests then meet in blocks of
+    ``block`` ranks, of which a request has only those that hold trips, and the
+    ids found fetch their trips.
     """
-    spark = trips.sparkSession
-    stats = trips.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if not stats["n"]:
-        return pages.select("request_id", "page").limit(0).select(
-            "request_id", "page", F.lit(None).cast("long").alias("rank"), *[F.lit(None).alias(c) for c in TRIP_COLUMNS]
-        )
-    span = stats["hi"] - stats["lo"] + 1
-    width = max(1, -(-span * rows_per_bucket // stats["n"]))
-    bucket = F.floor((F.col("id") - F.lit(stats["lo"])) / F.lit(width)).cast("long")
-    sizes = trips.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("size"))
-    starts = sizes.select(
-        "bucket",
-        "size",
-        (F.coalesce(F.sum("size").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("before"),
-    )
-    wanted = broadcast_if_small(pages, 1_000_000).join(
-        starts,
-        (starts["before"] + 1 <= F.col("hi")) & (starts["before"] + starts["size"] >= F.col("lo")),
-    ).select("request_id", "page", "lo", "hi", "bucket", "before")
-    needed = wanted.select("bucket").distinct()
-    rows = trips.withColumn("bucket", bucket).join(needed, "bucket", "left_semi")
-    ranked = rows.withColumn("pos", F.row_number().over(Window.partitionBy("bucket").orderBy("id")))
-    joined = ranked.join(wanted, "bucket").withColumn("rank", F.col("before") + F.col("pos"))
-    return joined.where((F.col("rank") >= F.col("lo")) & (F.col("rank") <= F.col("hi"))).select(
-        "request_id", "page", F.col("rank").cast("long").alias("rank"), *TRIP_COLUMNS
-    )
+    count = trips.count()
+    ordered = trips.select("id").repartitionByRange("id").sortWithinPartitions("id")
+    ranks = with_consecutive_ids(ordered, 1, "rank").withColumn("block", F.floor(F.col("rank") / block))
+    there = pages.where(F.col("lo") <= count).withColumn("hi", F.least("hi", F.lit(count)))
+    blocks = F.sequence(F.floor(F.col("lo") / block), F.floor(F.col("hi") / block))
+    wanted = there.select("request_id", "page", "lo", "hi", F.explode(blocks).alias("block"))
+    found = ranks.join(wanted, "block").where(F.col("rank").between(F.col("lo"), F.col("hi")))
+    return found.select("request_id", "page", "rank", "id").join(trips, "id").select("request_id", "page", "rank", *TRIP_COLUMNS)
 
 
 def paginate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,5 +154,6 @@ def export_trips_json(spark: SparkSession, tables_dir: str, out_path: str | None
 def export_report_json(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     report = build_weekly_report(routed_trips(t.trips, t.route_centroids), t.bounding_boxes)
+    report = materialize(report, scratch_path(spark, "report"))
     objects = json_objects(report, REPORT.fieldNames())
     return write_json_lines(objects, out_path or scratch_path(spark, "report-json"))
