@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from wayfare.plans import layers
 from wayfare.plans.tables import Tables
+from wayfare.schemas import TRIPS
+from wayfare.session import remove_path
+from wayfare.sources import partitions
 
 RUN = dt.datetime(2024, 4, 29, 2, 0, tzinfo=dt.timezone.utc)
 
@@ -66,9 +69,9 @@ def test_upsert_equals_rebuild(spark, tables_tiny, work):
 def test_transformed_layer_keeps_region_text(spark, tables_tiny, work):
     t = Tables(spark, tables_tiny)
     stored = layers.transform_job(t.trip_snapshots, f"{work}/transformed")
-    assert sorted(r[0] or "" for r in stored.select("region").distinct().collect()) == sorted(
-        r[0] or "" for r in t.trip_snapshots.select("region").distinct().collect()
-    )
+    assert {r[0] for r in stored.select("region").distinct().collect()} == {
+        r[0] for r in t.trip_snapshots.select("region").distinct().collect()
+    }
     assert stored.exceptAll(layers.transform(t.trip_snapshots)).count() == 0
 
 
@@ -85,3 +88,49 @@ def test_failed_ingestion_reports_nothing_written(spark, tables_tiny, tmp_path):
     row = layers.ingestion_status_job(Tables(spark, tables_tiny).trips, str(blocker), RUN).first()
     assert (row.status, row.rows_written) == ("failed", 0)
     assert blocker.read_text().startswith("a plain file")
+
+
+def _trips(spark, *rows):
+    """Trips of an id and a region."""
+    at = dt.datetime(2024, 1, 2, 3)
+    frame = spark.createDataFrame([(i, region, 1.0, 2.0, 3.0, 4.0, at, "app") for i, region in rows], TRIPS.simpleString()[7:-1].replace(":", " "))
+    return frame.select(*TRIPS.fieldNames())
+
+
+def _regions(table):
+    return sorted(((r.id, r.region) for r in table.collect()), key=lambda x: x[0])
+
+
+def test_upsert_when_a_partition_loses_its_last_trip(spark, work):
+    layers.transform_job(layers.stamp(_trips(spark, (1, "A"), (2, ""), (3, None), (4, "D")), RUN), work)
+    merged = layers.upsert_transformed_job(_trips(spark, (1, "C"), (2, "A")), work, RUN + dt.timedelta(hours=1))
+    assert _regions(merged) == [(1, "C"), (2, "A"), (3, None), (4, "D")]
+    merged = layers.upsert_transformed_job(_trips(spark, (2, "")), work, RUN + dt.timedelta(hours=2))
+    assert _regions(merged) == [(1, "C"), (2, ""), (3, None), (4, "D")]
+
+
+def test_incremental_rerun_after_the_source_grew(spark, work):
+    other = RUN - dt.timedelta(hours=1)
+    layers.ingest_snapshot_job(_trips(spark, (1, "A")), work, other)
+    for known in (2, 3, 3):
+        layers.incremental_ingest_job(_trips(spark, *((i, "A") for i in range(1, known + 1))), work, RUN)
+        assert [i for i, _ in _regions(layers.read_raw(spark, work))] == list(range(1, known + 1))
+
+
+def test_rerun_finishes_a_stopped_rewrite(spark, work, monkeypatch):
+    """A stop after the old partition is gone, and before the new one is there, loses nothing."""
+    other = RUN - dt.timedelta(hours=1)
+    layers.ingest_snapshot_job(_trips(spark, (1, "A"), (2, "B")), work, other)
+    layers.ingest_snapshot_job(_trips(spark, (1, "A")), work, RUN)
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(partitions, "touch", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        layers.ingest_snapshot_job(_trips(spark, (1, "A"), (3, "C")), work, RUN)
+    monkeypatch.undo()
+    remove_path(spark, f"{work}/ingestion_date={RUN.date()}")
+    found = layers.ingest_snapshot_job(_trips(spark, (1, "A"), (3, "C")), work, RUN)
+    assert _regions(found) == [(1, "A"), (1, "A"), (2, "B"), (3, "C")]
+    assert found.where(F.col("ingestion_timestamp") == F.lit(other)).count() == 2

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wayfare.plans import routing
 from wayfare.operators.routes import KMeansParams, fit_route_centers, route_costs, score_routes
 from wayfare.plans.routing import label_routes
 from wayfare.plans.tables import Tables
@@ -121,3 +122,12 @@ def test_top_up_when_sample_misses_distinct_points(spark):
     centers = fit_route_centers(trips, KMeansParams(sample_size=3))
     assert centers.count() == 5
     assert centers.select("cluster").distinct().count() == 5
+
+
+def test_empty_and_null_regions_stay_apart(spark, tmp_path):
+    rows = [(k, region, float(k % 3), 1.0, 2.0, 3.0) for k, region in enumerate(["", None, "A"] * 12)]
+    trips = spark.createDataFrame(rows, "id long, region string, origin_x double, origin_y double, destination_x double, destination_y double")
+    trips = trips.withColumns({"datetime": F.lit("2024-01-02 03:04:05").cast("timestamp_ntz"), "datasource": F.lit("app")})
+    routed = routing.group_routes_job(trips, f"{tmp_path}/model", f"{tmp_path}/routed").collect()
+    assert {r.id: r.region for r in routed} == {r[0]: r[1] for r in rows}
+    assert {r.region for r in routed if r.route is None} == {None}

@@ -18,23 +18,19 @@ from pyspark.sql import functions as F
 from wayfare.functions.calendar import MICROS_PER_HOUR, iso_week, ntz_micros, trip_date
 from wayfare.plans.tables import Tables
 from wayfare.schemas import RAW, TRANSFORMED, TRIP_COLUMNS
-from wayfare.session import materialize, remove_path, scratch_path
+from wayfare.session import path_exists, scratch_path
+from wayfare.sources.partitions import finish_rewrite, read_by_region, region_folder, rewrite_partitions, write_by_region
 
 VALUE_COLUMNS = [c for c in TRIP_COLUMNS if c != "id"]
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.schema(RAW).parquet(raw_path)
 
 
 def read_transformed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TRANSFORMED).parquet(path).select(*TRANSFORMED.fieldNames())
+    """The transformed layer; rows without an id only keep an emptied partition in place."""
+    return read_by_region(spark, path, TRANSFORMED).where("id is not null")
 
 
 def _utc(run_at: datetime) -> datetime:
@@ -58,27 +54,25 @@ def append_run(stamped: DataFrame, raw_path: str, run_at: datetime) -> None:
     """Append one run's rows; if rows of the same instant exist (a rerun), replace them.
 
     The common case is a plain append. On a rerun only the run's
-    ``ingestion_date`` partition is rebuilt: its other rows plus the new ones
-    are staged in the checkpoint folder, then swapped in with a dynamic
-    partition overwrite, so other days are never touched.
+    ``ingestion_date`` partition is rebuilt, from its other rows and the new
+    ones; other days are never touched. A rebuild that was stopped is finished
+    by the next run of that day.
     """
     spark = stamped.sparkSession
     t = _utc(run_at)
     day = t.astimezone(timezone.utc).date()
-    same_day = None
-    if _path_exists(spark, raw_path):
-        same_day = read_raw(spark, raw_path).where(F.col("ingestion_date") == F.lit(day))
-    if same_day is not None and same_day.where(F.col("ingestion_timestamp") == F.lit(t)).limit(1).count():
-        stage = scratch_path(spark, "raw-stage")
-        kept = same_day.where(F.col("ingestion_timestamp") != F.lit(t))
-        staged = materialize(kept.unionByName(stamped), stage)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingestion_date")
-            .parquet(raw_path)
-        )
-        remove_path(spark, stage)
+    step = f"raw {raw_path} {day}"
+    this_run = F.col("ingestion_timestamp") == F.lit(t)
+
+    def replace_day(rows: DataFrame) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date").parquet(raw_path)
+
+    def stored() -> DataFrame:
+        return read_raw(spark, raw_path).where(F.col("ingestion_date") == F.lit(day))
+
+    finish_rewrite(spark, step, replace_day)
+    if path_exists(spark, raw_path) and stored().where(this_run).limit(1).count():
+        rewrite_partitions(spark, step, lambda: stored().where(~this_run).unionByName(stamped), replace_day)
     else:
         stamped.write.mode("append").partitionBy("ingestion_date").parquet(raw_path)
 
@@ -93,13 +87,14 @@ def incremental_ingest_job(trips: DataFrame, raw_path: str, run_at: datetime) ->
     """Append only trips with an id above the largest id already in the raw layer.
 
     The id threshold is read before the append, so a rerun after a stop before
-    the append gives the same rows and a rerun after it adds nothing.
+    the append gives the same rows and a rerun after it adds only trips that
+    are new since. Rows already in the layer stay, whatever run they belong to.
     """
     spark = trips.sparkSession
-    last = read_raw(spark, raw_path).agg(F.max("id")).first()[0] if _path_exists(spark, raw_path) else None
+    last = read_raw(spark, raw_path).agg(F.max("id")).first()[0] if path_exists(spark, raw_path) else None
     new = trips if last is None else trips.where(F.col("id") > F.lit(last))
     stamped = stamp(new, run_at)
-    append_run(stamped, raw_path, run_at)
+    stamped.write.mode("append").partitionBy("ingestion_date").parquet(raw_path)
     return stamped
 
 
@@ -156,23 +151,13 @@ def transform(raw: DataFrame) -> DataFrame:
     return with_calendar(dedup_latest(raw))
 
 
-# A full rebuild replaces the layer anyway and a rerun writes it again, so its
-# files may be moved into place by each task (committer v2) instead of one by
-# one when the job commits; appends keep the default all-or-nothing commit.
-REBUILD_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
-
 def write_transformed(table: DataFrame, path: str) -> DataFrame:
-    """Replace the whole transformed layer, one folder per region and day."""
-    # Rebalance: rows of a (region, day) go together, and adaptive execution
-    # splits a hot one over several tasks and files instead of one.
-    (
-        table.hint("rebalance", "region", "trip_date")
-        .write.mode("overwrite")
-        .options(**REBUILD_OPTIONS)
-        .partitionBy("region", "trip_date")
-        .parquet(path)
-    )
+    """Replace the whole transformed layer, one folder per region and day.
+
+    Rows of a folder go together, and adaptive execution splits a hot one over
+    several tasks and files.
+    """
+    write_by_region(table, path, ["region", "trip_date"])
     return read_transformed(table.sparkSession, path)
 
 
@@ -185,33 +170,31 @@ def upsert_transformed_job(trips: DataFrame, transformed_path: str, run_at: date
 
     Only the (region, trip_date) partitions that lose an old version or gain a
     new one are rewritten; partitions holding only untouched trips stay as they
-    are. The new partition contents are staged in the checkpoint folder first,
-    because a partition cannot be overwritten while it is being read.
+    are. A partition that loses its last trip gets a row without an id in its
+    place, which readers of the layer leave out. A merge that was stopped is
+    finished by the next one.
     """
     spark = trips.sparkSession
-    current = read_transformed(spark, transformed_path)
-    incoming = with_calendar(stamp(trips, run_at))
-    replaced = current.join(incoming.select("id"), "id", "left_semi")
-    touched = (
-        incoming.select("region", "trip_date")
-        .unionByName(replaced.select("region", "trip_date"))
-        .distinct()
-    )
-    keep = current.join(incoming.select("id"), "id", "left_anti").join(
-        touched,
-        current["region"].eqNullSafe(touched["region"]) & current["trip_date"].eqNullSafe(touched["trip_date"]),
-        "left_semi",
-    )
-    stage = scratch_path(spark, "transformed-stage")
-    staged = materialize(keep.unionByName(incoming), stage)
-    (
-        staged.hint("rebalance", "region", "trip_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("region", "trip_date")
-        .parquet(transformed_path)
-    )
-    remove_path(spark, stage)
+    folder = [region_folder().alias("__region"), F.col("trip_date").alias("__date")]
+
+    def merged() -> DataFrame:
+        current = read_transformed(spark, transformed_path)
+        incoming = with_calendar(stamp(trips, run_at))
+        replaced = current.join(incoming.select("id"), "id", "left_semi")
+        touched = incoming.select(*folder).unionByName(replaced.select(*folder)).distinct()
+        keep = current.join(incoming.select("id"), "id", "left_anti").join(
+            touched,
+            region_folder().eqNullSafe(touched["__region"]) & current["trip_date"].eqNullSafe(touched["__date"]),
+            "left_semi",
+        )
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSFORMED.fields if f.name not in ("region", "trip_date")]
+        markers = touched.select(F.col("__region").alias("region"), F.col("__date").alias("trip_date"), *nulls)
+        return keep.unionByName(incoming).unionByName(markers)
+
+    def replace_touched(rows: DataFrame) -> None:
+        write_by_region(rows, transformed_path, ["region", "trip_date"], only_touched=True)
+
+    rewrite_partitions(spark, f"transformed {transformed_path}", merged, replace_touched)
     return read_transformed(spark, transformed_path)
 
 

@@ -13,33 +13,22 @@ from wayfare.operators.routes import (
     route_costs,
     score_routes,
 )
-from wayfare.plans.layers import REBUILD_OPTIONS
 from wayfare.plans.tables import Tables
 from wayfare.schemas import CENTROIDS, POINT_COLUMNS, ROUTED, TRIP_COLUMNS
 from wayfare.session import scratch_path
+from wayfare.sources.partitions import read_by_region, write_by_region
 
 
 def save_route_model(centers: DataFrame, model_path: str) -> DataFrame:
     """Store centers partitioned by region, replacing only the regions just fitted."""
-    (
-        centers.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("region")
-        .parquet(model_path)
-    )
-    return centers.sparkSession.read.schema(CENTROIDS).parquet(model_path).select(*CENTROIDS.fieldNames())
+    write_by_region(centers, model_path, ["region"], only_touched=True)
+    return read_by_region(centers.sparkSession, model_path, CENTROIDS)
 
 
-def write_routed(routed: DataFrame, path: str) -> DataFrame:
-    """Replace the routed-trips layer, laid out by region, route and week."""
-    (
-        routed.hint("rebalance", "region", "route", "trip_week")
-        .write.mode("overwrite")
-        .options(**REBUILD_OPTIONS)
-        .partitionBy("region", "route", "trip_week")
-        .parquet(path)
-    )
-    return routed.sparkSession.read.schema(ROUTED).parquet(path).select(*ROUTED.fieldNames())
+def write_routed(routed: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Replace the routed-trips layer, laid out by region, route and week, or ``append`` to it."""
+    write_by_region(routed, path, ["region", "route", "trip_week"], mode)
+    return read_by_region(routed.sparkSession, path, ROUTED)
 
 
 def label_routes(transformed: DataFrame, centers: DataFrame) -> DataFrame:

@@ -31,6 +31,17 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file that marks a finished step."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (scratch tables)."""
     jvm = spark._jvm
