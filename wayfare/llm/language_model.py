@@ -38,8 +38,9 @@ STEP = 0.5
 #: Partial models added up at once, and blocks that a model is sent in.
 FAN_IN = 64
 BLOCKS = 16
-#: Distinct words counted in a task before they are sent on.
-COUNTED_AT_ONCE = 500_000
+#: Distinct words that a task holds before it sends their counts on, and texts whose scores it sends at a time.
+COUNTED_AT_ONCE = 300_000
+SCORED_AT_ONCE = 500
 SMOOTHING = 0.5
 END = b""
 
@@ -214,8 +215,8 @@ def score(docs: DataFrame, counts: DataFrame, model: Model, id_col: str = "doc_i
 
     def run(batches):
         model = shared.value
-        for batch in batches:
-            rows = []
+        for batch in (b.slice(k, SCORED_AT_ONCE) for b in batches for k in range(0, b.num_rows, SCORED_AT_ONCE)):
+            rows, rare_words, rare_times, ends = [], [], [], [0]
             for text in batch.column(1):
                 words = tokens(text.as_py())
                 codes = model.code(words)
@@ -228,32 +229,36 @@ def score(docs: DataFrame, counts: DataFrame, model: Model, id_col: str = "doc_i
                     context += float(logs[np.arange(len(logs)), classes[part]].sum(dtype=float))
                 found = [*map(model.log_counts.get, words)]
                 rare = Counter(w for w, n in zip(words, found) if n is None)
+                rare_words.extend(rare)
+                rare_times.extend(rare.values())
+                ends.append(len(rare_words))
                 own = context / np.log(10) - float(model.log_totals[classes].sum())
-                rows.append((len(words), len(words) - rare.total(), float(sum(n for n in found if n is not None)), own, [{"word": w, "times": n} for w, n in rare.items()]))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))]
-            columns = [pa.array(x, t) for x, t in zip(list(zip(*rows)) or [()] * 5, kinds)]
+                rows.append((len(words), len(words) - rare.total(), float(sum(n for n in found if n is not None)), own))
+            columns = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+            pairs = pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(rare_times, pa.int64())], ["word", "times"])
+            columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs))
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_tokens", "known", "logs", "own", "rare"])
 
     schema = "doc_id long, n_tokens long, known long, logs double, own double, rare array<struct<word:binary,times:long>>"
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     scored = texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
+    scored = materialize(scored, scratch_path(spark, "scored-texts"))
     total = counts.agg(F.sum("n").alias("n"), F.count("word").alias("words")).first()
     seen = total.n or 0
-    each = scored.select("*", F.explode_outer("rare").alias("one")).select("*", "one.word", "one.times").drop("rare", "one")
-    joined = each.join(counts, "word", "left")
-    n, times = F.coalesce("n", F.lit(0)), F.coalesce("times", F.lit(0))
-    logs = F.col("logs") + F.col("rare_logs")
-    return (
-        joined.groupBy("row", "doc_id", "n_tokens", "known", "logs", "own")
-        .agg(F.sum(times * F.log10(n + SMOOTHING)).alias("rare_logs"), F.sum(F.when(n > 0, times).otherwise(0)).alias("rare_known"))
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("known") + F.col("rare_known")).alias("n_known"),
-            F.lit(seen).cast("long").alias("train_tokens"),
-            (logs - F.col("n_tokens") * float(np.log10(seen + SMOOTHING * (total.words + 1)))).alias("base_score"),
-            (logs + F.col("own")).alias("score"),
-        )
+    rare = scored.select("row", F.inline("rare")).join(counts, "word", "left")
+    n = F.coalesce("n", F.lit(0))
+    sums = rare.groupBy("row").agg(
+        F.sum(F.col("times") * F.log10(n + SMOOTHING)).alias("rare_logs"),
+        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_known"),
+    )
+    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
+    return scored.drop("rare").join(sums, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.lit(seen).cast("long").alias("train_tokens"),
+        (logs - F.col("n_tokens") * float(np.log10(seen + SMOOTHING * (total.words + 1)))).alias("base_score"),
+        (logs + F.col("own")).alias("score"),
     )
 
 
