@@ -125,7 +125,15 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def start_model(counts: DataFrame) -> Model:
     """A model without context weights, from the table of word counts."""
-    known = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    # The lowest count that at most KNOWN_WORDS words reach, from a histogram with a few hundred steps.
+    size = F.floor(F.log("n") * 20).alias("size")
+    held, least = 0, None
+    for row in sorted(counts.groupBy(size).count().collect(), reverse=True):
+        held += row["count"]
+        if held > KNOWN_WORDS:
+            break
+        least = row["size"]
+    known = counts.where(size >= least if least is not None else F.lit(False)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words = [bytes(w) for w in known["word"]]
     log_counts = dict(zip(words, np.log10(known["n"] + SMOOTHING)))
     classes = {w: k for k, w in enumerate([w for w in words if w != END][:COMMON_WORDS])} | {END: CLASSES - 1}
