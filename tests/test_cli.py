@@ -21,3 +21,13 @@ def test_refresh_twice_same_instant(spark, tables_tiny, tmp_path, capsys):
     run_rows = raw.where(F.col("ingestion_date") == "2024-04-29").count()
     assert run_rows == Tables(spark, tables_tiny).trips.count()
     assert "report rows" in capsys.readouterr().out
+
+
+def test_load_boxes_from_csv(spark, tables_tiny, tmp_path, capsys):
+    t = Tables(spark, tables_tiny)
+    t.bounding_boxes.write.parquet(f"{tmp_path}/boxes")
+    t.box_feed.write.option("header", True).csv(f"{tmp_path}/feed")
+    main(["load-boxes", "--feed", f"{tmp_path}/feed", "--boxes", f"{tmp_path}/boxes"])
+    assert f"boxes added: {t.box_feed.count()}" in capsys.readouterr().out
+    stored = spark.read.parquet(f"{tmp_path}/boxes")
+    assert stored.count() == stored.select("id").distinct().count() == t.bounding_boxes.count() + t.box_feed.count()

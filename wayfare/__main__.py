@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from wayfare.plans import feeds, reports
 from wayfare.plans.refresh import refresh
 from wayfare.plans.tables import Tables
-from wayfare.sources.files import read_trip_feed
+from wayfare.sources.files import read_box_feed, read_trip_feed
 
 
 def _instant(text: str | None) -> datetime:
@@ -43,6 +43,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--feed", required=True)
     p.add_argument("--trips", required=True)
     p.add_argument("--once", action="store_true", help="skip repeated lines and trips already stored")
+    p = sub.add_parser("load-boxes", help="append a folder of CSV box drops to a bounding-box table")
+    p.add_argument("--feed", required=True)
+    p.add_argument("--boxes", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"wayfare-{args.command}").getOrCreate()
@@ -53,6 +56,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "report":
         out = reports.weekly_report(spark, args.tables, args.out)
         print(f"report rows: {out.count()}")
+    elif args.command == "load-boxes":
+        print(f"boxes added: {feeds.load_boxes_job(read_box_feed(spark, args.feed), args.boxes).count()}")
     else:
         feed = read_trip_feed(spark, args.feed)
         job = feeds.load_trips_once_job if args.once else feeds.load_trips_job

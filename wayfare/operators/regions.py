@@ -3,15 +3,19 @@
 Regions are compared exactly as stored and a NULL region is a group of its own.
 Every aggregate here is a hash aggregation with map-side partial results, so a
 region holding a large share of the trips does not concentrate raw rows in one
-task. Joins back to a per-region aggregate are left unhinted: the aggregate has
-one row per region, and adaptive execution measures it at run time and
-broadcasts it when it is under the broadcast threshold, keeping the shuffle join
-when there are too many regions for that.
+task. Latest times are stored, one row per region, and sent to every task while
+they are few; beyond that the trips are shuffled.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfare.operators.joins import broadcast_if_small
+from wayfare.session import materialize, scratch_path
+
+# Regions sent to every task at most, as one short row each.
+MAX_BROADCAST_REGIONS = 100_000
+
 
 def region_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy("region").agg(F.count(F.lit(1)).alias("occurrences"))
@@ -50,17 +54,20 @@ def trips_at_latest_time(trips: DataFrame, regions: DataFrame | None = None) ->
     if regions is not None:
         latest = latest.join(regions.select("region").where(F.col("region").isNotNull()), "region")
     latest = latest.select(F.col("region").alias("_region"), F.col("datetime").alias("_latest"))
+    # One row per region: stored and counted, so that trips need no shuffle while regions are few.
+    latest = broadcast_if_small(materialize(latest, scratch_path(trips.sparkSession, "latest")), MAX_BROADCAST_REGIONS)
     cond = trips["region"].eqNullSafe(latest["_region"]) & (trips["datetime"] == latest["_latest"])
     return trips.join(latest, cond, "left_semi")
 
 
 def latest_datasources(trips: DataFrame, top_k: int | None = 2) -> DataFrame:
     """Datasource of each trip at the latest time of the top-k regions (all regions if None)."""
-    counts = region_counts(trips)
-    chosen = order_by_occurrences(counts).limit(top_k) if top_k is not None else counts
-    chosen = chosen.where(F.col("region").isNotNull())
-    latest = trips_at_latest_time(trips.select("region", "datetime", "datasource"), chosen)
-    return latest.join(chosen, "region").select(
+    # Counts and latest times in one pass over the trips; a second one only picks the tied rows.
+    stats = trips.groupBy("region").agg(F.count(F.lit(1)).alias("occurrences"), F.max("datetime").alias("_latest"))
+    stats = materialize(stats, scratch_path(trips.sparkSession, "region-stats"))
+    chosen = order_by_occurrences(stats).limit(top_k) if top_k is not None else stats
+    chosen = broadcast_if_small(chosen.withColumnRenamed("region", "_region"), MAX_BROADCAST_REGIONS)
+    return trips.join(chosen, (trips["region"] == chosen["_region"]) & (trips["datetime"] == chosen["_latest"])).select(
         "region", "datasource", F.col("occurrences").cast("long").alias("occurrences")
     )
 
