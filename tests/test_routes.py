@@ -113,15 +113,61 @@ def test_tiny_and_unseen_regions(spark):
     assert sorted(scored[i] for i in (10, 11, 12)) == ["route-1", "route-2", "route-3"]
 
 
-def test_top_up_when_sample_misses_distinct_points(spark):
-    # Made-up region: 400 trips on one point and six rare distinct points, with a
-    # sample bound so small that the sample sees at most a couple of them.
+def test_rare_points_get_centers_beside_a_busy_one(spark):
+    # Made-up region: 400 trips on one point and six rare points, some very close to it.
     rows = [(i, "busy", 1.0, 1.0, 1.0, 1.0) for i in range(400)]
-    rows += [(1000 + j, "busy", 2.0 + j, 3.0, 4.0, 5.0) for j in range(6)]
+    rows += [(1000 + j, "busy", 1.0 + 10.0 ** (j - 4), 1.0, 1.0, 1.0) for j in range(6)]
     trips = spark.createDataFrame(rows, "id long, region string, origin_x double, origin_y double, destination_x double, destination_y double")
-    centers = fit_route_centers(trips, KMeansParams(sample_size=3))
-    assert centers.count() == 5
-    assert centers.select("cluster").distinct().count() == 5
+    centers = fit_route_centers(trips, KMeansParams(draws=1))
+    assert centers.select("cluster", F.col("center")[0]).distinct().count() == 5
+
+
+def test_route_counts_follow_from_their_centers(spark, fitted, tables_small):
+    _, _, pts, _ = fitted
+    cols = ["origin_x", "origin_y", "destination_x", "destination_y"]
+    found = {}
+    for row in routing.route_count_scan(spark, tables_small).collect():
+        found.setdefault(row.region, {})[row.k] = row
+    rng = np.random.default_rng(2)
+    assert set(found) == {r for r, g in pts.groupby("region") if len(g[cols].drop_duplicates()) > 1}
+    for region, fits in found.items():
+        X = pts[pts.region == region][cols].to_numpy()
+        assert sorted(fits) == list(range(2, min(8, len(np.unique(X, axis=0))) + 1))
+        for k, row in fits.items():
+            assert row.centers == sorted(row.centers) and len(row.centers) == k
+            d = np.sort(np.sqrt(((X[:, None] - np.array(row.centers)[None]) ** 2).sum(-1)), axis=1)
+            assert row.points == len(X)
+            assert np.isclose(row.cost, (d[:, 0] ** 2).sum(), atol=1e-9)
+            assert np.isclose(row.silhouette, ((d[:, 1] - d[:, 0]) / d[:, 1]).mean())
+            assert row.cost <= 1.25 * _local_best(X, k, rng, 3) + 1e-9, (region, k)
+        best = min(fits, key=lambda k: (-fits[k].silhouette, k))
+        assert [k for k in fits if fits[k].best] == [best]
+
+
+def test_stability_counts_changed_routes(spark, fitted, tables_small):
+    trips, _, pts, _ = fitted
+    cols = ["origin_x", "origin_y", "destination_x", "destination_y"]
+    saved = {}
+    for r in Tables(spark, tables_small).route_centroids.collect():
+        saved.setdefault(r.region, {})[r.cluster] = r.center
+    rows = routing.route_assignment_stability(spark, tables_small).collect()
+    assert {r.region for r in rows} == set(saved) & set(pts.region)
+    for row in rows:
+        X = pts[pts.region == row.region][cols].to_numpy()
+        old = np.array([saved[row.region][c] for c in sorted(saved[row.region])])
+        a, b = (((X[:, None] - np.array(C)[None]) ** 2).sum(-1).argmin(1) for C in (old, row.centers))
+        assert (row.trips, row.changed) == (len(X), (a != b).sum())
+        assert row.share == row.changed / row.trips
+
+
+def test_drift_is_the_distance_to_the_nearest_fresh_center(spark, fitted, tables_small):
+    _, _, _, model = fitted
+    saved = {(r.region, r.cluster): r.center for r in Tables(spark, tables_small).route_centroids.collect()}
+    rows = {(r.region, r.cluster): r.drift for r in routing.route_model_drift(spark, tables_small).collect()}
+    assert set(rows) == {key for key in saved if key[0] in model}
+    for (region, cluster), drift in rows.items():
+        nearest = min(np.linalg.norm(c - np.array(saved[region, cluster])) for c in model[region].values())
+        assert np.isclose(drift, nearest, atol=1e-6)
 
 
 def test_empty_and_null_regions_stay_apart(spark, tmp_path):

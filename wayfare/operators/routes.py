@@ -6,26 +6,29 @@ center ARRAY<DOUBLE>)``, and a trip's route is its region's nearest center.
 
 The fit runs every region at once, as ordinary DataFrame passes over the trips:
 
-* **Starting centers** come from a bounded Bernoulli sample of each region
-  (about ``sample_size`` points, all of them for a smaller region), fitted by
-  ``applyInPandas`` with numpy: best of several k-means++ starts. The sample
-  bound keeps every group small, however many trips one region holds.
-  k-means++ stops adding centers when every point coincides with one, which
-  gives ``k = min(k, distinct points)``; a large region whose sample shows
-  fewer than k distinct points is topped up from the full data.
-* **Lloyd iterations** then run over every usable trip: assign each point to
-  its nearest center and average per (region, cluster), a partial
-  aggregation, so a region holding a third of the trips is summed by every
-  task before the shuffle. The model is one row per region; each pass writes
-  it as a small Parquet table in the shared checkpoint folder, which cuts the
-  lineage, and it is broadcast with a size bounded by the counted regions.
+* **Candidates.** Every pass measures each trip's distance to its region's
+  candidates so far and draws new ones among all trips, far trips more likely
+  (k-means||). The expected number of draws is the same for every region, large
+  or small. Each pass also takes the farthest trip, so a region gets as many
+  distinct candidates as it needs.
+* **Starting centers.** Each candidate becomes the mean of the trips nearest to
+  it, weighted by their number. These few weighted points a region are reduced
+  to k centers by the best of several k-means++ starts.
+* **Lloyd iterations** run over every usable trip: assign each point to its
+  nearest center and average per (region, cluster), a partial aggregation, so a
+  region holding a third of the trips is summed by every task before the
+  shuffle. Regions that have settled leave the later passes.
 * Clusters are numbered by ascending center, compared value by value, so labels
   do not depend on partitioning or on the random draw.
+
+Every pass writes its small model as a Parquet table in the shared checkpoint
+folder, which cuts the lineage. Several k are fitted in the same passes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -38,8 +41,8 @@ from wayfare.schemas import POINT_COLUMNS
 COORDS = ["x0", "x1", "x2", "x3"]
 CENTER = ["c0", "c1", "c2", "c3"]
 
-# Largest center table that is broadcast to every task (rows of region x run x cluster).
-MAX_BROADCAST_CENTERS = 2_000_000
+# Largest number of centers that is broadcast to every task (about 50 bytes each).
+MAX_BROADCAST_CENTERS = 500_000
 
 
 @dataclass(frozen=True)
@@ -48,10 +51,11 @@ class KMeansParams:
     seed: int = 42
     max_iter: int = 20
     tol: float = 1e-4
-    # Starting centers: a bounded sample per region, best of n_init k-means++ starts.
-    sample_size: int = 4000
+    # Passes that draw candidates, and the draws expected a pass and region.
+    passes: int = 5
+    draws: int = 40
+    # k-means++ starts over the weighted candidates.
     n_init: int = 50
-    local_iter: int = 100
 
 
 def route_label(cluster: Column) -> Column:
@@ -87,200 +91,199 @@ def _sq_dist(center: Column) -> Column:
     return terms[0] + terms[1] + terms[2] + terms[3]
 
 
-def _centers_by_region(centers: DataFrame) -> DataFrame:
+def _centers_by_region(centers: DataFrame, *keys: str) -> DataFrame:
     """One row per region holding its centers as ``array<struct<cluster, c0..c3>>``."""
-    return centers.groupBy("region").agg(
+    return centers.groupBy("region", *keys).agg(
         F.array_sort(F.collect_list(F.struct("cluster", *CENTER))).alias("cs")
     )
 
 
+def _distances() -> Column:
+    """Squared distance to each center of ``cs`` as ``array<struct<d2, cluster>>``."""
+    return F.transform("cs", lambda c: F.struct(_sq_dist(c).alias("d2"), c["cluster"].alias("cluster")))
+
+
 def _nearest() -> Column:
     """The nearest center of ``cs`` as ``struct(d2, cluster)``; lowest cluster on ties."""
-    return F.array_min(
-        F.transform(F.col("cs"), lambda c: F.struct(_sq_dist(c).alias("d2"), c["cluster"].alias("cluster")))
-    )
+    return F.array_min(_distances())
+
 
+def _with_model(points: DataFrame, model: DataFrame) -> DataFrame:
+    """Each point once per model of its region. The stored model is broadcast
+    when the number of its centers allows, else joined by a shuffle on region."""
+    centers = model.agg(F.sum(F.size("cs"))).first()[0] or 0
+    return points.join(F.broadcast(model) if centers <= MAX_BROADCAST_CENTERS else model, "region")
 
-def _with_model(points: DataFrame, model: DataFrame, n_regions: int) -> DataFrame:
-    """Attach each region's centers. The model has one row per region; it is
-    broadcast when the counted number of regions allows, else joined by a
-    shuffle on region."""
-    side = F.broadcast(model) if n_regions * 5 <= MAX_BROADCAST_CENTERS else model
-    return points.join(side, "region")
 
+def _candidates(points: DataFrame, passes: int, p: KMeansParams, folder: str) -> DataFrame:
+    """Points of each region that represent its trips, as ``(region, cs)``."""
+    point = F.struct(*[F.col(x).alias(c) for x, c in zip(COORDS, CENTER)])
+
+    def numbered(found: Column) -> Column:
+        return F.transform(found, lambda c, i: F.struct(i.alias("cluster"), *[c[x].alias(x) for x in CENTER]))
+
+    first = points.groupBy("region").agg(F.min_by(point, _uniform(p.seed)).alias("first"))
+    model = first.select("region", numbered(F.array("first")).alias("cs"), F.lit(None).cast("double").alias("cost"))
+    model = materialize(model, f"{folder}/candidates-0")
+    for i in range(1, passes + 1):
+        far = _with_model(points, model).withColumn("d2", _nearest()["d2"]).where("d2 > 0")
+        # The region's cost in the pass before is at least today's, so it bounds the expected draws.
+        drawn = F.when(_uniform(p.seed + i) * F.col("cost") <= p.draws * F.col("d2"), point)
+        found = far.groupBy("region").agg(
+            F.sum("d2").alias("cost"), F.array_union(F.collect_set(drawn), F.array(F.max_by(point, F.struct("d2", point)))).alias("found")
+        )
+        known = F.transform("cs", lambda c: F.struct(*[c[x].alias(x) for x in CENTER]))
+        grown = model.drop("cost").join(found, "region", "left").select(
+            "region", numbered(F.concat(known, F.coalesce(F.array_sort("found"), F.array().cast(found.schema["found"].dataType)))).alias("cs"), "cost"
+        )
+        model = materialize(grown, f"{folder}/candidates-{i}")
+    return model.select("region", "cs")
 
-def _local_kmeans(k: int, seed: int, n_init: int, max_iter: int):
-    """k-means++ (best of ``n_init`` starts) and Lloyd on one region's bounded sample."""
+
+def _reduce_candidates(ks: list[int], seed: int, n_init: int):
+    """k-means on one region's weighted candidates, for every k that they allow."""
     import numpy as np
     import pandas as pd
 
-    def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        X = pdf[COORDS].to_numpy(dtype="float64")
-        n = len(X)
-        norms = (X * X).sum(1)
-        rng = np.random.default_rng(seed)
-        trials = 2 + int(np.log(k))
-
-        def sq_dists(C):
-            return np.maximum(norms[:, None] - 2.0 * X @ C.T + (C * C).sum(1)[None, :], 0.0)
-
-        best, best_cost = None, None
-        for _ in range(n_init):
-            first = rng.integers(n)
-            centers = [X[first]]
-            d2 = ((X - X[first]) ** 2).sum(1)
-            for _ in range(1, k):
-                total = d2.sum()
-                if total <= 0:
-                    break
-                # Greedy k-means++: draw several candidates, keep the one that lowers the cost most.
-                picks = rng.choice(n, size=trials, p=d2 / total)
-                options = np.minimum(d2[None, :], ((X[None, :, :] - X[picks][:, None, :]) ** 2).sum(-1))
-                pick = int(options.sum(1).argmin())
-                centers.append(X[picks[pick]])
-                d2 = options[pick]
-            C = np.asarray(centers)
-            labels = None
-            for _ in range(max_iter):
-                new_labels = sq_dists(C).argmin(1)
-                if labels is not None and np.array_equal(new_labels, labels):
-                    break
-                labels = new_labels
-                counts = np.bincount(labels, minlength=len(C))
-                sums = np.zeros_like(C)
-                np.add.at(sums, labels, X)
-                filled = counts > 0
-                C = C.copy()
-                C[filled] = sums[filled] / counts[filled, None]
-            cost = ((X - C[sq_dists(C).argmin(1)]) ** 2).sum()
-            if best_cost is None or cost < best_cost:
-                best, best_cost = C, cost
-        out = pd.DataFrame(best, columns=CENTER)
-        out.insert(0, "cluster", np.arange(len(best), dtype="int32"))
-        out.insert(0, "region", key[0])
-        return out
-
-    return fit
-
-
-def _seed(points: DataFrame, p: KMeansParams, folder: str) -> tuple[DataFrame, int]:
-    """Starting centers per region, fitted on a bounded Bernoulli sample of it.
-
-    Each region keeps about ``sample_size`` points (all of them when it is
-    smaller), so the per-region fit in ``applyInPandas`` has bounded memory
-    whatever the region's share of the trips. Regions whose sample holds
-    fewer than ``k`` distinct points while the region is larger than the
-    sample are topped up from the full data (see ``_top_up``).
-    """
-    counts = points.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
-    rate = F.least(F.lit(1.0), F.lit(float(p.sample_size)) / F.col("n"))
-    sample = (
-        points.join(counts, "region")
-        .where(_uniform(p.seed) <= rate)
-        .select("region", *COORDS)
+    def once(X, w, k, rng):
+        d2, centers = np.full(len(X), np.inf), []
+        for _ in range(k):
+            chance = w if not centers else w * d2
+            if chance.sum() <= 0:
+                break
+            # Several draws a center; the one that leaves the least cost stays.
+            picks = rng.choice(len(X), 4, p=chance / chance.sum())
+            left = np.minimum(d2, ((X[picks, None] - X[None]) ** 2).sum(-1))
+            best = (left @ w).argmin()
+            centers.append(X[picks[best]])
+            d2 = left[best]
+        C = np.array(centers)
+        for _ in range(50):
+            near = ((X[:, None] - C[None]) ** 2).sum(-1).argmin(1)
+            share = (near[None] == np.arange(len(C))[:, None]) * w
+            filled = share.sum(1) > 0
+            moved = C.copy()
+            moved[filled] = (share @ X)[filled] / share.sum(1)[filled, None]
+            if np.array_equal(moved, C):
+                break
+            C = moved
+        return (((X[:, None] - C[None]) ** 2).sum(-1).min(1) * w).sum(), C
+
+    def reduce(key: tuple, candidates: pd.DataFrame) -> pd.DataFrame:
+        candidates = candidates.sort_values(CENTER)
+        X, w = candidates[CENTER].to_numpy(), candidates["n"].to_numpy(dtype="float64")
+        out = []
+        for k in ks:
+            rng = np.random.default_rng(seed)
+            _, C = min((once(X, w, k, rng) for _ in range(n_init)), key=lambda fit: fit[0])
+            rows = pd.DataFrame(C, columns=CENTER)
+            rows.insert(0, "cluster", np.arange(len(C), dtype="int32"))
+            rows.insert(0, "k", k)
+            out.append(rows)
+        table = pd.concat(out)
+        table.insert(0, "region", key[0])
+        return table
+
+    return reduce
+
+
+def _starting_models(points: DataFrame, ks: list[int], p: KMeansParams, folder: str) -> DataFrame:
+    """Starting centers ``(region, k, cs)``; fewer than k where a region has fewer distinct points."""
+    candidates = _candidates(points, max(p.passes, max(ks) - 1), p, folder)
+    weighted = (
+        _with_model(points, candidates)
+        .groupBy("region", _nearest()["cluster"].alias("candidate"))
+        .agg(*[F.avg(x).alias(c) for x, c in zip(COORDS, CENTER)], F.count(F.lit(1)).alias("n"))
     )
-    schema = "region string, cluster int, c0 double, c1 double, c2 double, c3 double"
-    # The sample is small in bytes but costly per group; an explicit partition
-    # count keeps adaptive execution from packing every region into one task.
+    # Few bytes but much work a region: an explicit partition count keeps
+    # adaptive execution from packing all regions into one task.
     spread = 4 * points.sparkSession.sparkContext.defaultParallelism
-    seeded = sample.repartition(spread, "region").groupBy("region").applyInPandas(
-        _local_kmeans(p.k, p.seed, p.n_init, p.local_iter), schema
+    schema = "region string, k int, cluster int, c0 double, c1 double, c2 double, c3 double"
+    centers = weighted.repartition(spread, "region").groupBy("region").applyInPandas(
+        _reduce_candidates(ks, p.seed, p.n_init), schema
     )
-    model = materialize(_centers_by_region(seeded).join(counts, "region"), f"{folder}/seed")
-    n_regions = model.count()
-    short = model.where((F.size("cs") < p.k) & (F.col("n") > p.sample_size))
-    if short.limit(1).collect():
-        model = _top_up(points, model, n_regions, p, folder)
-    return model.select("region", "cs"), n_regions
-
-
-def _top_up(points: DataFrame, model: DataFrame, n_regions: int, p: KMeansParams, folder: str) -> DataFrame:
-    """Add k-means++ centers from the full data while a region has fewer than k
-    centers and a point that coincides with none of them."""
-    for j in range(p.k):
-        near = _with_model(points, model, n_regions).select(
-            "region", F.struct(*COORDS).alias("pt"), *COORDS, "salt", _nearest()["d2"].alias("d2"), F.size("cs").alias("have")
-        ).where((F.col("have") < p.k) & (F.col("d2") > 0))
-        key = -F.log(_uniform(p.seed + 7919 * (j + 1))) / F.col("d2")
-        picks = near.select("region", "pt", key.alias("key")).groupBy("region").agg(F.min_by("pt", "key").alias("pt"))
-        if not picks.limit(1).collect():
-            break
-        grown = model.join(picks, "region", "left").select(
-            "region",
-            F.when(
-                F.col("pt").isNotNull(),
-                F.concat(
-                    "cs",
-                    F.array(F.struct(F.size("cs").alias("cluster"), *[F.col("pt")[x].alias(c) for x, c in zip(COORDS, CENTER)])),
-                ),
-            ).otherwise(F.col("cs")).alias("cs"),
-            "n",
-        )
-        model = materialize(grown, f"{folder}/top-up-{j}")
-    return model
+    return materialize(_centers_by_region(centers, "k"), f"{folder}/start")
 
 
-def _lloyd_step(points: DataFrame, model: DataFrame, n_regions: int) -> DataFrame:
-    """One Lloyd iteration; returns the new model with ``shift``, the largest squared move."""
-    assigned = _with_model(points, model, n_regions).select("region", *COORDS, _nearest().alias("near"))
-    stats = assigned.groupBy("region", F.col("near")["cluster"].alias("cluster")).agg(
-        *[F.sum(x).alias(f"s{i}") for i, x in enumerate(COORDS)],
-        F.count(F.lit(1)).alias("n"),
-    )
-    old = model.select("region", F.inline("cs"))
-    moved = old.join(stats, ["region", "cluster"], "left").select(
-        "region",
-        F.struct(
-            "cluster",
-            *[F.coalesce(F.col(f"s{i}") / F.col("n"), F.col(c)).alias(c) for i, c in enumerate(CENTER)],
-        ).alias("center"),
-        sum(
-            (F.coalesce(F.col(f"s{i}") / F.col("n"), F.col(c)) - F.col(c)) ** 2
-            for i, c in enumerate(CENTER)
-        ).alias("move"),
-    )
-    return moved.groupBy("region").agg(
-        F.array_sort(F.collect_list("center")).alias("cs"), F.max("move").alias("shift")
+def _lloyd_step(points: DataFrame, model: DataFrame) -> DataFrame:
+    """One Lloyd iteration; returns the new models with ``shift``, the largest squared move."""
+    keys = ["region", "k", "cluster"]
+    assigned = _with_model(points, model).select("region", "k", *COORDS, _nearest()["cluster"].alias("cluster"))
+    means = assigned.groupBy(*keys).agg(*[F.avg(x).alias(x) for x in COORDS])
+    moved = [F.coalesce(x, c) for x, c in zip(COORDS, CENTER)]  # a center without trips stays
+    return (
+        model.select("region", "k", F.inline("cs"))
+        .join(means, keys, "left")
+        .select(*keys, *[m.alias(c) for m, c in zip(moved, CENTER)], sum((m - F.col(c)) ** 2 for m, c in zip(moved, CENTER)).alias("move"))
+        .groupBy("region", "k")
+        .agg(F.array_sort(F.collect_list(F.struct("cluster", *CENTER))).alias("cs"), F.max("move").alias("shift"))
     )
 
 
+def fit_models(points: DataFrame, ks: list[int], p: KMeansParams) -> DataFrame:
+    """k-means for every region and every k of ``ks``: ``(region, k, cluster, c0..c3)``."""
+    spark = points.sparkSession
+    folder = scratch_path(spark, "kmeans")
+    model = _starting_models(points, ks, p, folder)
+    settled = []
+    for i in range(p.max_iter):
+        step = materialize(_lloyd_step(points, model), f"{folder}/iter-{i}")
+        moving = F.col("shift") > p.tol * p.tol
+        settled.append(step.where(~moving) if i + 1 < p.max_iter else step)
+        model = step.where(moving)
+        if model.isEmpty():
+            break
+    centers = reduce(DataFrame.unionByName, settled).select("region", "k", F.inline("cs"))
+    order = Window.partitionBy("region", "k").orderBy(*CENTER)
+    result = materialize(centers.withColumn("cluster", (F.row_number().over(order) - 1).cast("int")), f"{folder}-centers")
+    remove_path(spark, folder)
+    return result
+
+
 def fit_route_centers(trips: DataFrame, params: KMeansParams | None = None) -> DataFrame:
     """Fit k-means per region; returns ``(region, cluster, center ARRAY<DOUBLE>)``.
 
     The trips are any DataFrame with ``region`` and the four point columns.
-    NULL regions and trips with a NULL coordinate are not fitted. Starting
-    centers come from a bounded sample per region; Lloyd iterations then run
-    over every usable trip. Intermediate models are small Parquet tables in
-    the session's checkpoint folder.
+    NULL regions and trips with a NULL coordinate are not fitted. A region with
+    fewer than k distinct points gets one center for each.
     """
     p = params or KMeansParams()
-    spark = trips.sparkSession
-    folder = scratch_path(spark, "kmeans")
     points = usable_points(trips).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model, n_regions = _seed(points, p, folder)
-        intermediate = ["seed", *[f"top-up-{j}" for j in range(p.k)]]
-        for i in range(p.max_iter):
-            intermediate.append(f"iter-{i}")
-            step = materialize(_lloyd_step(points, model, n_regions), f"{folder}/iter-{i}")
-            shift = step.agg(F.max("shift")).first()[0]
-            model = step.select("region", "cs")
-            if shift is None or shift <= p.tol * p.tol:
-                break
-        centers = model.select("region", F.inline("cs"))
-        numbered = centers.withColumn(
-            "cluster",
-            (F.row_number().over(Window.partitionBy("region").orderBy(*CENTER)) - 1).cast("int"),
-        )
-        result = materialize(
-            numbered.select("region", "cluster", F.array(*CENTER).alias("center")),
-            f"{folder}/centers",
+        return fit_models(points, [p.k], p).select("region", "cluster", F.array(*CENTER).alias("center"))
+    finally:
+        points.unpersist()
+
+
+def compare_route_counts(trips: DataFrame, ks: list[int], params: KMeansParams | None = None) -> DataFrame:
+    """How well k routes suit each region, for every k that its distinct points allow.
+
+    ``cost`` is the total squared distance to the nearest center; ``silhouette``
+    the mean of (b - a) / b over the trips, with a and b the distances to the
+    nearest and second nearest center. ``best`` marks the region's highest
+    silhouette, the smallest k on ties.
+    """
+    points = usable_points(trips).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = _centers_by_region(fit_models(points, ks, params or KMeansParams()), "k").where(F.size("cs") == F.col("k"))
+        near = F.array_sort(_distances())
+        a, b = F.sqrt(F.col("near")[0]["d2"]), F.sqrt(F.col("near")[1]["d2"])
+        fits = (
+            _with_model(points, models)
+            .withColumn("near", near)
+            .groupBy("region", "k")
+            .agg(
+                F.count(F.lit(1)).alias("points"),
+                F.sum(F.col("near")[0]["d2"]).alias("cost"),
+                F.avg(F.when(b > 0, (b - a) / b).otherwise(0.0)).alias("silhouette"),
+            )
         )
-        for name in intermediate:
-            remove_path(spark, f"{folder}/{name}")
-        return result
+        found = materialize(fits.join(models, ["region", "k"]), scratch_path(trips.sparkSession, "route-counts"))
     finally:
         points.unpersist()
+    rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("silhouette"), "k"))
+    centers = F.transform("cs", lambda c: F.array(*[c[x] for x in CENTER])).alias("centers")
+    return found.select("region", "k", "points", centers, "cost", "silhouette", (rank == 1).alias("best"))
 
 
 def center_table(centroids: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from wayfare.functions.calendar import hour_of_day, iso_week, trip_date
 from wayfare.operators.regions import with_group_share
 from wayfare.operators.routes import (
     KMeansParams,
+    compare_route_counts,
     fit_route_centers,
     route_costs,
     score_routes,
@@ -86,6 +87,36 @@ def route_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def route_count_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Models with two to eight routes a region, to choose how many each region needs."""
+    return compare_route_counts(Tables(spark, tables_dir).trips, list(range(2, 9)))
+
+
+def route_assignment_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each region's trips whose route number a fresh fit would change."""
+    t = Tables(spark, tables_dir)
+    fresh = fit_route_centers(t.trips)
+    before = score_routes(t.trips, t.route_centroids).withColumnRenamed("cluster", "saved_cluster").drop("route", "distance")
+    changes = score_routes(before.where("saved_cluster is not null"), fresh).where("cluster is not null")
+    counts = changes.groupBy("region").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(F.col("cluster") != F.col("saved_cluster")).alias("changed")
+    )
+    centers = fresh.groupBy("region").agg(F.array_sort(F.collect_list(F.struct("cluster", "center")))["center"].alias("centers"))
+    return counts.join(centers, "region").select(
+        "region", "trips", "changed", (F.col("changed") / F.col("trips")).alias("share"), "centers"
+    )
+
+
+def append_routed_trips_job(trips: DataFrame, centers: DataFrame, routed_path: str) -> DataFrame:
+    """Label the trips that the routed layer lacks and append them; stored rows stay as they are.
+
+    What is new is decided by the ids in the layer, so a rerun adds only what a
+    stopped run has not.
+    """
+    stored = read_by_region(trips.sparkSession, routed_path, ROUTED)
+    return write_routed(label_routes(trips.join(stored.select("id"), "id", "left_anti"), centers), routed_path, "append")
+
+
 def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return score_routes(t.trips, t.route_centroids).select("id", "region", "route", "distance")
