@@ -3,7 +3,7 @@
 import pytest
 
 from tests.frames import assert_same_rows
-from wayfare.plans import boxes, feeds, layers, regions, reports, routing, serving
+from wayfare.plans import boxes, cleaning, feeds, layers, regions, reports, routing, serving
 from wayfare.plans.sql import expected_sql
 
 JOBS = {
@@ -51,6 +51,9 @@ JOBS = {
     "snapshot_changes": layers.snapshot_changes_job,
     "late_trip_arrivals": layers.late_trip_arrivals,
     "deleted_trips": layers.deleted_trips,
+    "trip_version_history": layers.trip_version_history,
+    "misplaced_trips": cleaning.misplaced_trips,
+    "standardize_trips": cleaning.standardize_trips,
     "report_lookup": serving.report_lookup,
     "paginate_trips": serving.paginate_trips,
 }

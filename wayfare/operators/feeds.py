@@ -18,11 +18,12 @@ from wayfare.schemas import BOX_FEED, TRIP_FEED
 BOUNDS = ["x_min", "y_min", "x_max", "y_max"]
 
 
-def typed_trips(feed: DataFrame) -> DataFrame:
-    """One typed trip per feed line: points split into doubles, time parsed, text kept."""
+def typed_trips(feed: DataFrame, *keep: str) -> DataFrame:
+    """One typed trip per feed line: points split into doubles, time parsed, text and ``keep`` kept."""
     ox, oy = point_xy(F.col("origin_coord"))
     dx, dy = point_xy(F.col("destination_coord"))
     return feed.select(
+        *keep,
         "region",
         ox.alias("origin_x"),
         oy.alias("origin_y"),
@@ -33,6 +34,18 @@ def typed_trips(feed: DataFrame) -> DataFrame:
     )
 
 
+def feed_fields(lines: DataFrame) -> DataFrame:
+    """Split lines of CSV text into the trip feed's columns; ``line_number`` is kept.
+
+    Empty fields, quoted or not, are NULL. Blank lines and header lines give no row.
+    """
+    names = TRIP_FEED.fieldNames()
+    fields = F.from_csv("line", TRIP_FEED.simpleString()[len("struct<") : -1].replace(":", " "), {"escape": '"'})
+    split = lines.where(F.col("line").rlike(r"(?U)\S")).select("line_number", fields.alias("f"))
+    is_header = F.array(*[F.col("f")[c] for c in names]).eqNullSafe(F.array(*map(F.lit, names)))
+    return split.where(~is_header).select("line_number", *[F.nullif(F.col("f")[c], F.lit("")).alias(c) for c in names])
+
+
 def _reasons(checks: list[tuple[str, Column]]) -> Column:
     """Comma-separated names of the failed checks, in order; NULL when none failed."""
     names = F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks])

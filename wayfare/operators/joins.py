@@ -5,7 +5,10 @@ execution measures them after their shuffle and picks a broadcast join only
 below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +20,8 @@ def broadcast_if_small(side: DataFrame, max_rows: int) -> DataFrame:
     """
     n = side.count()
     return F.broadcast(side) if n <= max_rows else side
+
+
+def same_values(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Join condition: all ``columns`` are equal, NULL equal to NULL."""
+    return reduce(and_, [left[c].eqNullSafe(right[c]) for c in columns])

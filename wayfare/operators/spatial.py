@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-MAX_BROADCAST_CELLS = 5_000_000
+MAX_BROADCAST_CELLS = 1_000_000
 
 
 def _finite(c: Column) -> Column:
@@ -151,6 +151,28 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str) -> Data
     return out
 
 
+def points_outside_boxes(points: DataFrame, boxes: DataFrame, x: str, y: str) -> DataFrame:
+    """The points that lie in no box, those with a NULL coordinate included.
+
+    One anti-join per grid level; with broadcast cells no point is shuffled.
+    """
+    base, levels, n_regular, n_odd = _grid(boxes)
+
+    def inside(side: DataFrame) -> Column:
+        return F.col(x).between(side["x_min"], side["x_max"]) & F.col(y).between(side["y_min"], side["y_max"])
+
+    for level in levels:
+        size = base * 2.0**level
+        cells = _box_cells(boxes, base).where(F.col("level") == level)
+        cells = F.broadcast(cells) if 9 * n_regular <= MAX_BROADCAST_CELLS else cells
+        met = (F.floor(F.col(x) / size) == cells["cx"]) & (F.floor(F.col(y) / size) == cells["cy"])
+        points = points.join(cells, met & inside(cells), "left_anti")
+    if n_odd:
+        odd = _odd_boxes(boxes)
+        points = points.join(odd, inside(odd), "left_anti")
+    return points
+
+
 def box_trip_pairs(trips: DataFrame, boxes: DataFrame) -> DataFrame:
     pairs = points_in_boxes(trips.select("id", "origin_x", "origin_y"), boxes, "origin_x", "origin_y")
     return pairs.select("id", "bounding_box_id")

@@ -15,10 +15,9 @@ def box_trip_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trips_outside_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips whose origin is in no box (a NULL origin is in none), by an anti-join on id."""
+    """Trips whose origin is in no box (a NULL origin is in none)."""
     t = Tables(spark, tables_dir)
-    inside = spatial.box_trip_pairs(t.trips, t.bounding_boxes).select("id")
-    return t.trips.select("id", "region").join(inside, "id", "left_anti")
+    return spatial.points_outside_boxes(t.trips, t.bounding_boxes, "origin_x", "origin_y").select("id", "region")
 
 
 def overlapping_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from wayfare.operators import feeds as ops
 from wayfare.operators.ids import with_consecutive_ids
+from wayfare.operators.joins import same_values
 from wayfare.plans.tables import Tables
 from wayfare.schemas import BOXES, TRIP_COLUMNS, TRIPS
 from wayfare.session import scratch_path
+from wayfare.sources.partitions import rewrite_partitions
 
 
 def trip_feed_quarantine_job(feed: DataFrame, quarantine_path: str) -> DataFrame:
@@ -43,6 +45,12 @@ def trip_feed_parse_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.trip_feed_parse_stats(Tables(spark, tables_dir).trip_feed)
 
 
+def trip_feed_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the trip feed's CSV text as a typed trip with its line number."""
+    fields = ops.feed_fields(Tables(spark, tables_dir).trip_feed_lines)
+    return ops.typed_trips(fields, "line_number")
+
+
 def _next_id(table: DataFrame) -> int:
     top = table.agg(F.max("id")).first()[0]
     return (top or 0) + 1
@@ -62,11 +70,7 @@ def new_distinct_trips(feed: DataFrame, stored: DataFrame) -> DataFrame:
     typed = ops.typed_trips(feed).dropDuplicates()
     values = [c for c in TRIP_COLUMNS if c != "id"]
     known = stored.select(*values)
-    same = None
-    for c in values:
-        cond = typed[c].eqNullSafe(known[c])
-        same = cond if same is None else same & cond
-    return typed.join(known, same, "left_anti")
+    return typed.join(known, same_values(typed, known, values), "left_anti")
 
 
 def load_trips_once_job(feed: DataFrame, trips_path: str) -> DataFrame:
@@ -86,3 +90,27 @@ def load_boxes_job(feed: DataFrame, boxes_path: str) -> DataFrame:
     new = with_consecutive_ids(ops.typed_boxes(feed), _next_id(stored)).select(*BOXES.fieldNames())
     new.write.mode("append").parquet(boxes_path)
     return new
+
+
+def load_boxes_once_job(feed: DataFrame, boxes_path: str) -> None:
+    """Append the feed's boxes whose bounds are not stored yet, each once.
+
+    They are numbered after the stored boxes in ascending order of their
+    bounds. The numbered boxes are stored before they are appended, so that a
+    run that was stopped is finished by the next one with the same ids.
+    """
+    spark = feed.sparkSession
+
+    def stored() -> DataFrame:
+        return spark.read.schema(BOXES).parquet(boxes_path)
+
+    def numbered() -> DataFrame:
+        typed, known = ops.typed_boxes(feed).select(*ops.BOUNDS).dropDuplicates(), stored().select(*ops.BOUNDS)
+        new = typed.join(known, same_values(typed, known, ops.BOUNDS), "left_anti")
+        ordered = new.repartitionByRange(*ops.BOUNDS).sortWithinPartitions(*ops.BOUNDS)
+        return with_consecutive_ids(ordered, _next_id(stored())).select(*BOXES.fieldNames())
+
+    def append(boxes: DataFrame) -> None:
+        boxes.join(stored().select("id"), "id", "left_anti").write.mode("append").parquet(boxes_path)
+
+    rewrite_partitions(spark, f"boxes {boxes_path}", numbered, append)

@@ -228,6 +228,32 @@ def snapshot_changes(raw: DataFrame) -> DataFrame:
     ).where(F.length("changed") > 0)
 
 
+def version_history(raw: DataFrame) -> DataFrame:
+    """One row per version of a trip: a longest stretch of successive runs that hold it unchanged.
+
+    Rows repeated within a run count once. All versions of an id come from one
+    shuffle on it.
+    """
+    in_time = Window.orderBy("ingestion_timestamp")  # one row per run
+    runs = raw.select("ingestion_timestamp").distinct().withColumn("run", F.row_number().over(in_time))
+    by_run = Window.partitionBy("id").orderBy("run")
+    values = F.struct(*VALUE_COLUMNS)
+    goes_on = (F.col("run") - F.lag("run").over(by_run) <= 1) & values.eqNullSafe(F.lag(values).over(by_run))
+    return (
+        raw.join(F.broadcast(runs), "ingestion_timestamp")
+        .withColumn("starts", F.when(goes_on, 0).otherwise(1))
+        .withColumn("version", F.sum("starts").over(by_run))
+        .groupBy("id", "version")
+        .agg(
+            F.first(values).alias("v"),
+            F.min("ingestion_timestamp").alias("first_run"),
+            F.max("ingestion_timestamp").alias("last_run"),
+            (F.max("run") - F.min("run") + 1).cast("long").alias("runs"),
+        )
+        .select("id", "v.*", "first_run", "last_run", "runs")
+    )
+
+
 def late_arrivals(raw: DataFrame) -> DataFrame:
     """Trips first ingested by a run although their time precedes the run before it."""
     runs = raw.select("ingestion_timestamp").distinct()
@@ -285,3 +311,8 @@ def late_trip_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deleted_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return deleted_from_source(t.trip_snapshots, t.trips)
+
+
+def trip_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily snapshots condensed to versions, from which every snapshot can be restored."""
+    return version_history(Tables(spark, tables_dir).trip_snapshots)

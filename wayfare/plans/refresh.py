@@ -13,10 +13,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from wayfare.operators.feeds import feed_fields
 from wayfare.operators.routes import KMeansParams
+from wayfare.plans.feeds import load_boxes_once_job, load_trips_once_job
 from wayfare.plans.layers import ingest_snapshot_job, read_raw, transform_job
-from wayfare.plans.reports import build_weekly_report, write_report
+from wayfare.plans.reports import build_weekly_report, routed_trips, write_report
 from wayfare.plans.routing import group_routes_job
+from wayfare.schemas import BOXES, TRIPS
 
 
 def refresh(
@@ -35,3 +38,18 @@ def refresh(
         transformed, f"{lake_path}/route_model", f"{lake_path}/trips_with_routes", params
     )
     return write_report(build_weekly_report(routed, boxes), f"{lake_path}/report_weekly_average")
+
+
+def refresh_from_feed(
+    trip_lines: DataFrame, box_feed: DataFrame, trips_path: str, boxes_path: str, centroids: DataFrame, report_path: str
+) -> DataFrame:
+    """Load new trips and boxes from their feeds and replace the report, in one run.
+
+    What the tables already hold is skipped, so a rerun adds nothing twice.
+    Routes come from the saved model.
+    """
+    read = trip_lines.sparkSession.read
+    load_trips_once_job(feed_fields(trip_lines), trips_path)
+    load_boxes_once_job(box_feed, boxes_path)
+    routed = routed_trips(read.schema(TRIPS).parquet(trips_path), centroids)
+    return write_report(build_weekly_report(routed, read.schema(BOXES).parquet(boxes_path)), report_path)

@@ -94,6 +94,18 @@ def build_weekly_report(routed: DataFrame, boxes: DataFrame) -> DataFrame:
     return number_report(rows)
 
 
+def report_of_counts(counts: DataFrame) -> DataFrame:
+    """The numbered report from trips per (region, route, week) and per (box, week).
+
+    Rows with a ``bounding_box_id`` are the latter.
+    """
+    routes, boxes = counts.where("bounding_box_id is null"), counts.where("bounding_box_id is not null")
+    regions = routes.groupBy("region", "trip_week").agg(F.sum("trip_count").alias("trip_count"))
+    parts = [(regions, REGION_REPORT, ["region"]), (routes, ROUTE_REPORT, ["region", "route"]), (boxes, BOX_REPORT, ["bounding_box_id"])]
+    a, b, c = (tag_report(average_of_counts(table, keys), name, keys) for table, name, keys in parts)
+    return number_report(a.unionByName(b, allowMissingColumns=True).unionByName(c, allowMissingColumns=True))
+
+
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Replace the report table as a whole and return it as stored."""
     report.coalesce(1).write.mode("overwrite").parquet(path)

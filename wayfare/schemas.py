@@ -88,6 +88,9 @@ TRIP_FEED = StructType(
     )
 )
 
+# The trip feed as lines of CSV text.
+TRIP_FEED_LINES = StructType(_fields(("line_number", LongType()), ("line", StringType())))
+
 BOX_FEED = StructType(
     _fields(
         ("region", StringType()),
@@ -136,6 +139,7 @@ TABLES = {
     "trips": TRIPS,
     "trip_snapshots": RAW,
     "trip_feed": TRIP_FEED,
+    "trip_feed_lines": TRIP_FEED_LINES,
     "bounding_boxes": BOXES,
     "box_feed": BOX_FEED,
     "route_centroids": CENTROIDS,
