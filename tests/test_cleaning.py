@@ -52,7 +52,7 @@ def test_feed_lines_are_read_like_csv(spark, tables_odd):
     # Made-up lines with quotes, commas, missing fields and blanks, besides those of the table.
     made_up = ['"a ""b"", c",POINT (1 2),,"",x', "a,b", ",,,,", "", "  ", " a , b ,,,", "region,origin_coord,destination_coord,datetime,datasource"]
     lines = [tuple(r) for r in Tables(spark, tables_odd).trip_feed_lines.collect()]
-    lines += [(10**9 + k, line) for k, line in enumerate(made_up)]
+    lines += [(-k, line) for k, line in enumerate(made_up, 1)]
     header = made_up[-1].split(",")
     expected = []
     for number, line in lines:
@@ -61,7 +61,7 @@ def test_feed_lines_are_read_like_csv(spark, tables_odd):
             expected.append((number, *[f or None for f in (fields + [""] * 5)[:5]]))
     found = feed_fields(spark.createDataFrame(lines, "line_number long, line string"))
     assert rows(found) == sorted(expected, key=str)
-    assert rows(feeds.trip_feed_typed(spark, tables_odd)) == rows(typed_trips(found.where(f"line_number < {10**9}"), "line_number"))
+    assert rows(feeds.trip_feed_typed(spark, tables_odd)) == rows(typed_trips(found.where("line_number >= 0"), "line_number"))
 
 
 def test_refresh_from_feed_adds_everything_once(spark, tables_odd, tmp_path):
