@@ -56,3 +56,12 @@ def test_numerals_beyond_bigint(spark):
     for r in serving.ranked_pages(trips, serving.page_requests(requests)).orderBy("rank").collect():
         found[r.request_id].append(r.id)
     assert found == {3: [1, 2], 4: ids, 5: [3, 4]}
+
+
+def test_report_json_holds_the_report(spark, tables_odd, tmp_path):
+    objects = serving.export_report_json(spark, tables_odd, f"{tmp_path}/report")
+    found = {r.id: json.loads(r.json) for r in objects.collect()}
+    report = {r.id: r.asDict() for r in reports.weekly_report(spark, tables_odd).collect()}
+    assert found == report
+    lines = [json.loads(r.value) for r in spark.read.text(f"{tmp_path}/report").collect()]
+    assert {line["id"]: line for line in lines} == report

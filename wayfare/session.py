@@ -36,6 +36,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)
+    return sorted(status.getPath().getName() for status in found)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that marks a finished step."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)

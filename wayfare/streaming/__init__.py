@@ -6,7 +6,7 @@ explicit schema, keeps its progress in a checkpoint folder, and writes through
 
 * running aggregates keep Spark's own state and emit updated rows; each batch's
   rows go to a folder named by the batch id (rewritten, not added, on a replay),
-  and the current table is the newest row per key (``current_counts``);
+  and the current table is the newest row per key (``run_counts``);
 * merges (newest version per trip, latest trips per region) are idempotent:
   applying a batch again yields the same table;
 * appends to the trips table record the ids they use per batch, so a replayed
