@@ -2,6 +2,9 @@
 
 Every stage takes the documents that the one before has kept and gives them on
 with the same columns; the last gives the pieces of the training sequences.
+
+NULL and empty texts have no words, so the quality rules reject them. An empty
+table gives an empty table. Columns that a stage does not use pass unchanged.
 """
 
 from __future__ import annotations
@@ -9,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm.exact_dedup import text_groups
+from wayfare.llm.exact_dedup import drop_copies
 from wayfare.llm.packing import pack
 from wayfare.llm.personal_data import learn_spans, mask_personal_data, with_candidates
 from wayfare.llm.quality_rules import keep_good_documents, learn_rules
-from wayfare.llm.rows import without_ids
-from wayfare.llm.simhash import near_duplicates
+from wayfare.llm.simhash import drop_near_duplicates
 from wayfare.session import materialize, scratch_path
 
 
@@ -25,13 +27,13 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return without_ids(docs, text_groups(docs).where("not kept"))
+    """Keep one document of each group of equal texts; a row that is there several times counts as a copy."""
+    return drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return without_ids(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    return drop_near_duplicates(docs)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ import pytest
 import xxhash
 
 from wayfare.llm.components import connected_components
-from wayfare.llm.exact_dedup import SEGMENT_BYTES, text_groups
-from wayfare.llm.rows import without_ids
-from wayfare.llm.simhash import near_duplicates
+from wayfare.llm.exact_dedup import SEGMENT_BYTES, drop_copies, text_groups
+from wayfare.llm.simhash import drop_near_duplicates, near_duplicates
 
 
 def roots(nodes, links):
@@ -94,6 +93,20 @@ def test_equal_texts_of_odd_tables(odd_docs, no_docs):
     assert found.count() == odd_docs.count()
     assert text_groups(no_docs).count() == 0
     assert text_groups(no_docs).columns == found.columns
-    left = without_ids(odd_docs, found.where("not kept"))
+    left = drop_copies(odd_docs)
     assert left.columns == odd_docs.columns
     assert left.selectExpr("coalesce(text, '') as t").distinct().count() == left.count()
+    assert drop_copies(no_docs).count() == 0
+
+
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "c"), (None, "b"), (None, "d"), (None, "d"), (4, None), (5, "")]
+    left = drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, "a"), (2, "b"), (3, "c"), (None, "d"), (5, "")], key=str)
+
+
+def test_one_document_of_each_near_group_stays(spark, no_docs):
+    rows = [(9, "one two"), (3, "ONE  two"), (3, "another text"), (None, "one two"), (7, "alone here")]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[1], rows[2], rows[3], rows[4]], key=str)
+    assert drop_near_duplicates(no_docs).count() == 0

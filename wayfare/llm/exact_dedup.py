@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.llm.rows import without
 from wayfare.session import materialize, remove_path, scratch_path
 
 #: Largest Bloom filter in bits (32 MB); it bounds what is sent to every task.
@@ -135,6 +136,25 @@ def text_groups(
     )
 
 
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each text, that with the largest id, with all its columns.
+
+    A NULL text counts as empty. Of rows that repeat an id with its text, any
+    one stays; rows that share an id but not the text are judged apart. Only
+    such repeated rows are shuffled with their texts.
+    """
+    found = text_groups(docs, id_col, text_col).where("group_size > 1")
+    found = found.select(F.col("doc_id").alias(id_col), F.unhex("text_sha256").alias("__digest"), "kept")
+    copies = materialize(found, scratch_path(docs.sparkSession, "copies"))
+    digest = F.unhex(F.sha2(F.coalesce(text_col, F.lit("")).cast("binary"), 256))
+    left = without(docs.withColumn("__digest", digest), copies.where("not kept").drop("kept"))
+    repeated = copies.where("kept").groupBy("__digest").count().where("count > 1").select("__digest")
+    if not repeated.isEmpty():
+        one_each = left.join(repeated, "__digest", "left_semi").dropDuplicates(["__digest"])
+        left = without(left, repeated).unionByName(one_each)
+    return left.drop("__digest")
+
+
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return text_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -1,13 +1,17 @@
-"""Keep or drop whole rows by their ids."""
+"""Drop whole rows by their keys."""
 
 from pyspark.sql import DataFrame
 
+from wayfare.operators.joins import broadcast_if_small, same_values
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is not in ``dropped (doc_id)``; rows without an id stay.
+#: Keys sent to every task at most; at some 100 bytes each they take 100 MB there.
+SENT_KEYS = 1_000_000
 
-    Only ids meet the texts. Spark sends them to every task while they are few
-    and shuffles both sides once they are not.
+
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose keys are not in ``gone``, a stored table of keys; NULL equals NULL.
+
+    Up to ``SENT_KEYS`` keys go to the tasks and the texts stay where they are.
+    Only beyond that both sides are shuffled.
     """
-    gone = dropped.select(dropped["doc_id"].alias("__dropped"))
-    return docs.join(gone, docs[id_col] == gone["__dropped"], "left_anti")
+    return docs.join(broadcast_if_small(gone, SENT_KEYS), same_values(docs, gone, gone.columns), "left_anti")

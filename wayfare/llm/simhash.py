@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.llm.components import connected_components
+from wayfare.llm.rows import without
 from wayfare.session import materialize, scratch_path
 
 SHINGLE_WORDS = 3
@@ -105,6 +106,17 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates, with all its columns.
+
+    Rows without an id stay. Rows that share an id go only if all of them are to go.
+    """
+    goes = F.coalesce(F.col("doc_id") != F.col("component_id"), F.lit(False))
+    found = near_duplicates(docs, id_col, text_col).groupBy("doc_id").agg(F.bool_and(goes).alias("goes"))
+    gone = found.where("goes").select(F.col("doc_id").alias(id_col))
+    return without(docs, materialize(gone, scratch_path(docs.sparkSession, "near-duplicates")))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
