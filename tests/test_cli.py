@@ -1,7 +1,10 @@
 """The command line runs the whole refresh, and a rerun with the same instant changes nothing."""
 
+import json
+
 from pyspark.sql import functions as F
 
+from wayfare import __main__ as cli
 from wayfare.__main__ import main
 from wayfare.plans.layers import read_raw
 from wayfare.plans.tables import Tables
@@ -31,3 +34,29 @@ def test_load_boxes_from_csv(spark, tables_tiny, tmp_path, capsys):
     assert f"boxes added: {t.box_feed.count()}" in capsys.readouterr().out
     stored = spark.read.parquet(f"{tmp_path}/boxes")
     assert stored.count() == stored.select("id").distinct().count() == t.bounding_boxes.count() + t.box_feed.count()
+
+
+def test_refresh_reads_and_writes_sql_tables(spark, tables_tiny, tmp_path, monkeypatch):
+    """The database calls and the refresh itself are replaced, so that this needs no database."""
+    trips, calls = Tables(spark, tables_tiny).trips, {}
+
+    def read(spark, url, table, options, partition_column):
+        calls["read"] = (url, table, options, partition_column)
+        return trips.withColumn("id", F.col("id").cast("decimal(20,0)"))
+
+    def refresh(source, boxes, raw, lake, run_at):
+        calls["types"] = source.dtypes
+        return boxes
+
+    monkeypatch.setattr(cli, "read_jdbc_table", read)
+    monkeypatch.setattr(cli, "refresh", refresh)
+    monkeypatch.setattr(cli.reports, "publish_report_jdbc", lambda report, *to: calls.update(publish=to))
+    options = {"user": "made-up"}
+    (tmp_path / "db.json").write_text(json.dumps(options))
+    main(
+        ["refresh", "--tables", tables_tiny, "--lake", str(tmp_path), "--source-jdbc", "jdbc:a", "--report-jdbc", "jdbc:b"]
+        + ["--jdbc-options", str(tmp_path / "db.json")]
+    )
+    assert calls["read"] == ("jdbc:a", "trips", options, "id")
+    assert calls["types"] == trips.dtypes
+    assert calls["publish"] == ("jdbc:b", "report_weekly_average", options)

@@ -6,13 +6,18 @@
 
 ``refresh`` ingests the trips table as a snapshot into ``<lake>/raw`` and
 rebuilds the transformed layer, the route model, the routed trips and the
-report under ``<lake>``. The session comes from ``spark-submit`` settings;
-``spark.checkpoint.dir`` must name a folder every executor can reach.
+report under ``<lake>``. With ``--source-jdbc URL`` the trips come from the
+``trips`` table of a SQL database, and ``--report-jdbc URL`` also replaces the
+table ``report_weekly_average`` of one; ``--jdbc-options FILE`` names a JSON file
+with user, password, driver and the like. The session comes from
+``spark-submit`` settings; ``spark.checkpoint.dir`` must name a folder every
+executor can reach.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -20,7 +25,8 @@ from pyspark.sql import SparkSession
 from wayfare.plans import feeds, reports
 from wayfare.plans.refresh import refresh
 from wayfare.plans.tables import Tables
-from wayfare.sources.files import read_box_feed, read_trip_feed
+from wayfare.schemas import TRIPS
+from wayfare.sources.files import conform, read_box_feed, read_jdbc_table, read_trip_feed
 
 
 def _instant(text: str | None) -> datetime:
@@ -36,6 +42,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tables", required=True)
     p.add_argument("--lake", required=True)
     p.add_argument("--run-at", help="run instant (ISO 8601); a rerun with the same instant is safe")
+    p.add_argument("--source-jdbc", metavar="URL", help="read trips from this SQL database instead of the tables folder")
+    p.add_argument("--report-jdbc", metavar="URL", help="also replace the report table of this SQL database")
+    p.add_argument("--jdbc-options", metavar="FILE", help="JSON file with connection options for both")
     p = sub.add_parser("report", help="write the weekly report from the saved route model")
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
@@ -51,7 +60,16 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"wayfare-{args.command}").getOrCreate()
     if args.command == "refresh":
         t = Tables(spark, args.tables)
-        out = refresh(t.trips, t.bounding_boxes, f"{args.lake}/raw", args.lake, _instant(args.run_at))
+        options = {}
+        if args.jdbc_options:
+            with open(args.jdbc_options, encoding="utf-8") as file:
+                options = json.load(file)
+        trips = t.trips
+        if args.source_jdbc:
+            trips = conform(read_jdbc_table(spark, args.source_jdbc, "trips", options, partition_column="id"), TRIPS)
+        out = refresh(trips, t.bounding_boxes, f"{args.lake}/raw", args.lake, _instant(args.run_at))
+        if args.report_jdbc:
+            reports.publish_report_jdbc(out, args.report_jdbc, "report_weekly_average", options)
         print(f"report rows: {out.count()}")
     elif args.command == "report":
         out = reports.weekly_report(spark, args.tables, args.out)
