@@ -1,14 +1,47 @@
 """The command line runs the whole refresh, and a rerun with the same instant changes nothing."""
 
 import json
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from wayfare import __main__ as cli
 from wayfare.__main__ import main
 from wayfare.plans.layers import read_raw
 from wayfare.plans.tables import Tables
-from wayfare.schemas import REPORT
+from wayfare.schemas import REPORT, ROUTED
+from wayfare.sources.partitions import read_by_region
+
+
+def weekly_averages(weeks_of_trips):
+    """Trips with a known week by the number of different weeks, an unknown one included, for each key."""
+    weeks = defaultdict(list)
+    for key, week in weeks_of_trips:
+        weeks[key].append(week)
+    return {key: sum(w is not None for w in found) / len(set(found)) for key, found in weeks.items()}
+
+
+def check_report(spark, lake, boxes, report):
+    """Compare the report and the routed trips with plain loops over the raw layer."""
+    newest = {}
+    for r in sorted(read_raw(spark, f"{lake}/raw").collect(), key=lambda r: r.ingestion_timestamp):
+        newest[r.id] = r
+    trips = [(r, r.datetime and r.datetime.isocalendar().week) for r in newest.values()]
+    regions = {r.region: r.weekly_average for r in report if r.report == "region_weekly_average"}
+    assert regions == pytest.approx(weekly_averages((r.region, week) for r, week in trips))
+    held = [
+        (b.id, week)
+        for r, week in trips
+        for b in boxes
+        if None not in (*b, r.origin_x, r.origin_y) and b.x_min <= r.origin_x <= b.x_max and b.y_min <= r.origin_y <= b.y_max
+    ]
+    found = {r.bounding_box_id: r.weekly_average for r in report if r.report == "bounding_box_weekly_average"}
+    assert held and found == pytest.approx(weekly_averages(held))
+    routed = read_by_region(spark, f"{lake}/trips_with_routes", ROUTED).collect()
+    assert Counter((r.region, r.trip_week) for r in routed) == Counter((r.region, week) for r, week in trips)
+    routes = {(r.region, r.route): r.weekly_average for r in report if r.report == "region_route_weekly_average"}
+    assert routes == pytest.approx(weekly_averages(((r.region, r.route), r.trip_week) for r in routed))
 
 
 def test_refresh_twice_same_instant(spark, tables_tiny, tmp_path, capsys):
@@ -17,6 +50,7 @@ def test_refresh_twice_same_instant(spark, tables_tiny, tmp_path, capsys):
     args = ["refresh", "--tables", tables_tiny, "--lake", lake, "--run-at", "2024-04-29T02:00:00Z"]
     main(args)
     first = spark.read.schema(REPORT).parquet(f"{lake}/report_weekly_average").collect()
+    check_report(spark, lake, Tables(spark, tables_tiny).bounding_boxes.collect(), first)
     main(args)
     second = spark.read.schema(REPORT).parquet(f"{lake}/report_weekly_average").collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))

@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -104,7 +105,7 @@ def ingestion_status_job(trips: DataFrame, raw_path: str, run_at: datetime) -> D
     The counts are collected by an ``Observation`` on the written rows: Spark
     fills it when the write job finishes, so nothing polls. A failed write
     leaves the raw layer as it was (the append commits atomically) and reports
-    ``failed`` with nothing written.
+    ``failed`` with nothing written; the log has the cause.
     """
     spark = trips.sparkSession
     seen = Observation("ingestion")
@@ -118,6 +119,7 @@ def ingestion_status_job(trips: DataFrame, raw_path: str, run_at: datetime) -> D
         metrics = seen.get
         status, read, written, nulls = "succeeded", metrics["rows"], metrics["rows"], metrics["null_datetime_rows"]
     except Exception:
+        logging.getLogger(__name__).exception("ingestion of %s failed", run_at)
         status, read, written, nulls = "failed", 0, 0, 0
     row = [(_utc(run_at), status, int(read), int(written), int(nulls))]
     return spark.createDataFrame(
