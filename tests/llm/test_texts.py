@@ -86,6 +86,18 @@ def test_personal_data(spark):
     assert learn_spans(with_candidates(docs.select("text").limit(0))) == {}
 
 
+def test_secrets_with_as_many_digits_as_a_card(spark):
+    """Made-up keys with 16 digits: spread out, at the start, and at the start with a valid card number."""
+    keys = ["a1b2c3d4e5f6a7b8c9d0e1f2a3b4c5d6", "1234567890123456abcdefabcdefabcd", "4111111111111111abcdefabcdefabcd"]
+    docs = spark.createDataFrame([(k, f'token = "{key}" end') for k, key in enumerate(keys)], "doc_id long, text string")
+    candidates = with_candidates(docs)
+    weights = learn_spans(candidates)
+    for r in accept_spans(candidates, weights).collect():
+        assert ("secret", 9, 41) in [tuple(s) for s in r.spans]
+    assert "<SECRET>" in mask_personal_data(docs, weights).where("doc_id = 0").first().text
+    assert not mask_personal_data(docs, weights).where("text like '%abcdef%' or text like '%a1b2%'").count()
+
+
 def test_rotated_dialogues(spark):
     """Made-up turns, with a long talk, a repeated turn and missing values."""
     turns = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "ann", None), (1, 3, "ann", None)]

@@ -31,11 +31,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Phone numbers, cards and quoted secrets by their own shape, whatever stands beside them.
+#: Phone numbers, quoted secrets and cards by their own shape, whatever stands beside them.
+#: Secrets come before cards, as they may start with as many digits as a card has.
 CANDIDATES = (
     r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
-    r"|(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"
     r"|(?<=[\"'])[0-9A-Za-z_-]{20,}+(?=[\"'])"
+    r"|(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"
 )
 
 #: Country calling codes of the most-used numbering zones.
@@ -134,22 +135,27 @@ def _plain_spans(text: Column, kind: str) -> Column:
 
 
 def with_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``base_spans`` of the plain patterns, and ``candidates`` with votes, which overlap none of them."""
+    """Add ``base_spans`` of the plain patterns, and ``candidates`` with votes.
+
+    Candidates overlap no base span, except for secrets that hold one as a part.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = F.concat(*(_plain_spans(text, kind) for kind in PATTERNS))
 
     def judged(span: Column) -> Column:
-        kind = F.when(span["text"].startswith("+"), "phone").when(F.length(_digits(span["text"])) == 16, "card").otherwise("secret")
+        kind = F.when(span["text"].startswith("+"), "phone").when(span["text"].rlike("^[0-9 -]{16,19}$"), "card").otherwise("secret")
         return F.struct(
             kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"), _votes(kind, span).alias("votes"),
             ((kind != "card") | _passes_luhn(span["text"])).alias("valid"),
         )
 
     found = docs.withColumn("base_spans", base).withColumn("candidates", F.transform(_matches(text, CANDIDATES), judged))
-    free = F.filter(
-        "candidates",
-        lambda e: e["valid"] & ~F.exists("base_spans", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])),
-    )
+
+    def taken(e: Column, b: Column) -> Column:
+        part = (e["kind"] == "secret") & (e["start"] <= b["start"]) & (b["end"] <= e["end"])
+        return (b["start"] < e["end"]) & (e["start"] < b["end"]) & ~part
+
+    free = F.filter("candidates", lambda e: e["valid"] & ~F.exists("base_spans", lambda b: taken(e, b)))
     return found.withColumn("candidates", free)
 
 
