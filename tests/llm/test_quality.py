@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wayfare.llm import language_model as lm
 from wayfare.llm import quality_rank, quality_rules
@@ -82,40 +83,68 @@ def test_trees_respect_falling_features():
         assert (np.diff(trees.chances(line)) <= 1e-12).all()
 
 
-def test_language_model_scores(spark, odd_docs, no_docs):
+def plain_chances(texts):
+    """The chance of a word after two others, by plain loops over the training texts."""
+    runs, total = Counter(), 0
+    for text in texts:
+        words = ["<", "<", *lm.tokens(text.encode())]
+        runs.update({("<",): 1, ("<", "<"): 1})
+        for k in range(2, len(words)):
+            runs.update(tuple(words[k - n : k + 1]) for n in range(3))
+            total += 1
+    size = sum(len(r) == 1 and r != ("<",) for r in runs)
+
+    def chance(first, before, word):
+        p = (runs[(word,)] + 0.5) / (total + 0.5 * (size + 1))
+        for prior, context in zip(lm.PRIORS, [(before,), (first, before)]):
+            p = (runs[(*context, word)] + prior * p) / (runs[context] + prior)
+        return p
+
+    return chance
+
+
+def test_language_model_scores(spark, odd_docs, no_docs, monkeypatch):
     """Base scores follow the counts exactly; on held-out text that has order, the model beats them."""
+    monkeypatch.setattr(lm, "BLOCK", 2000)
     draw = random.Random(4)
     pairs = [("red", "wine"), ("blue", "sky"), ("old", "man"), ("wet", "dog"), ("big", "hat")]
     texts = [" ".join(w for _ in range(60) for w in draw.choice(pairs)) for _ in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     training = docs.where("doc_id % 3 > 0")
-    counts = lm.count_words(training).cache()
-    known = {bytes(r.word): r.n for r in counts.collect()}
-    model = lm.train(training, lm.start_model(counts))
+    known = {bytes(r.word): r.n for r in lm.count_words(training).collect()}
+    chance = plain_chances([t for k, t in enumerate(texts) if k % 3])
     total = sum(known.values())
     assert total == 200 * 121
+    learnt = training.selectExpr("doc_id + 1000 as doc_id", "text", "true as learn")
     for source in (docs.where("doc_id % 3 = 0"), odd_docs):
-        rows = {r.doc_id: r for r in lm.score(source, counts, model).collect()}
-        assert len(rows) == source.count()
+        both = source.selectExpr("doc_id", "text", "false as learn").union(learnt)
+        found = lm.score(both, F.col("learn")).collect()
+        assert len(found) == both.count()
+        rows = {r.doc_id: r for r in found}
         for doc in source.collect():
             words = lm.tokens(None if doc.text is None else doc.text.encode())
             base = sum(math.log10((known.get(w, 0) + 0.5) / (total + 0.5 * (len(known) + 1))) for w in words)
+            full = sum(math.log10(chance(*run)) for run in zip(["<", "<", *words], ["<", *words], words))
             r = rows[doc.doc_id]
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in known for w in words), total)
             assert r.base_score == pytest.approx(base, rel=1e-9)
+            assert r.score == pytest.approx(full, rel=1e-9)
             assert source is odd_docs or r.score > r.base_score + 10
-    assert lm.score(no_docs, counts, model).count() == 0
-    nothing = lm.count_words(no_docs)
-    assert lm.score(odd_docs, nothing, lm.start_model(nothing)).where("n_known = 0").count() == odd_docs.count()
-
-
-def test_chances_of_all_words_sum_to_one(spark):
-    docs = spark.createDataFrame([(1, "a b a c the end of a b"), (2, "b c d e f g h i j k l m n o p q r s t u v w x y")], "doc_id long, text string")
-    counts = lm.count_words(docs)
-    model = lm.train(docs, lm.start_model(counts))
-    words = [bytes(r.word) for r in counts.collect()]
-    codes = model.code([b"a", b"b", *words])
-    context = lm.feature_rows(codes[:3])[2:]
-    chances = np.exp(model.log_chances(context))[0]
-    total = sum(chances[c % lm.CLASSES] * 10 ** (model.log_counts[w] - model.log_totals[c % lm.CLASSES]) for w, c in zip(words, codes[2:]))
-    assert 0.8 < total <= 1 + 1e-6  # the rest is left to unknown words
+    assert lm.score(no_docs, F.lit(True)).count() == 0
+    assert lm.score(odd_docs, F.lit(False)).where("n_known = 0").count() == odd_docs.count()
+
+
+def test_context_predicts_each_of_many_words(spark):
+    """Made-up pairs of words that all end alike: the first tells which second one follows."""
+    draw = random.Random(5)
+    texts = [" ".join(f"a{k}ing b{k}ing" for k in draw.choices(range(200), k=100)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in lm.score(docs, F.col("doc_id") % 4 > 0).where("doc_id % 4 = 0").collect():
+        assert r.score > 0.75 * r.base_score
+
+
+def test_chances_of_all_words_sum_to_one():
+    chance = plain_chances(["a b a c the end of a b", "b c d e f g h i j k l m n o p q r s t u v w x y"])
+    words = {w for t in ("a b a c the end of a b", "b c d e f g h i j k l m n o p q r s t u v w x y") for w in lm.tokens(t.encode())}
+    for context in [("<", "<"), ("<", b"a"), (b"a", b"b"), (b"x", b"unknown")]:
+        assert sum(chance(*context, w) for w in [*words, b"unknown"]) == pytest.approx(1)

@@ -1,91 +1,42 @@
 """Score texts by a maximum-entropy language model trained on the corpus itself.
 
-The chance of a word is that of its class, given the words before it, times
-that of the word within its class. Classes are the commonest words, one each,
-and all other words by their endings. The first factor is a softmax over
-hashed features of the context; the second comes from the corpus counts.
+The model has one weight for every run of two and of three words in the
+training texts, so it grows with them. The chance of a word after a context is
+the distribution closest to that after the shorter context (the one of least
+relative entropy) in which each word seen there has its smoothed frequency::
+
+    p(w | context) = (n(context w) + PRIOR * p(w | shorter context)) / (n(context) + PRIOR)
+
+This solution is exact, so the weights follow from counts and need no descent.
+The shortest context is none, with the smoothed frequencies of single words.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from zlib import crc32
+from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.session import materialize, scratch_path
-
-#: Words with a class of their own, classes for the other words, and one for the end of a text.
-COMMON_WORDS = 16
-ENDINGS = 15
-ENDING_BYTES = 3
-CLASSES = COMMON_WORDS + ENDINGS + 1
-#: Words whose counts go to every task; the counts of all others are joined.
-KNOWN_WORDS = 100_000
-#: Rows of the hashed weight table; row 0 counts for every token. With ``CLASSES`` it fixes the model's size (2 MB).
-ROWS = 1 << 14
-#: Tokens in a gradient update, passes that share the training texts out between them, and the step size.
-BATCH = 4096
-ROUNDS = 3
-STEP = 0.5
-#: Partial models added up at once, and blocks that a model is sent in.
-FAN_IN = 64
-BLOCKS = 16
-#: Distinct words that a task holds before it sends their counts on, and texts whose scores it sends at a time.
+#: Distinct words that a task holds before it sends their counts on or forgets their hashes.
 COUNTED_AT_ONCE = 300_000
-SCORED_AT_ONCE = 500
+#: Tokens that a task looks up at a time, and tokens for each block of the table of runs.
+CHUNK = 1_500_000
+BLOCK = 1_000_000
 SMOOTHING = 0.5
+#: How many sightings the chances after the shorter context are worth, for contexts of one and of two words.
+PRIORS = (1000.0, 20.0)
 END = b""
-
-
-@dataclass
-class Model:
-    """What every task needs to know: bounded by ``KNOWN_WORDS``, ``ROWS`` and ``CLASSES``."""
-
-    log_counts: dict[bytes, float]  # log10 of the smoothed count of the commonest words
-    classes: dict[bytes, int]
-    log_totals: np.ndarray  # log10 of each class's smoothed total
-    weights: np.ndarray
-    squares: np.ndarray
-    codes: dict[bytes, int] = field(default_factory=dict, repr=False)
-
-    def code(self, words: list[bytes]) -> np.ndarray:
-        """A number for each word that holds its class in the low bits and its hash above."""
-        codes = self.codes
-        if len(codes) > COUNTED_AT_ONCE:
-            codes.clear()
-        for word in set(words).difference(codes):
-            kind = self.classes.get(word, COMMON_WORDS + crc32(word[-ENDING_BYTES:]) % ENDINGS)
-            codes[word] = crc32(word) * CLASSES + kind
-        return np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-
-    def log_chances(self, rows: np.ndarray) -> np.ndarray:
-        """Natural log of each class's chance for tokens with these feature rows."""
-        logits = self.weights[rows[:, 0]]
-        logits += self.weights[0]
-        for k in range(1, rows.shape[1]):
-            logits += self.weights[rows[:, k]]
-        logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    def learn(self, rows: np.ndarray, classes: np.ndarray) -> None:
-        """One gradient step, with a step size for each weight by its past gradients."""
-        slope = np.exp(self.log_chances(rows))
-        slope[np.arange(len(rows)), classes] -= 1
-        flat = rows.ravel()
-        order = np.argsort(flat, kind="stable")
-        touched, starts = np.unique(flat[order], return_index=True)
-        total = np.add.reduceat(slope[order // rows.shape[1]], starts, axis=0)
-        touched, total = np.append(touched, 0), np.vstack([total, slope.sum(axis=0)])
-        self.squares[touched] += total * total
-        self.weights[touched] -= STEP * total / np.sqrt(self.squares[touched] + 1)
+#: Stands before the first word of a text.
+START = np.uint64(1)
+#: Bits of a run's hash. Two runs share a count with a chance of one in 10^15.
+BITS = 50
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -93,15 +44,6 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def feature_rows(codes: np.ndarray) -> np.ndarray:
-    """Weight rows of each token's context: the word before, the word before that, and both."""
-    words = codes // CLASSES + 1
-    one = np.concatenate([[0], words[:-1]])
-    two = np.concatenate([[0, 0], words[:-2]])[: len(words)]
-    mix = np.stack([one * 2 + 1, two * 7919 + 2, one * 104729 + two * 31 + 3], axis=1)
-    return ((mix * 0x9E3779B1) >> 15) % (ROWS - 1) + 1
-
-
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``(word, n)``: how often each token occurs in all texts."""
 
@@ -123,150 +65,133 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def start_model(counts: DataFrame) -> Model:
-    """A model without context weights, from the table of word counts."""
-    # The lowest count that at most KNOWN_WORDS words reach, from a histogram with a few hundred steps.
-    size = F.floor(F.log("n") * 20).alias("size")
-    held, least = 0, None
-    for row in sorted(counts.groupBy(size).count().collect(), reverse=True):
-        held += row["count"]
-        if held > KNOWN_WORDS:
-            break
-        least = row["size"]
-    known = counts.where(size >= least if least is not None else F.lit(False)).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    words = [bytes(w) for w in known["word"]]
-    log_counts = dict(zip(words, np.log10(known["n"] + SMOOTHING)))
-    classes = {w: k for k, w in enumerate([w for w in words if w != END][:COMMON_WORDS])} | {END: CLASSES - 1}
-    totals = np.full(CLASSES, SMOOTHING)
-    for word, kind in classes.items():
-        totals[kind] = 10 ** log_counts.get(word, np.log10(SMOOTHING))
-    others = counts.where(~F.col("word").isin([bytearray(w) for w in classes]))
-    ending = F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES))
-    for row in others.groupBy((ending % ENDINGS).alias("ending")).agg(F.sum(F.col("n") + SMOOTHING).alias("n")).collect():
-        totals[COMMON_WORDS + row.ending] += row.n
-    return Model(log_counts, classes, np.log10(totals), np.zeros((ROWS, CLASSES), np.float32), np.zeros((ROWS, CLASSES), np.float32))
-
-
-def train(docs: DataFrame, model: Model, text_col: str = "text") -> Model:
-    """Fit the context weights on all texts.
-
-    The texts are dealt over a few rounds. In each, every task takes gradient
-    steps on its own texts from the current weights; the weights that the tasks
-    end with are averaged by how much each has learnt. Sums run over a tree, so
-    that no task ever adds up more than ``FAN_IN`` models.
-    """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(text_col).cast("binary").alias("text"))
-    size = ROWS // BLOCKS
-
-    def add(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        sums = [sum(np.frombuffer(b, np.float32).astype(np.float64) for b in parts[c]).astype(np.float32).tobytes() for c in ("moved", "seen")]
-        return pd.DataFrame({"part": [key[1]], "block": [key[0]], "moved": [sums[0]], "seen": [sums[1]]})
-
-    for number in range(ROUNDS):
-        shared = spark.sparkContext.broadcast(model)
-
-        def run(batches, shared=shared):
-            own = Model({}, shared.value.classes, shared.value.log_totals, shared.value.weights.copy(), shared.value.squares.copy())
-            for rows, classes in _training_batches(own, (t.as_py() for batch in batches for t in batch.column(0))):
-                own.learn(rows, classes)
-            seen = own.squares - shared.value.squares
-            moved = (own.weights - shared.value.weights) * seen
-            at = TaskContext.get().partitionId()
-            for k in range(BLOCKS):
-                part = slice(k * size, (k + 1) * size)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([at]), pa.array([k]), pa.array([moved[part].tobytes()]), pa.array([seen[part].tobytes()])],
-                    ["part", "block", "moved", "seen"],
-                )
-
-        schema = "part long, block long, moved binary, seen binary"
-        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number)
-        models, left = dealt.mapInArrow(run, schema), dealt.rdd.getNumPartitions()
-        while left > 1:
-            left = -(-left // FAN_IN)
-            models = models.groupBy("block", F.floor(F.col("part") / FAN_IN).alias("part")).applyInPandas(add, schema)
-        for row in models.toLocalIterator():
-            part = slice(row.block * size, (row.block + 1) * size)
-            moved, seen = (np.frombuffer(x, np.float32).reshape(size, CLASSES) for x in (row.moved, row.seen))
-            model.weights[part] += moved / np.maximum(seen, 1e-9)
-            model.squares[part] += seen
-        shared.unpersist()
-    return model
-
-
-def _training_batches(model: Model, texts: Iterable[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Feature rows and classes of tokens, ``BATCH`` at a time across texts."""
-    held, size = [], 0
-    for text in texts:
-        codes = model.code(tokens(text))
-        held.append((feature_rows(codes), codes % CLASSES))
-        size += len(codes)
-        if size >= BATCH:
-            rows, classes = (np.concatenate(x) for x in zip(*held))
-            for k in range(0, size, BATCH):
-                yield rows[k : k + BATCH], classes[k : k + BATCH]
-            held, size = [], 0
-    if held:
-        yield tuple(np.concatenate(x) for x in zip(*held))
-
-
-def score(docs: DataFrame, counts: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers by their first, second and further bytes, which compress well when most are small."""
+    return zlib.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
+def _mixed(a: np.ndarray, b: np.ndarray, order: int) -> np.ndarray:
+    x = (a * np.uint64(0x9E3779B97F4A7C15) + np.uint64(order)) ^ (b + (a >> np.uint64(29)))
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(32))
+
+
+def runs_of_words(words: np.ndarray) -> np.ndarray:
+    """Hashes of the one, two and three words that end at each place; ``START`` stands before each text."""
+    starts = words == START
+    before = np.where(starts, START, np.roll(words, 1))
+    first = np.where(starts, START, np.roll(before, 1))
+    two = _mixed(before, words, 2)
+    return np.concatenate([_mixed(words, words, 1), two, _mixed(_mixed(first, before, 2), words, 3)]) >> np.uint64(64 - BITS)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Ids of texts, the hashed words of all, each text after a ``START``, and which words to learn from."""
+    hashes: dict[bytes, int] = {}
+    ids, words, learnt, size = [], [], [], 0
+    for batch in batches:
+        for doc_id, text, learn in zip(*(batch.column(k) for k in range(3))):
+            own = tokens(text.as_py())
+            if len(hashes) > COUNTED_AT_ONCE:
+                hashes.clear()
+            for word in set(own).difference(hashes):
+                hashes[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+            ids.append(doc_id.as_py())
+            words.append(np.fromiter(map(hashes.__getitem__, own), np.uint64, len(own)))
+            learnt.append(learn.as_py())
+            size += len(own)
+            if size >= CHUNK:
+                yield ids, *_joined(words, learnt)
+                ids, words, learnt, size = [], [], [], 0
+    if ids:
+        yield ids, *_joined(words, learnt)
+
+
+def _joined(words: list[np.ndarray], learnt: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([x for w in words for x in ([START], w)]).astype(np.uint64), np.repeat(learnt, [len(w) + 1 for w in words])
+
+
+def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The log10 probability of every whole text under the model and under plain word counts.
 
-    One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that the
-    counts hold), ``train_tokens``, ``base_score`` and ``score``. A NULL or empty
-    text is one end. With empty counts all words are unknown.
-    """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    The model is trained on the rows for which ``learn`` is true. One row per
+    input row: ``doc_id``, ``n_tokens``, ``n_known`` (tokens that the training
+    texts hold), ``train_tokens``, ``base_score`` and ``score``. A NULL or empty
+    text is one end. Without training texts all words are unknown.
 
-    def run(batches):
-        model = shared.value
-        for batch in (b.slice(k, SCORED_AT_ONCE) for b in batches for k in range(0, b.num_rows, SCORED_AT_ONCE)):
-            rows, rare_words, rare_times, ends = [], [], [], [0]
-            for text in batch.column(1):
-                words = tokens(text.as_py())
-                codes = model.code(words)
-                classes = codes % CLASSES
-                features = feature_rows(codes)
-                context = 0.0
-                for k in range(0, len(words), BATCH):
-                    part = slice(k, k + BATCH)
-                    logs = model.log_chances(features[part])
-                    context += float(logs[np.arange(len(logs)), classes[part]].sum(dtype=float))
-                found = [*map(model.log_counts.get, words)]
-                rare = Counter(w for w, n in zip(words, found) if n is None)
-                rare_words.extend(rare)
-                rare_times.extend(rare.values())
-                ends.append(len(rare_words))
-                own = context / np.log(10) - float(model.log_totals[classes].sum())
-                rows.append((len(words), len(words) - rare.total(), float(sum(n for n in found if n is not None)), own))
-            columns = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-            pairs = pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(rare_times, pa.int64())], ["word", "times"])
-            columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_tokens", "known", "logs", "own", "rare"])
-
-    schema = "doc_id long, n_tokens long, known long, logs double, own double, rare array<struct<word:binary,times:long>>"
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    scored = texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
-    scored = materialize(scored, scratch_path(spark, "scored-texts"))
-    total = counts.agg(F.sum("n").alias("n"), F.count("word").alias("words")).first()
+    Tasks send the distinct runs of their texts to the blocks of a table, by hash;
+    each block adds up the counts and sends back those that a task has asked for.
+    """
+    learn = F.coalesce(learn, F.lit(False))
+    total = count_words(docs.where(learn), text_col).agg(F.sum("n").alias("n"), F.count("word").alias("words")).first()
     seen = total.n or 0
-    rare = scored.select("row", F.inline("rare")).join(counts, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    sums = rare.groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(n + SMOOTHING)).alias("rare_logs"),
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-    )
-    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return scored.drop("rare").join(sums, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(seen).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(np.log10(seen + SMOOTHING * (total.words + 1)))).alias("base_score"),
-        (logs + F.col("own")).alias("score"),
+    all_words = float(np.log10(seen + SMOOTHING * (total.words + 1)))
+    width = -(-(1 << BITS) // (seen // BLOCK + 1))
+    schema = "chunk long, block long, ids array<long>, data binary, counts binary"
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["chunk", "block", "ids", "data", "counts"])
+
+    def ask(batches):
+        for k, (ids, words, learnt) in enumerate(_chunks(batches)):
+            chunk = (TaskContext.get().partitionId() << 32) + k
+            # The words themselves, numbered by frequency, travel in a block of their own.
+            distinct, places, times = np.unique(words, return_inverse=True, return_counts=True)
+            order = np.argsort(-times, kind="stable")
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order))
+            yield batch_of([(chunk, -1 - chunk, ids, distinct[order].tobytes(), _packed(rank[places]))])
+            del distinct, places, times, order, rank
+            runs = np.sort((runs_of_words(words) << np.uint64(1)) | np.tile(learnt, 3))
+            keys = runs >> np.uint64(1)
+            firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            counts = np.add.reduceat(runs & np.uint64(1), firsts)
+            keys = keys[firsts]
+            blocks = keys // np.uint64(width)
+            ends = np.append(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1, len(keys))
+            for start, end in zip(np.append(0, ends[:-1]), ends):
+                steps = np.diff(keys[start:end], prepend=np.uint64(0))
+                yield batch_of([(chunk, int(blocks[start]), None, _packed(steps), _packed(counts[start:end]))])
+
+    def answer(table: pa.Table) -> pa.Table:
+        if table["block"][0].as_py() < 0:
+            return table
+        keys = [np.cumsum(_unpacked(x.as_py()), dtype=np.uint64) for x in table["data"]]
+        counts = np.concatenate([_unpacked(x.as_py()) for x in table["counts"]])
+        _, places = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(places, counts)[places]
+        found = np.split(sums, np.cumsum([len(x) for x in keys])[:-1])
+        rows = [(c, b, None, None, _packed(x)) for c, b, x in zip(table["chunk"].to_pylist(), table["block"].to_pylist(), found)]
+        return pa.Table.from_batches([batch_of(rows)])
+
+    def combine(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")  # the words come first, then the counts in the order of the runs
+        words = np.frombuffer(table["data"][0].as_py(), np.uint64)[_unpacked(table["counts"][0].as_py()).astype(np.int64)]
+        _, places = np.unique(runs_of_words(words), return_inverse=True)
+        sums = np.concatenate([_unpacked(x.as_py()) for x in table["counts"][1:]])
+        one, two, three = sums[places].astype(float).reshape(3, -1)
+        del places, sums
+        base = np.log10(one + SMOOTHING) - all_words
+        chance = 10**base
+        for prior, run, context in ((PRIORS[0], two, one), (PRIORS[1], three, two)):
+            chance = (run + prior * chance) / (np.roll(context, 1) + prior)
+        starts = np.flatnonzero(words == START)
+        real = words != START
+        sizes = np.add.reduceat(real.astype(np.int64), starts)
+        known, plain, full = (np.add.reduceat(np.where(real, x, 0), starts) for x in (one > 0, base, np.log10(chance)))
+        columns = [table["ids"][0].values, sizes, known.astype(np.int64), np.full(len(sizes), seen), plain, full]
+        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"), learn.alias("learn"))
+    answers = texts.mapInArrow(ask, schema).groupBy("block").applyInArrow(answer, schema)
+    return answers.groupBy("chunk").applyInArrow(
+        combine, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 
@@ -278,7 +203,5 @@ def held_out(doc_id: Column) -> Column:
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of all documents, with a fifth held out from training."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    training = docs.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(False)))
-    counts = materialize(count_words(training), scratch_path(spark, "word-counts"))
-    scores = score(docs, counts, train(training, start_model(counts)))
+    scores = score(docs, ~F.coalesce(held_out(F.col("doc_id")), F.lit(False)))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
