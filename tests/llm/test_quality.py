@@ -59,6 +59,17 @@ def test_held_out_accuracy(spark, module):
     assert np.mean([r.good == bool(r.quality) for r in rows]) > 0.97
 
 
+def test_threshold_covers_all_labels(spark):
+    """A third of all documents is good, which a model fitted on few others cannot know."""
+    docs, labels = labelled(spark)
+    fitted = quality_rank.fit_ranking(*quality_rank.labelled_features(docs, labels, "quality", 30))
+    third = labels.selectExpr("doc_id", "int(doc_id % 3 = 1) as quality")
+    model = quality_rank.set_threshold(fitted, docs, third)
+    good = quality_rank.rank_quality(docs, model).where(f"score >= {quality_rank.GOOD_FROM} - 1e-9").count()
+    assert abs(good - 200) <= 1
+    assert quality_rank.set_threshold(fitted, docs, labels.limit(0)).threshold == fitted.threshold
+
+
 def test_quality_of_odd_tables(spark, odd_docs, no_docs):
     docs, labels = labelled(spark, 200)
     trees = quality_rules.learn_rules(docs, labels)

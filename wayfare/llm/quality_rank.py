@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm.text_stats import labelled_features, text_stats
+from wayfare.session import materialize, scratch_path
 
 #: Labelled documents to learn from at most, pairs drawn from them, and the penalty on weights.
 MAX_LABELLED = 20_000
@@ -17,6 +18,7 @@ PAIRS = 100_000
 PENALTY = 1e-3
 #: The score from which a document counts as good.
 GOOD_FROM = 0.7
+RANKS = 100_000
 
 
 @dataclass
@@ -69,6 +71,26 @@ def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS, seed
     return model
 
 
+def set_threshold(model: Ranking, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Ranking:
+    """Take the threshold from all labelled documents, however few the model was fitted on.
+
+    It is the quantile of their strengths at their share of bad documents, with
+    a rank error of at most one in ``RANKS``. Without any, it stays as it is.
+    """
+
+    @F.pandas_udf("double")
+    def strength(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.strengths(np.array([text_stats(t)[1] for t in texts], float).reshape(len(texts), -1)))
+
+    rows = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("label"))
+    found = docs.select(F.col(id_col).alias("doc_id"), strength(F.col(text_col).cast("string")).alias("strength"))
+    found = materialize(found.join(rows, "doc_id").select("strength", "label"), scratch_path(docs.sparkSession, "strengths"))
+    bad = found.agg(F.avg((F.col("label") == 0).cast("int"))).first()[0]
+    if bad is None:
+        return model
+    return replace(model, threshold=found.agg(F.percentile_approx("strength", F.lit(bad), F.lit(RANKS))).first()[0])
+
+
 def rank_quality(docs: DataFrame, model: Ranking, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``score`` of every row, from the whole text alone.
 
@@ -88,6 +110,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
     model = fit_ranking(*labelled_features(docs, labels, "quality", MAX_LABELLED))
+    model = set_threshold(model, docs, labels)
     return rank_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
