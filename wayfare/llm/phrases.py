@@ -22,7 +22,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfare.operators.ids import with_consecutive_ids
 from wayfare.session import materialize, scratch_path
 
 MIN_COUNT = 100
@@ -56,8 +55,9 @@ def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
         first.append(x), second.append(y), times.append(n)
         found += len(n)
 
-    across = b.max(initial=0) // TILE + 1
-    _, tile, sizes = np.unique(a // TILE * across + b // TILE, return_inverse=True, return_counts=True)
+    columns, column = np.unique(a // TILE, return_inverse=True)
+    rows, row = np.unique(b // TILE, return_inverse=True)
+    _, tile, sizes = np.unique(column * len(rows) + row, return_inverse=True, return_counts=True)
     for dense in np.flatnonzero(sizes >= DENSE):
         inside = np.flatnonzero(tile == dense)
         x, y = a[inside], b[inside]
@@ -138,6 +138,32 @@ def _longer(left: pa.Table, right: pa.Table) -> pa.Table:
     return _rows(left["chunk"][0].as_py(), longer, {"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}, n)
 
 
+def by_frequency(numbers: DataFrame, keys: list[str], min_count: int) -> DataFrame:
+    """Give what occurs ``min_count`` times or more in all chunks an ``id``; ids rise as frequencies fall.
+
+    Keeps one row for each chunk that has it, with the chunk's own ``number``
+    for it. ``n`` is the total, and ``first`` is true on one row of each id.
+    Ids of different tasks are far apart and those of one task in a row.
+    """
+
+    def run(batches):
+        last, at = None, TaskContext.get().partitionId() << 33
+        for batch in batches:
+            key = batch["key"].to_numpy()
+            new = np.append(last is None or key[0] != last, key[1:] != key[:-1]) if len(key) else np.array([], bool)
+            ids = at + np.cumsum(new) - 1
+            last, at = (key[-1], ids[-1] + 1) if len(key) else (last, at)
+            yield batch.drop_columns("key").append_column("id", pa.array(ids)).append_column("first", pa.array(new))
+
+    total = F.sum("n").over(Window.partitionBy(*keys))
+    spark = numbers.sparkSession
+    frequent = materialize(numbers.withColumn("n", total).where(F.col("n") >= min_count), scratch_path(spark, "frequent"))
+    order = [F.desc("n"), *keys]
+    ranked = frequent.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("key", F.xxhash64(*keys))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in frequent.schema)
+    return materialize(ranked.mapInArrow(run, f"{kinds}, id long, first boolean"), scratch_path(spark, "ranked"))
+
+
 def mine_phrases(
     docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, lang_col: str = "lang", text_col: str = "text"
 ) -> DataFrame:
@@ -158,33 +184,29 @@ def mine_phrases(
     def store(table: DataFrame) -> DataFrame:
         return materialize(table, scratch_path(spark, "phrases"))
 
-    def by_frequency(chunks: DataFrame, keys: list[str]) -> DataFrame:
-        totals = chunks.where("number is not null").groupBy(*keys).agg(F.sum("n").alias("n"))
-        order = [F.desc("n"), *keys]
-        frequent = store(totals.where(F.col("n") >= min_count))
-        return store(with_consecutive_ids(frequent.repartitionByRange(*order).sortWithinPartitions(*order), 0))
+    def frequent(keys: list[str]) -> DataFrame:
+        return by_frequency(chunks.where("number is not null").select("chunk", "number", *keys, "n"), keys, min_count)
 
     chunks = store(chunks_of_words(docs, lang_col, text_col))
     words_of = chunks.where("number is not null").groupBy("lang").agg(F.sum("n").alias("n"))
-    keys = ["lang", "word"]
-    found = by_frequency(chunks, keys)
-    shorter = found.select("id", "lang", F.array("word").alias("words"), F.array("n").alias("firsts"), F.array("n").alias("lasts"))
+    found = frequent(["lang", "word"])
+    shorter = found.where("first").select("id", "lang", F.array("word").alias("words"), F.array("n").alias("firsts"), F.array("n").alias("lasts"))
     levels = []
     for _ in range(max_words - 1):
-        ids = chunks.where("number is not null").join(found.select("id", *keys), keys).select(F.col("chunk").alias("asked_by"), "number", "id")
+        ids = found.select("chunk", "number", "id")
         sequences = chunks.where("sequence is not null").select("chunk", "sequence")
         chunks = store(
             sequences.groupBy("chunk")
-            .cogroup(ids.groupBy("asked_by"))
+            .cogroup(ids.groupBy("chunk"))
             .applyInArrow(_longer, "chunk long, sequence binary, number long, a long, b long, n long")
         )
-        keys = ["a", "b"]
-        found = by_frequency(chunks, keys)
+        found = frequent(["a", "b"])
         left = shorter.select(F.col("id").alias("a"), "lang", F.col("words").alias("start"), "firsts")
         right = shorter.select(F.col("id").alias("b"), F.array(F.element_at("words", -1)).alias("end"), "lasts")
         each = F.array("n")
         shorter = store(
-            found.join(left, "a")
+            found.where("first")
+            .join(left, "a")
             .join(right, "b")
             .select(
                 "id", "a", "b", "lang", F.concat("start", "end").alias("words"),
