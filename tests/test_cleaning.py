@@ -1,18 +1,21 @@
 """Medians, purging the source table, appending routed trips, typing feed lines and the two report refreshes."""
 
 import csv
+import datetime as dt
 import random
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows
 from wayfare.operators.feeds import feed_fields, typed_trips
 from wayfare.operators.medians import exact_medians
 from wayfare.plans import cleaning, feeds, refresh, reports, routing
-from wayfare.plans.layers import dedup_latest
+from wayfare.plans.layers import dedup_latest, stamp
 from wayfare.plans.tables import Tables
-from wayfare.schemas import TRIP_COLUMNS
+from wayfare.schemas import TRIP_COLUMNS, TRIPS
+from wayfare.sources import versions
 from wayfare.streaming import jobs
 
 
@@ -37,10 +40,31 @@ def test_purge_keeps_new_and_changed_trips(spark, tables_odd, tmp_path):
         assert rows(cleaning.purge_source_trips_job(path, t.trip_snapshots)) == expected
 
 
+def test_a_stopped_purge_loses_no_trip(spark, tmp_path, monkeypatch):
+    """Trips that are loaded between a purge that stops and the next one stay."""
+    path = f"{tmp_path}/trips"
+    trips = spark.createDataFrame([(i, "A", 1.0, 2.0, 3.0, 4.0, None, "app") for i in (1, 2, 3)], TRIPS)
+    raw = stamp(trips.where("id = 1"), dt.datetime(2024, 1, 1))
+    trips.where("id < 3").write.parquet(path)
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(versions, "write_text", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        cleaning.purge_source_trips_job(path, raw)
+    monkeypatch.undo()
+    table = versions.VersionedTable(spark, path, TRIPS)
+    assert [r.id for r in table.read().orderBy("id").collect()] == [1, 2]
+    table.append(trips.where("id = 3"))
+    for _ in range(2):
+        assert [r.id for r in cleaning.purge_source_trips_job(path, raw).orderBy("id").collect()] == [2, 3]
+
+
 def test_appending_routed_trips_leaves_stored_ones_alone(spark, tables_odd, tmp_path):
     t, path = Tables(spark, tables_odd), f"{tmp_path}/routed"
     some = t.trips.orderBy("id").limit(40).withColumn("datasource", F.lit("stored"))
-    stored = rows(routing.write_routed(routing.label_routes(some, t.route_centroids), path))
+    stored = rows(routing.routed_layer(spark, path).replace(routing.label_routes(some, t.route_centroids)))
     rest = t.trips.join(some.select("id"), "id", "left_anti").select(*TRIP_COLUMNS)
     trips = some.withColumn("datasource", F.lit("changed")).unionByName(rest.limit(60))
     expected = sorted(stored + rows(routing.label_routes(trips.where("datasource is null or datasource <> 'changed'"), t.route_centroids)), key=str)

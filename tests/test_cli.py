@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from wayfare import __main__ as cli
 from wayfare.__main__ import main
 from wayfare.plans.layers import read_raw
+from wayfare.plans.reports import report_table
+from wayfare.plans.routing import routed_layer
 from wayfare.plans.tables import Tables
-from wayfare.schemas import REPORT, ROUTED
-from wayfare.sources.partitions import read_by_region
 
 
 def weekly_averages(weeks_of_trips):
@@ -38,7 +38,7 @@ def check_report(spark, lake, boxes, report):
     ]
     found = {r.bounding_box_id: r.weekly_average for r in report if r.report == "bounding_box_weekly_average"}
     assert held and found == pytest.approx(weekly_averages(held))
-    routed = read_by_region(spark, f"{lake}/trips_with_routes", ROUTED).collect()
+    routed = routed_layer(spark, f"{lake}/trips_with_routes").read().collect()
     assert Counter((r.region, r.trip_week) for r in routed) == Counter((r.region, week) for r, week in trips)
     routes = {(r.region, r.route): r.weekly_average for r in report if r.report == "region_route_weekly_average"}
     assert routes == pytest.approx(weekly_averages(((r.region, r.route), r.trip_week) for r in routed))
@@ -49,10 +49,10 @@ def test_refresh_twice_same_instant(spark, tables_tiny, tmp_path, capsys):
     Tables(spark, tables_tiny).trip_snapshots.write.partitionBy("ingestion_date").parquet(f"{lake}/raw")
     args = ["refresh", "--tables", tables_tiny, "--lake", lake, "--run-at", "2024-04-29T02:00:00Z"]
     main(args)
-    first = spark.read.schema(REPORT).parquet(f"{lake}/report_weekly_average").collect()
+    first = report_table(spark, f"{lake}/report_weekly_average").read().collect()
     check_report(spark, lake, Tables(spark, tables_tiny).bounding_boxes.collect(), first)
     main(args)
-    second = spark.read.schema(REPORT).parquet(f"{lake}/report_weekly_average").collect()
+    second = report_table(spark, f"{lake}/report_weekly_average").read().collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     raw = read_raw(spark, f"{lake}/raw")
     run_rows = raw.where(F.col("ingestion_date") == "2024-04-29").count()

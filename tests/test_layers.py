@@ -2,6 +2,7 @@
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,7 @@ from pyspark.sql import functions as F
 from wayfare.plans import layers
 from wayfare.plans.tables import Tables
 from wayfare.schemas import TRIPS
-from wayfare.session import remove_path
-from wayfare.sources import partitions
+from wayfare.sources import versions
 
 RUN = dt.datetime(2024, 4, 29, 2, 0, tzinfo=dt.timezone.utc)
 
@@ -117,20 +117,63 @@ def test_incremental_rerun_after_the_source_grew(spark, work):
         assert [i for i, _ in _regions(layers.read_raw(spark, work))] == list(range(1, known + 1))
 
 
-def test_rerun_finishes_a_stopped_rewrite(spark, work, monkeypatch):
-    """A stop after the old partition is gone, and before the new one is there, loses nothing."""
+@pytest.fixture
+def stop(monkeypatch):
+    """Stops the next write just before its new version counts."""
+
+    def during(job):
+        def stopped(*args):
+            raise KeyboardInterrupt
+
+        monkeypatch.setattr(versions, "write_text", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            job()
+        monkeypatch.undo()
+
+    return during
+
+
+def test_a_stopped_rerun_leaves_the_run_as_it_was(spark, work, stop):
     other = RUN - dt.timedelta(hours=1)
     layers.ingest_snapshot_job(_trips(spark, (1, "A"), (2, "B")), work, other)
     layers.ingest_snapshot_job(_trips(spark, (1, "A")), work, RUN)
-
-    def stopped(*args):
-        raise KeyboardInterrupt
-
-    monkeypatch.setattr(partitions, "touch", stopped)
-    with pytest.raises(KeyboardInterrupt):
-        layers.ingest_snapshot_job(_trips(spark, (1, "A"), (3, "C")), work, RUN)
-    monkeypatch.undo()
-    remove_path(spark, f"{work}/ingestion_date={RUN.date()}")
+    stop(lambda: layers.ingest_snapshot_job(_trips(spark, (1, "A"), (3, "C")), work, RUN))
+    assert _regions(layers.read_raw(spark, work)) == [(1, "A"), (1, "A"), (2, "B")]
     found = layers.ingest_snapshot_job(_trips(spark, (1, "A"), (3, "C")), work, RUN)
     assert _regions(found) == [(1, "A"), (1, "A"), (2, "B"), (3, "C")]
     assert found.where(F.col("ingestion_timestamp") == F.lit(other)).count() == 2
+
+
+def test_a_stopped_merge_repeats_no_trip(spark, work, stop):
+    """The layer is rebuilt between a merge that stops and the next one, and a trip has moved since."""
+    layers.transform_job(layers.stamp(_trips(spark, (1, "A"), (2, "B")), RUN), work)
+    stop(lambda: layers.upsert_transformed_job(_trips(spark, (1, "B")), work, RUN + dt.timedelta(hours=1)))
+    layers.transform_job(layers.stamp(_trips(spark, (1, "C"), (2, "B")), RUN + dt.timedelta(hours=2)), work)
+    merged = layers.upsert_transformed_job(_trips(spark, (1, "C")), work, RUN + dt.timedelta(hours=3))
+    assert _regions(merged) == [(1, "C"), (2, "B")]
+
+
+def test_merge_writes_only_the_folders_that_change(spark, work):
+    layers.transform_job(layers.stamp(_trips(spark, (1, "A"), (2, "B"), (3, "B"), (4, None)), RUN), work)
+    layers.upsert_transformed_job(_trips(spark, (2, "D")), work, RUN + dt.timedelta(hours=1))
+    layer = layers.transformed_layer(spark, work)
+    newest = layer.version().parts[-1].folder
+    assert {f.name for f in Path(newest).glob("region=*")} == {"region=B", "region=D"}
+    assert _regions(layer.read(1)) == [(1, "A"), (2, "B"), (3, "B"), (4, None)]
+
+
+def test_a_withdrawn_run_leaves_no_trace(spark, tables_odd, work, stop):
+    raw, transformed = _raw(spark, tables_odd, work), f"{work}/transformed"
+    before = layers.read_raw(spark, raw)
+    runs = sorted(r[0] for r in before.select("ingestion_timestamp").distinct().collect())
+    rest = before.where(F.col("ingestion_timestamp") < F.lit(runs[-1]))
+    expected = sorted(map(tuple, layers.transform(rest).collect()), key=str)
+    stop(lambda: layers.undo_run_job(raw, transformed, spark))
+    assert layers.read_raw(spark, raw).count() == before.count()
+    last = runs[-1].astimezone(dt.timezone.utc)
+    for run_at in (None, last, last):
+        assert sorted(map(tuple, layers.undo_run_job(raw, transformed, spark, run_at).collect()), key=str) == expected
+    trips = Tables(spark, tables_odd).trips
+    layers.ingest_snapshot_job(trips, raw, RUN)
+    assert sorted(map(tuple, layers.undo_run_job(raw, transformed, spark, RUN).collect()), key=str) == expected
+    assert layers.read_raw(spark, raw).exceptAll(rest).count() == 0 and layers.read_raw(spark, raw).count() == rest.count()

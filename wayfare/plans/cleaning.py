@@ -9,7 +9,7 @@ from wayfare.operators.joins import same_values
 from wayfare.plans.layers import dedup_latest
 from wayfare.plans.tables import Tables
 from wayfare.schemas import TRIP_COLUMNS, TRIPS
-from wayfare.sources.partitions import rewrite_partitions
+from wayfare.sources.versions import VersionedTable
 
 
 def misplaced_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,18 +25,8 @@ def standardize_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purge_source_trips_job(trips_path: str, raw: DataFrame) -> DataFrame:
     """Remove trips from the source table whose newest version in the raw layer is the same.
 
-    What must stay is stored before the table is replaced. A purge that was
-    stopped is finished from there by the next one, which has to run before
-    anything else is added to the table.
+    The table changes as a whole, so a purge that is stopped changes nothing.
     """
-    spark = raw.sparkSession
-
-    def source() -> DataFrame:
-        return spark.read.schema(TRIPS).parquet(trips_path)
-
-    def remaining() -> DataFrame:
-        trips, newest = source(), dedup_latest(raw).select(*TRIP_COLUMNS)
-        return trips.join(newest, same_values(trips, newest, TRIP_COLUMNS), "left_anti")
-
-    rewrite_partitions(spark, f"purge {trips_path}", remaining, lambda rows: rows.write.mode("overwrite").parquet(trips_path))
-    return source()
+    table = VersionedTable(raw.sparkSession, trips_path, TRIPS)
+    trips, newest = table.read(), dedup_latest(raw).select(*TRIP_COLUMNS)
+    return table.replace(trips.join(newest, same_values(trips, newest, TRIP_COLUMNS), "left_anti"))

@@ -11,7 +11,7 @@ from wayfare.operators.joins import same_values
 from wayfare.plans.tables import Tables
 from wayfare.schemas import BOXES, TRIP_COLUMNS, TRIPS
 from wayfare.session import scratch_path
-from wayfare.sources.partitions import rewrite_partitions
+from wayfare.sources.versions import VersionedTable
 
 
 def trip_feed_quarantine_job(feed: DataFrame, quarantine_path: str) -> DataFrame:
@@ -58,10 +58,10 @@ def _next_id(table: DataFrame) -> int:
 
 def load_trips_job(feed: DataFrame, trips_path: str) -> DataFrame:
     """Type every feed line as a trip, number it after the stored trips and append it."""
-    spark = feed.sparkSession
-    stored = spark.read.schema(TRIPS).parquet(trips_path)
+    table = VersionedTable(feed.sparkSession, trips_path, TRIPS)
+    stored = table.read()
     new = with_consecutive_ids(ops.typed_trips(feed), _next_id(stored)).select(*TRIP_COLUMNS)
-    new.write.mode("append").parquet(trips_path)
+    table.append(new)
     return new
 
 
@@ -75,20 +75,20 @@ def new_distinct_trips(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def load_trips_once_job(feed: DataFrame, trips_path: str) -> DataFrame:
     """Append the feed's trips that are not stored yet; rerunning adds nothing."""
-    spark = feed.sparkSession
-    stored = spark.read.schema(TRIPS).parquet(trips_path)
+    table = VersionedTable(feed.sparkSession, trips_path, TRIPS)
+    stored = table.read()
     start = _next_id(stored)
     fresh = with_consecutive_ids(new_distinct_trips(feed, stored), start).select(*TRIP_COLUMNS)
-    fresh.write.mode("append").parquet(trips_path)
+    table.append(fresh)
     return fresh
 
 
 def load_boxes_job(feed: DataFrame, boxes_path: str) -> DataFrame:
     """Type every box line, number it after the stored boxes and append it."""
-    spark = feed.sparkSession
-    stored = spark.read.schema(BOXES).parquet(boxes_path)
+    table = VersionedTable(feed.sparkSession, boxes_path, BOXES)
+    stored = table.read()
     new = with_consecutive_ids(ops.typed_boxes(feed), _next_id(stored)).select(*BOXES.fieldNames())
-    new.write.mode("append").parquet(boxes_path)
+    table.append(new)
     return new
 
 
@@ -96,21 +96,12 @@ def load_boxes_once_job(feed: DataFrame, boxes_path: str) -> None:
     """Append the feed's boxes whose bounds are not stored yet, each once.
 
     They are numbered after the stored boxes in ascending order of their
-    bounds. The numbered boxes are stored before they are appended, so that a
-    run that was stopped is finished by the next one with the same ids.
+    bounds. One task writes them into one file, so that a stop leaves all or
+    none of them; there is a row for each area of interest, not for each trip.
     """
-    spark = feed.sparkSession
-
-    def stored() -> DataFrame:
-        return spark.read.schema(BOXES).parquet(boxes_path)
-
-    def numbered() -> DataFrame:
-        typed, known = ops.typed_boxes(feed).select(*ops.BOUNDS).dropDuplicates(), stored().select(*ops.BOUNDS)
-        new = typed.join(known, same_values(typed, known, ops.BOUNDS), "left_anti")
-        ordered = new.repartitionByRange(*ops.BOUNDS).sortWithinPartitions(*ops.BOUNDS)
-        return with_consecutive_ids(ordered, _next_id(stored())).select(*BOXES.fieldNames())
-
-    def append(boxes: DataFrame) -> None:
-        boxes.join(stored().select("id"), "id", "left_anti").write.mode("append").parquet(boxes_path)
-
-    rewrite_partitions(spark, f"boxes {boxes_path}", numbered, append)
+    table = VersionedTable(feed.sparkSession, boxes_path, BOXES)
+    stored, typed = table.read(), ops.typed_boxes(feed).select(*ops.BOUNDS).dropDuplicates()
+    known = stored.select(*ops.BOUNDS)
+    new = typed.join(known, same_values(typed, known, ops.BOUNDS), "left_anti")
+    ordered = new.repartitionByRange(*ops.BOUNDS).sortWithinPartitions(*ops.BOUNDS)
+    table.append(with_consecutive_ids(ordered, _next_id(stored)).coalesce(1))

@@ -2,7 +2,8 @@
 
 * **Raw** (``ingestion_date`` partitions): every ingestion run appends a full
   copy of the source table stamped with the run's instant. A rerun for the same
-  instant replaces that run's rows instead of adding them again.
+  instant replaces that run's rows instead of adding them again, and a faulty
+  run can be withdrawn.
 * **Transformed** (``region``/``trip_date`` partitions): the newest ingested
   version of each trip with its calendar columns, rebuilt as a whole or merged
   by trip id.
@@ -11,27 +12,35 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.calendar import MICROS_PER_HOUR, iso_week, ntz_micros, trip_date
+from wayfare.operators.joins import broadcast_if_small, same_values
 from wayfare.plans.tables import Tables
 from wayfare.schemas import RAW, TRANSFORMED, TRIP_COLUMNS
-from wayfare.session import path_exists, scratch_path
-from wayfare.sources.partitions import finish_rewrite, read_by_region, region_folder, rewrite_partitions, write_by_region
+from wayfare.session import materialize, scratch_path
+from wayfare.sources.versions import SENT_KEYS, VersionedTable
 
 VALUE_COLUMNS = [c for c in TRIP_COLUMNS if c != "id"]
 
 
+def raw_layer(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, RAW, ["ingestion_date"])
+
+
+def transformed_layer(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, TRANSFORMED, ["region", "trip_date"])
+
+
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    return spark.read.schema(RAW).parquet(raw_path)
+    return raw_layer(spark, raw_path).read()
 
 
 def read_transformed(spark: SparkSession, path: str) -> DataFrame:
-    """The transformed layer; rows without an id only keep an emptied partition in place."""
-    return read_by_region(spark, path, TRANSFORMED).where("id is not null")
+    return transformed_layer(spark, path).read()
 
 
 def _utc(run_at: datetime) -> datetime:
@@ -52,30 +61,22 @@ def stamp(trips: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def append_run(stamped: DataFrame, raw_path: str, run_at: datetime) -> None:
-    """Append one run's rows; if rows of the same instant exist (a rerun), replace them.
+    """Append one run's rows; if rows of the same instant exist (a rerun), put the new ones in their place."""
+    layer = raw_layer(stamped.sparkSession, raw_path)
+    if layer.read().where(_of_run(run_at)).limit(1).count():
+        layer.merge(stamped, ["ingestion_timestamp"], _run_key(stamped.sparkSession, run_at))
+    else:
+        layer.append(stamped)
 
-    The common case is a plain append. On a rerun only the run's
-    ``ingestion_date`` partition is rebuilt, from its other rows and the new
-    ones; other days are never touched. A rebuild that was stopped is finished
-    by the next run of that day.
-    """
-    spark = stamped.sparkSession
-    t = _utc(run_at)
-    day = t.astimezone(timezone.utc).date()
-    step = f"raw {raw_path} {day}"
-    this_run = F.col("ingestion_timestamp") == F.lit(t)
 
-    def replace_day(rows: DataFrame) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date").parquet(raw_path)
+def _of_run(run_at: datetime) -> Column:
+    """Rows of one run; naming its day as well keeps other days' folders unread."""
+    t = _utc(run_at)
+    return (F.col("ingestion_date") == F.lit(t.astimezone(timezone.utc).date())) & (F.col("ingestion_timestamp") == F.lit(t))
 
-    def stored() -> DataFrame:
-        return read_raw(spark, raw_path).where(F.col("ingestion_date") == F.lit(day))
 
-    finish_rewrite(spark, step, replace_day)
-    if path_exists(spark, raw_path) and stored().where(this_run).limit(1).count():
-        rewrite_partitions(spark, step, lambda: stored().where(~this_run).unionByName(stamped), replace_day)
-    else:
-        stamped.write.mode("append").partitionBy("ingestion_date").parquet(raw_path)
+def _run_key(spark: SparkSession, run_at: datetime) -> DataFrame:
+    return spark.createDataFrame([(_utc(run_at),)], "ingestion_timestamp timestamp")
 
 
 def ingest_snapshot_job(trips: DataFrame, raw_path: str, run_at: datetime) -> DataFrame:
@@ -92,10 +93,11 @@ def incremental_ingest_job(trips: DataFrame, raw_path: str, run_at: datetime) ->
     are new since. Rows already in the layer stay, whatever run they belong to.
     """
     spark = trips.sparkSession
-    last = read_raw(spark, raw_path).agg(F.max("id")).first()[0] if path_exists(spark, raw_path) else None
+    layer = raw_layer(spark, raw_path)
+    last = layer.read().agg(F.max("id")).first()[0]
     new = trips if last is None else trips.where(F.col("id") > F.lit(last))
     stamped = stamp(new, run_at)
-    stamped.write.mode("append").partitionBy("ingestion_date").parquet(raw_path)
+    layer.append(stamped)
     return stamped
 
 
@@ -153,51 +155,41 @@ def transform(raw: DataFrame) -> DataFrame:
     return with_calendar(dedup_latest(raw))
 
 
-def write_transformed(table: DataFrame, path: str) -> DataFrame:
-    """Replace the whole transformed layer, one folder per region and day.
-
-    Rows of a folder go together, and adaptive execution splits a hot one over
-    several tasks and files.
-    """
-    write_by_region(table, path, ["region", "trip_date"])
-    return read_transformed(table.sparkSession, path)
-
-
 def transform_job(raw: DataFrame, transformed_path: str) -> DataFrame:
-    return write_transformed(transform(raw), transformed_path)
+    """Replace the whole transformed layer, one folder per region and day."""
+    return transformed_layer(raw.sparkSession, transformed_path).replace(transform(raw))
 
 
 def upsert_transformed_job(trips: DataFrame, transformed_path: str, run_at: datetime) -> DataFrame:
     """Merge the source table, as the snapshot of ``run_at``, into the transformed layer by id.
 
     Only the (region, trip_date) partitions that lose an old version or gain a
-    new one are rewritten; partitions holding only untouched trips stay as they
-    are. A partition that loses its last trip gets a row without an id in its
-    place, which readers of the layer leave out. A merge that was stopped is
-    finished by the next one.
+    new one are written again; the others stay as they are.
     """
     spark = trips.sparkSession
-    folder = [region_folder().alias("__region"), F.col("trip_date").alias("__date")]
-
-    def merged() -> DataFrame:
-        current = read_transformed(spark, transformed_path)
-        incoming = with_calendar(stamp(trips, run_at))
-        replaced = current.join(incoming.select("id"), "id", "left_semi")
-        touched = incoming.select(*folder).unionByName(replaced.select(*folder)).distinct()
-        keep = current.join(incoming.select("id"), "id", "left_anti").join(
-            touched,
-            region_folder().eqNullSafe(touched["__region"]) & current["trip_date"].eqNullSafe(touched["__date"]),
-            "left_semi",
-        )
-        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSFORMED.fields if f.name not in ("region", "trip_date")]
-        markers = touched.select(F.col("__region").alias("region"), F.col("__date").alias("trip_date"), *nulls)
-        return keep.unionByName(incoming).unionByName(markers)
+    layer = transformed_layer(spark, transformed_path)
+    current, incoming = layer.read(), with_calendar(stamp(trips, run_at))
+    folders = [incoming, current.join(incoming.select("id"), "id", "left_semi")]
+    touched = folders[0].select(*layer.by).unionByName(folders[1].select(*layer.by)).distinct()
+    touched = materialize(touched, scratch_path(spark, "touched"))
+    kept = current.join(incoming.select("id"), "id", "left_anti")
+    kept = kept.join(broadcast_if_small(touched, SENT_KEYS), same_values(kept, touched, layer.by), "left_semi")
+    return layer.merge(kept.unionByName(incoming), layer.by, touched)
 
-    def replace_touched(rows: DataFrame) -> None:
-        write_by_region(rows, transformed_path, ["region", "trip_date"], only_touched=True)
 
-    rewrite_partitions(spark, f"transformed {transformed_path}", merged, replace_touched)
-    return read_transformed(spark, transformed_path)
+def undo_run_job(raw_path: str, transformed_path: str, spark: SparkSession, run_at: datetime | None = None) -> DataFrame:
+    """Withdraw an ingestion run, the latest by default, and rebuild the transformed layer from the others.
+
+    Each layer changes as a whole. After a stop in between, the same call with
+    the run's instant completes the withdrawal; repeating it changes nothing.
+    """
+    layer = raw_layer(spark, raw_path)
+    if run_at is None:
+        last = layer.read().agg(F.unix_micros(F.max("ingestion_timestamp"))).first()[0]
+        run_at = last and datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last)
+    if run_at and layer.read().where(_of_run(run_at)).limit(1).count():
+        layer.remove(_run_key(spark, run_at))
+    return transform_job(layer.read(), transformed_path)
 
 
 # ---------------------------------------------------------------- history

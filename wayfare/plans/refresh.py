@@ -20,6 +20,7 @@ from wayfare.plans.layers import ingest_snapshot_job, read_raw, transform_job
 from wayfare.plans.reports import build_weekly_report, routed_trips, write_report
 from wayfare.plans.routing import group_routes_job
 from wayfare.schemas import BOXES, TRIPS
+from wayfare.sources.versions import VersionedTable
 
 
 def refresh(
@@ -48,8 +49,8 @@ def refresh_from_feed(
     What the tables already hold is skipped, so a rerun adds nothing twice.
     Routes come from the saved model.
     """
-    read = trip_lines.sparkSession.read
+    spark = trip_lines.sparkSession
     load_trips_once_job(feed_fields(trip_lines), trips_path)
     load_boxes_once_job(box_feed, boxes_path)
-    routed = routed_trips(read.schema(TRIPS).parquet(trips_path), centroids)
-    return write_report(build_weekly_report(routed, read.schema(BOXES).parquet(boxes_path)), report_path)
+    routed = routed_trips(VersionedTable(spark, trips_path, TRIPS).read(), centroids)
+    return write_report(build_weekly_report(routed, VersionedTable(spark, boxes_path, BOXES).read()), report_path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.calendar import iso_week, iso_year, trip_date
+from wayfare.operators.ids import with_consecutive_ids
 from wayfare.operators.routes import score_routes
 from wayfare.operators.spatial import points_in_boxes
 from wayfare.operators.weekly import (
@@ -26,6 +27,7 @@ from wayfare.plans.tables import Tables
 from wayfare.schemas import REPORT
 from wayfare.session import scratch_path
 from wayfare.sources.files import write_jdbc_table
+from wayfare.sources.versions import VersionedTable
 
 REGION_REPORT = "region_weekly_average"
 ROUTE_REPORT = "region_route_weekly_average"
@@ -70,20 +72,11 @@ def region_and_route_averages(routed: DataFrame) -> DataFrame:
 def number_report(rows: DataFrame) -> DataFrame:
     """Add ids from 1 by report, region, route and box, NULLs first.
 
-    The report has one row per region, route and box, so a single ordered
-    partition is fine here and gives consecutive ids.
+    Tasks sort ranges of the report, and each numbers its own from where the one before ends.
     """
-    order = Window.orderBy(
-        *[F.asc_nulls_first(c) for c in ("report", "region", "route", "bounding_box_id")]
-    )
-    return rows.select(
-        F.row_number().over(order).cast("long").alias("id"),
-        "report",
-        "region",
-        "route",
-        F.col("bounding_box_id").cast("long").alias("bounding_box_id"),
-        "weekly_average",
-    )
+    order = [F.asc_nulls_first(c) for c in ("report", "region", "route", "bounding_box_id")]
+    typed = rows.withColumn("bounding_box_id", F.col("bounding_box_id").cast("long"))
+    return with_consecutive_ids(typed.repartitionByRange(*order).sortWithinPartitions(*order), 1).select(*REPORT.fieldNames())
 
 
 def build_weekly_report(routed: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -106,10 +99,13 @@ def report_of_counts(counts: DataFrame) -> DataFrame:
     return number_report(a.unionByName(b, allowMissingColumns=True).unionByName(c, allowMissingColumns=True))
 
 
+def report_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, REPORT)
+
+
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Replace the report table as a whole and return it as stored."""
-    report.coalesce(1).write.mode("overwrite").parquet(path)
-    return report.sparkSession.read.schema(REPORT).parquet(path)
+    return report_table(report.sparkSession, path).replace(report)
 
 
 def publish_report_jdbc(report: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:

@@ -17,19 +17,17 @@ from wayfare.operators.routes import (
 from wayfare.plans.tables import Tables
 from wayfare.schemas import CENTROIDS, POINT_COLUMNS, ROUTED, TRIP_COLUMNS
 from wayfare.session import scratch_path
-from wayfare.sources.partitions import read_by_region, write_by_region
+from wayfare.sources.versions import VersionedTable
 
 
 def save_route_model(centers: DataFrame, model_path: str) -> DataFrame:
     """Store centers partitioned by region, replacing only the regions just fitted."""
-    write_by_region(centers, model_path, ["region"], only_touched=True)
-    return read_by_region(centers.sparkSession, model_path, CENTROIDS)
+    return VersionedTable(centers.sparkSession, model_path, CENTROIDS, ["region"]).merge(centers, ["region"])
 
 
-def write_routed(routed: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Replace the routed-trips layer, laid out by region, route and week, or ``append`` to it."""
-    write_by_region(routed, path, ["region", "route", "trip_week"], mode)
-    return read_by_region(routed.sparkSession, path, ROUTED)
+def routed_layer(spark: SparkSession, path: str) -> VersionedTable:
+    """The routed trips, laid out by region, route and week."""
+    return VersionedTable(spark, path, ROUTED, ["region", "route", "trip_week"])
 
 
 def label_routes(transformed: DataFrame, centers: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ def group_routes_job(
 ) -> DataFrame:
     """Fit the route model per region, save it and write every trip with its route."""
     centers = save_route_model(fit_route_centers(transformed, params), model_path)
-    return write_routed(label_routes(transformed, centers), routed_path)
+    return routed_layer(transformed.sparkSession, routed_path).replace(label_routes(transformed, centers))
 
 
 def group_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,8 +111,9 @@ def append_routed_trips_job(trips: DataFrame, centers: DataFrame, routed_path: s
     What is new is decided by the ids in the layer, so a rerun adds only what a
     stopped run has not.
     """
-    stored = read_by_region(trips.sparkSession, routed_path, ROUTED)
-    return write_routed(label_routes(trips.join(stored.select("id"), "id", "left_anti"), centers), routed_path, "append")
+    layer = routed_layer(trips.sparkSession, routed_path)
+    layer.append(label_routes(trips.join(layer.read().select("id"), "id", "left_anti"), centers))
+    return layer.read()
 
 
 def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:

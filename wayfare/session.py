@@ -43,6 +43,28 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in found)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that is there completely or not at all; it must not exist yet."""
+    jvm = spark._jvm
+    hpath, part = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.part")
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    stream = fs.create(part, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(hpath) or not fs.rename(part, hpath):
+        raise FileExistsError(path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that marks a finished step."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)

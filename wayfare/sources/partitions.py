@@ -1,68 +1,41 @@
-"""Layers laid out by region, and partition rewrites that survive a stop.
+"""Tables laid out in partition folders.
 
-A partition folder cannot tell an empty region from NULL, so these layers keep
-a flag that can. Spark replaces partitions by deleting the old files and moving
-the new ones in; a stop in between would lose rows that were only there. So the
-new rows are stored under a name that a rerun finds, and the rerun finishes
-from them.
+A folder's name cannot tell an empty region from NULL, so tables with a folder
+for each region keep a flag that can.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from hashlib import sha256
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
-
-from wayfare.session import materialize, path_exists, remove_path, shared_folder, touch
 
 FLAG = "region_is_empty"
 
 
-def region_folder(region="region"):
-    """The region as its partition folder has it: NULL and empty text share one."""
-    return F.nullif(F.col(region), F.lit(""))
-
-
-def write_by_region(table: DataFrame, path: str, by: list[str], mode: str = "overwrite", only_touched: bool = False) -> None:
-    """Write ``table`` partitioned by ``by``, replacing the layer, only its touched partitions, or adding to it."""
-    writer = table.withColumn(FLAG, F.col("region") == "").hint("rebalance", *by).write.mode(mode)
-    if only_touched:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*by).parquet(path)
-
-
-def read_by_region(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read such a layer with its regions as they were written."""
-    stored = spark.read.schema(StructType([*schema.fields, StructField(FLAG, BooleanType())])).parquet(path)
-    return stored.withColumn("region", F.when(F.col(FLAG), "").otherwise(F.col("region"))).select(*schema.fieldNames())
-
-
-def _steps(spark: SparkSession, step: str) -> str:
-    return f"{shared_folder(spark)}/wayfare/steps/{sha256(step.encode()).hexdigest()[:32]}"
-
-
-def finish_rewrite(spark: SparkSession, step: str, write: Callable[[DataFrame], None]) -> int:
-    """Write the rows that an earlier rewrite of this name had stored before it stopped; counts all earlier ones."""
-    number = 0
-    while path_exists(spark, f"{_steps(spark, step)}/{number}.done") or path_exists(spark, f"{_steps(spark, step)}/{number}/_SUCCESS"):
-        rows = f"{_steps(spark, step)}/{number}"
-        if not path_exists(spark, f"{rows}.done"):
-            write(spark.read.parquet(rows))
-            touch(spark, f"{rows}.done")
-        number += 1
-    return number
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before) if before is not None else spark.conf.unset(name)
 
 
-def rewrite_partitions(spark: SparkSession, step: str, build: Callable[[], DataFrame], write: Callable[[DataFrame], None]) -> None:
-    """Store the rows that ``build`` gives, then ``write`` them over existing partitions.
+def write_folders(table: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Add ``table`` to the files at ``path``, in folders by the columns ``by`` if there are any.
 
-    ``step`` names what is rewritten, so that the next call for it finds and
-    finishes what this one may leave undone. Only then does ``build`` read.
+    Rows of a folder go together, and adaptive execution splits a hot folder
+    over several tasks. It must not merge small ones into few tasks, as the
+    time goes into creating files: every shuffle partition writes its folders.
     """
-    rows = f"{_steps(spark, step)}/{finish_rewrite(spark, step, write)}"
-    write(materialize(build(), rows))
-    touch(spark, f"{rows}.done")
-    remove_path(spark, rows)
+    if not by:
+        table.write.mode("append").parquet(path)
+        return
+    if "region" in by:
+        table = table.withColumn(FLAG, F.col("region") == "")
+    with _setting(table.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        table.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(path)

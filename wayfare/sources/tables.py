@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.schemas import TABLES
+from wayfare.sources.versions import VersionedTable
 
 
 def table_path(folder: str, name: str) -> str:
@@ -14,5 +15,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     The explicit schema keeps types stable (a timestamp without zone stays
     ``TIMESTAMP_NTZ``) and lets the Parquet scan prune columns and push filters.
+    A table with versions gives its newest.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return VersionedTable(spark, table_path(folder, name), TABLES[name]).read()
