@@ -162,18 +162,17 @@ def test_merge_writes_only_the_folders_that_change(spark, work):
     assert _regions(layer.read(1)) == [(1, "A"), (2, "B"), (3, "B"), (4, None)]
 
 
-def test_a_withdrawn_run_leaves_no_trace(spark, tables_odd, work, stop):
-    raw, transformed = _raw(spark, tables_odd, work), f"{work}/transformed"
-    before = layers.read_raw(spark, raw)
-    runs = sorted(r[0] for r in before.select("ingestion_timestamp").distinct().collect())
-    rest = before.where(F.col("ingestion_timestamp") < F.lit(runs[-1]))
-    expected = sorted(map(tuple, layers.transform(rest).collect()), key=str)
+def test_a_withdrawn_run_leaves_no_trace(spark, tmp_path, stop):
+    raw, transformed = f"{tmp_path}/raw", f"{tmp_path}/transformed"
+    runs = [RUN, RUN + dt.timedelta(hours=1), RUN + dt.timedelta(days=1)]
+    for run, trips in zip(runs, ([(1, "A"), (2, "B")], [(1, "C"), (2, "B")], [(1, "D"), (3, "D")])):
+        layers.ingest_snapshot_job(_trips(spark, *trips), raw, run)
+    everything = _regions(layers.read_raw(spark, raw))
     stop(lambda: layers.undo_run_job(raw, transformed, spark))
-    assert layers.read_raw(spark, raw).count() == before.count()
-    last = runs[-1].astimezone(dt.timezone.utc)
-    for run_at in (None, last, last):
-        assert sorted(map(tuple, layers.undo_run_job(raw, transformed, spark, run_at).collect()), key=str) == expected
-    trips = Tables(spark, tables_odd).trips
-    layers.ingest_snapshot_job(trips, raw, RUN)
-    assert sorted(map(tuple, layers.undo_run_job(raw, transformed, spark, RUN).collect()), key=str) == expected
-    assert layers.read_raw(spark, raw).exceptAll(rest).count() == 0 and layers.read_raw(spark, raw).count() == rest.count()
+    assert _regions(layers.read_raw(spark, raw)) == everything
+    for run in (None, runs[2], runs[2]):
+        assert _regions(layers.undo_run_job(raw, transformed, spark, run)) == [(1, "C"), (2, "B")]
+    layers.ingest_snapshot_job(_trips(spark, (4, "E")), raw, RUN + dt.timedelta(days=2))
+    assert _regions(layers.undo_run_job(raw, transformed, spark)) == [(1, "C"), (2, "B")]
+    assert _regions(layers.undo_run_job(raw, transformed, spark)) == [(1, "A"), (2, "B")]
+    assert _regions(layers.undo_run_job(raw, transformed, spark)) == []

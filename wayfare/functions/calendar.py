@@ -30,9 +30,3 @@ def ntz_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a ``TIMESTAMP_NTZ``, read as UTC."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", epoch, ts)
-
-
-def utc_date(instant: Column) -> Column:
-    """UTC calendar date of an instant (``TIMESTAMP``), whatever the session zone."""
-    days = F.floor(F.unix_micros(instant) / F.lit(MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)

@@ -15,19 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.calendar import iso_week, iso_year
+from wayfare.functions.calendar import iso_week
 
 
 def with_trip_week(trips: DataFrame, column: str = "trip_week") -> DataFrame:
     return trips.withColumn(column, iso_week(F.col("datetime")))
 
 
-def with_iso_year_week(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("trip_week", iso_week(F.col("datetime"))).withColumn(
-        "trip_year", F.when(F.col("datetime").isNotNull(), iso_year(F.col("datetime")))
-    )
-
-
 def weekly_counts(
     table: DataFrame, keys: Sequence[str], week_cols: Sequence[str] = ("trip_week",)
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.operators import spatial
+from wayfare.operators.nearest import nearest_boxes
 from wayfare.plans.tables import Tables
 
 
@@ -59,3 +60,11 @@ def box_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def box_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.box_problems(Tables(spark, tables_dir).bounding_boxes)
+
+
+def nearest_box(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest box for each trip that starts outside all boxes, and how far away it is."""
+    t = Tables(spark, tables_dir)
+    return nearest_boxes(t.trips.select("id", "region", "origin_x", "origin_y"), t.bounding_boxes, "origin_x", "origin_y").select(
+        "id", "region", "bounding_box_id", "distance"
+    )

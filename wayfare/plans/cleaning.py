@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.operators.cleaning import misplaced_points, with_standard_spelling
+from wayfare.operators.cleaning import misplaced_points, repair_points_and_regions, with_standard_spelling
 from wayfare.operators.joins import same_values
 from wayfare.plans.layers import dedup_latest
 from wayfare.plans.tables import Tables
 from wayfare.schemas import TRIP_COLUMNS, TRIPS
+from wayfare.session import materialize, scratch_path
 from wayfare.sources.versions import VersionedTable
 
 
@@ -22,6 +23,11 @@ def standardize_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_standard_spelling(with_standard_spelling(Tables(spark, tables_dir).trips, "region"), "datasource")
 
 
+def repair_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips fit to be reported: one spelling per name, points where they belong, missing regions filled in."""
+    return repair_points_and_regions(materialize(standardize_trips(spark, tables_dir), scratch_path(spark, "standard-trips")))
+
+
 def purge_source_trips_job(trips_path: str, raw: DataFrame) -> DataFrame:
     """Remove trips from the source table whose newest version in the raw layer is the same.
 

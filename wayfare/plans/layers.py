@@ -63,18 +63,28 @@ def stamp(trips: DataFrame, run_at: datetime) -> DataFrame:
 def append_run(stamped: DataFrame, raw_path: str, run_at: datetime) -> None:
     """Append one run's rows; if rows of the same instant exist (a rerun), put the new ones in their place."""
     layer = raw_layer(stamped.sparkSession, raw_path)
-    if layer.read().where(_of_run(run_at)).limit(1).count():
+    if layer.read().where(of_run(run_at)).limit(1).count():
         layer.merge(stamped, ["ingestion_timestamp"], _run_key(stamped.sparkSession, run_at))
     else:
         layer.append(stamped)
 
 
-def _of_run(run_at: datetime) -> Column:
+def of_run(run_at: datetime) -> Column:
     """Rows of one run; naming its day as well keeps other days' folders unread."""
     t = _utc(run_at)
     return (F.col("ingestion_date") == F.lit(t.astimezone(timezone.utc).date())) & (F.col("ingestion_timestamp") == F.lit(t))
 
 
+def rows_of_run(raw: DataFrame, run_at: datetime) -> DataFrame:
+    return raw.where(of_run(run_at))
+
+
+def run_instants(raw: DataFrame) -> list[datetime]:
+    """The instants of all ingestion runs in time order."""
+    runs = raw.select(F.unix_micros("ingestion_timestamp").alias("t")).distinct().collect()
+    return [datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=r.t) for r in sorted(runs)]
+
+
 def _run_key(spark: SparkSession, run_at: datetime) -> DataFrame:
     return spark.createDataFrame([(_utc(run_at),)], "ingestion_timestamp timestamp")
 
@@ -185,9 +195,8 @@ def undo_run_job(raw_path: str, transformed_path: str, spark: SparkSession, run_
     """
     layer = raw_layer(spark, raw_path)
     if run_at is None:
-        last = layer.read().agg(F.unix_micros(F.max("ingestion_timestamp"))).first()[0]
-        run_at = last and datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last)
-    if run_at and layer.read().where(_of_run(run_at)).limit(1).count():
+        run_at = next(reversed(run_instants(layer.read())), None)
+    if run_at and layer.read().where(of_run(run_at)).limit(1).count():
         layer.remove(_run_key(spark, run_at))
     return transform_job(layer.read(), transformed_path)
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.calendar import hour_of_day
 from wayfare.operators import regions as ops
+from wayfare.operators.rolling import daily_summaries, over_days
 from wayfare.operators.sketches import approx_distinct_points as approx_points
 from wayfare.operators.sketches import approx_top_values
 from wayfare.plans.tables import Tables
 from wayfare.schemas import POINT_COLUMNS, TRIP_COLUMNS
+from wayfare.session import materialize, scratch_path
 
 
 def distinct_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,3 +117,9 @@ def approx_top_regions(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 def approx_distinct_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_points(Tables(spark, tables_dir).trips)
+
+
+def rolling_region_profile(spark: SparkSession, tables_dir: str, days: int = 28, summaries_path: str | None = None) -> DataFrame:
+    """Trips, places and typical trip length of each region over rolling periods, from stored daily summaries."""
+    daily = daily_summaries(Tables(spark, tables_dir).trips)
+    return over_days(materialize(daily, summaries_path or scratch_path(spark, "daily-summaries")), days)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.functions.calendar import hour_of_day, iso_week, trip_date
+from wayfare.operators.density import dense_routes
 from wayfare.operators.regions import with_group_share
 from wayfare.operators.routes import (
     KMeansParams,
@@ -137,3 +138,8 @@ def routes_by_time_of_day(spark: SparkSession, tables_dir: str, bucket_hours: in
     return routed.groupBy("region", "route", bucket.alias("time_bucket")).agg(
         F.count(F.lit(1)).alias("trip_count")
     )
+
+
+def group_routes_by_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes of any shape and number, wherever a region's trips lie densely."""
+    return dense_routes(Tables(spark, tables_dir).trips).select("id", "region", "route")

@@ -110,6 +110,31 @@ CENTROIDS = StructType(
     )
 )
 
+# Centers that move with the traffic: ``weight`` is that of all trips behind a center.
+MOVING_CENTERS = StructType(CENTROIDS.fields + _fields(("weight", DoubleType()), ("new_trips", LongType())))
+
+# Trips per group of the weekly report and week; rows with a box have no region.
+WEEKLY_COUNTS = StructType(
+    _fields(
+        ("region", StringType()),
+        ("route", StringType()),
+        ("bounding_box_id", LongType()),
+        ("trip_week", IntegerType()),
+        ("trips", LongType()),
+    )
+)
+
+# First and last trip time and number of trips of a region's clock hour.
+BURST_HOURS = StructType(
+    _fields(
+        ("region", StringType()),
+        ("hour", TimestampNTZType()),
+        ("first", TimestampNTZType()),
+        ("last", TimestampNTZType()),
+        ("trip_count", LongType()),
+    )
+)
+
 API_REQUESTS = StructType(
     _fields(
         ("request_id", LongType()),
