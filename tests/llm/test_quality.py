@@ -122,7 +122,8 @@ def test_language_model_scores(spark, odd_docs, no_docs, monkeypatch):
     texts = [" ".join(w for _ in range(60) for w in draw.choice(pairs)) for _ in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     training = docs.where("doc_id % 3 > 0")
-    known = {bytes(r.word): r.n for r in lm.count_words(training).collect()}
+    known = Counter(word for r in training.collect() for word in lm.tokens((r.text or "").encode()))
+    assert lm.vocabulary(training) == (known.total(), len(known))
     chance = plain_chances([t for k, t in enumerate(texts) if k % 3])
     total = sum(known.values())
     assert total == 200 * 121

@@ -1,11 +1,12 @@
 """URL verdicts, personal data and chat rendering against plain loops."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from wayfare.llm.chat import rotate_perspectives
-from wayfare.llm.personal_data import accept_spans, learn_spans, mask_personal_data, with_candidates
+from wayfare.llm.personal_data import CANDIDATES, accept_spans, learn_spans, mask_personal_data, with_candidates
 from wayfare.llm.url_filter import LISTED, judge_urls
 
 URLS = [
@@ -118,3 +119,47 @@ def test_rotated_dialogues(spark):
             assert [text[r.train_start : r.train_end] for r in rows if r.train_start is not None] == trained
     assert {r.conv_id for r in found} == {1, 2, 4}
     assert rotate_perspectives(frame.limit(0)).count() == 0
+
+
+#: Weights that accept every span of a known form.
+WEIGHTS = {"form+": 2.0, "form-": -1.0}
+
+
+def masked(text, spans):
+    """The text with its spans replaced one after the other."""
+    out, at = "", 0
+    for start, end, kind in sorted((s.start, s.end, s.kind) for s in spans):
+        if start >= at:
+            out += text[at:start] + f"<{kind.upper()}>"
+        at = max(at, end)
+    return out + text[at:]
+
+
+def test_spans_that_overlap(spark):
+    """Candidates of random texts against comparing each with all plain spans."""
+    draw = random.Random(4)
+    # Made-up fragments that run into each other.
+    parts = ["10.0.0.1", "a@b.cc", "4111 1111 1111 1111", "4111111111111111", "+1 555 010 9999", '"', "'", "0123456789abcdef" * 2, " ", " ", "é", "-", "7"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(300)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    some = 0
+    for r in with_candidates(docs).collect():
+        base, expected = [(s.start, s.end) for s in r.base_spans], []
+        for m in re.finditer(CANDIDATES, r.text):
+            kind = "phone" if m[0][0] == "+" else "card" if re.fullmatch("[0-9 -]{16,19}", m[0]) else "secret"
+            met = [(s, e) for s, e in base if s < m.end() and m.start() < e and not (kind == "secret" and m.start() <= s and e <= m.end())]
+            if not met and (kind != "card" or valid("card", m[0])):
+                expected.append((kind, m.start(), m.end()))
+        assert [(c.kind, c.start, c.end) for c in r.candidates] == expected
+        some += len(expected)
+    assert some
+    spans = {r.doc_id: r.spans for r in accept_spans(with_candidates(docs), WEIGHTS).collect()}
+    assert {r.doc_id: r.text for r in mask_personal_data(docs, WEIGHTS).collect()} == {k: masked(t, spans[k]) for k, t in enumerate(texts)}
+
+
+def test_a_long_log_and_columns_of_any_name(spark):
+    """A text with very many addresses is masked in seconds; columns named like the operator's own stay as they are."""
+    log = "é from 10.0.0.1 ok\n" * 50_000
+    docs = spark.createDataFrame([(1, log)], "doc_id long, text string").selectExpr("7 as spans", "*", "'b' as base_spans", "8 as candidates", "9 as doc")
+    (row,) = mask_personal_data(docs, WEIGHTS).collect()
+    assert row.asDict() == {"spans": 7, "doc_id": 1, "text": log.replace("10.0.0.1", "<IP>"), "base_spans": "b", "candidates": 8, "doc": 9}

@@ -143,16 +143,17 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     one stays; rows that share an id but not the text are judged apart. Only
     such repeated rows are shuffled with their texts.
     """
+    key = "digest".ljust(max(map(len, docs.columns)) + 1, "_")  # no column has so long a name
     found = text_groups(docs, id_col, text_col).where("group_size > 1")
-    found = found.select(F.col("doc_id").alias(id_col), F.unhex("text_sha256").alias("__digest"), "kept")
+    found = found.select(F.col("doc_id").alias(id_col), F.unhex("text_sha256").alias(key), "kept")
     copies = materialize(found, scratch_path(docs.sparkSession, "copies"))
     digest = F.unhex(F.sha2(F.coalesce(text_col, F.lit("")).cast("binary"), 256))
-    left = without(docs.withColumn("__digest", digest), copies.where("not kept").drop("kept"))
-    repeated = copies.where("kept").groupBy("__digest").count().where("count > 1").select("__digest")
+    left = without(docs.withColumn(key, digest), copies.where("not kept").drop("kept"))
+    repeated = copies.where("kept").groupBy(key).count().where("count > 1").select(key)
     if not repeated.isEmpty():
-        one_each = left.join(repeated, "__digest", "left_semi").dropDuplicates(["__digest"])
+        one_each = left.join(repeated, key, "left_semi").dropDuplicates([key])
         left = without(left, repeated).unionByName(one_each)
-    return left.drop("__digest")
+    return left.drop(key)
 
 
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

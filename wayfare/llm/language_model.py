@@ -33,8 +33,8 @@ SMOOTHING = 0.5
 #: How many sightings the chances after the shorter context are worth, for contexts of one and of two words.
 PRIORS = (1000.0, 20.0)
 END = b""
-#: Stands before the first word of a text.
-START = np.uint64(1)
+#: These stand before the first word of a text: one that the model learns from, and any other.
+START, OTHER_START = np.uint64(1), np.uint64(2)
 #: Bits of a run's hash. Two runs share a count with a chance of one in 10^15.
 BITS = 50
 
@@ -44,14 +44,19 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(word, n)``: how often each token occurs in all texts."""
+def _hash(word: bytes) -> int:
+    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+
+
+def vocabulary(docs: DataFrame, text_col: str = "text") -> tuple[int, int]:
+    """The number of tokens in all texts and of different ones; only hashes of the words are shuffled."""
 
     def run(batches):
         counts: Counter[bytes] = Counter()
 
         def sent():
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+            hashes = np.fromiter(map(_hash, counts), np.uint64, len(counts)).view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array([None, *hashes], pa.int64()), pa.array([counts.total(), *[0] * len(counts)])], ["word", "n"])
 
         for batch in batches:
             for text in batch.column(0):
@@ -61,8 +66,9 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
                     counts.clear()
         yield sent()
 
-    partial = docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(run, "word binary, n long")
-    return partial.groupBy("word").agg(F.sum("n").alias("n"))
+    partial = docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(run, "word long, n long")
+    found = partial.groupBy("word").agg(F.sum("n").alias("n")).agg(F.sum("n").alias("n"), F.count("word").alias("words")).first()
+    return found.n or 0, found.words
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -82,38 +88,41 @@ def _mixed(a: np.ndarray, b: np.ndarray, order: int) -> np.ndarray:
 
 
 def runs_of_words(words: np.ndarray) -> np.ndarray:
-    """Hashes of the one, two and three words that end at each place; ``START`` stands before each text."""
-    starts = words == START
+    """Hashes of the one, two and three words that end at each place; a start stands before each text."""
+    starts = words <= OTHER_START
+    words = np.where(starts, START, words)
     before = np.where(starts, START, np.roll(words, 1))
     first = np.where(starts, START, np.roll(before, 1))
     two = _mixed(before, words, 2)
     return np.concatenate([_mixed(words, words, 1), two, _mixed(_mixed(first, before, 2), words, 3)]) >> np.uint64(64 - BITS)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """Ids of texts, the hashed words of all, each text after a ``START``, and which words to learn from."""
+def learnt_runs(words: np.ndarray) -> np.ndarray:
+    """For every run, whether it stands in a text to learn from."""
+    starts = np.flatnonzero(words <= OTHER_START)
+    return np.tile(np.repeat(words[starts] == START, np.diff(starts, append=len(words))), 3)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray]]:
+    """Ids of texts and the hashed words of all, each text after a start."""
     hashes: dict[bytes, int] = {}
-    ids, words, learnt, size = [], [], [], 0
+    ids, words, size = [], [], 0
     for batch in batches:
         for doc_id, text, learn in zip(*(batch.column(k) for k in range(3))):
             own = tokens(text.as_py())
             if len(hashes) > COUNTED_AT_ONCE:
                 hashes.clear()
             for word in set(own).difference(hashes):
-                hashes[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+                hashes[word] = _hash(word)
             ids.append(doc_id.as_py())
+            words.append(np.array([START if learn.as_py() else OTHER_START]))
             words.append(np.fromiter(map(hashes.__getitem__, own), np.uint64, len(own)))
-            learnt.append(learn.as_py())
             size += len(own)
             if size >= CHUNK:
-                yield ids, *_joined(words, learnt)
-                ids, words, learnt, size = [], [], [], 0
+                yield ids, np.concatenate(words)
+                ids, words, size = [], [], 0
     if ids:
-        yield ids, *_joined(words, learnt)
-
-
-def _joined(words: list[np.ndarray], learnt: list[bool]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate([x for w in words for x in ([START], w)]).astype(np.uint64), np.repeat(learnt, [len(w) + 1 for w in words])
+        yield ids, np.concatenate(words)
 
 
 def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -125,12 +134,11 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     text is one end. Without training texts all words are unknown.
 
     Tasks send the distinct runs of their texts to the blocks of a table, by hash;
-    each block adds up the counts and sends back those that a task has asked for.
+    each block adds up the counts and sends back what other tasks have counted.
     """
     learn = F.coalesce(learn, F.lit(False))
-    total = count_words(docs.where(learn), text_col).agg(F.sum("n").alias("n"), F.count("word").alias("words")).first()
-    seen = total.n or 0
-    all_words = float(np.log10(seen + SMOOTHING * (total.words + 1)))
+    seen, different = vocabulary(docs.where(learn), text_col)
+    all_words = float(np.log10(seen + SMOOTHING * (different + 1)))
     width = -(-(1 << BITS) // (seen // BLOCK + 1))
     schema = "chunk long, block long, ids array<long>, data binary, counts binary"
 
@@ -139,7 +147,7 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["chunk", "block", "ids", "data", "counts"])
 
     def ask(batches):
-        for k, (ids, words, learnt) in enumerate(_chunks(batches)):
+        for k, (ids, words) in enumerate(_chunks(batches)):
             chunk = (TaskContext.get().partitionId() << 32) + k
             # The words themselves, numbered by frequency, travel in a block of their own.
             distinct, places, times = np.unique(words, return_inverse=True, return_counts=True)
@@ -148,7 +156,7 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
             rank[order] = np.arange(len(order))
             yield batch_of([(chunk, -1 - chunk, ids, distinct[order].tobytes(), _packed(rank[places]))])
             del distinct, places, times, order, rank
-            runs = np.sort((runs_of_words(words) << np.uint64(1)) | np.tile(learnt, 3))
+            runs = np.sort((runs_of_words(words) << np.uint64(1)) | learnt_runs(words))
             keys = runs >> np.uint64(1)
             firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             counts = np.add.reduceat(runs & np.uint64(1), firsts)
@@ -166,7 +174,8 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
         counts = np.concatenate([_unpacked(x.as_py()) for x in table["counts"]])
         _, places = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.bincount(places, counts)[places]
-        found = np.split(sums, np.cumsum([len(x) for x in keys])[:-1])
+        # The asking chunk knows its own counts, which is often all there is.
+        found = np.split(sums - counts, np.cumsum([len(x) for x in keys])[:-1])
         rows = [(c, b, None, None, _packed(x)) for c, b, x in zip(table["chunk"].to_pylist(), table["block"].to_pylist(), found)]
         return pa.Table.from_batches([batch_of(rows)])
 
@@ -174,15 +183,16 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
         table = table.sort_by("block")  # the words come first, then the counts in the order of the runs
         words = np.frombuffer(table["data"][0].as_py(), np.uint64)[_unpacked(table["counts"][0].as_py()).astype(np.int64)]
         _, places = np.unique(runs_of_words(words), return_inverse=True)
-        sums = np.concatenate([_unpacked(x.as_py()) for x in table["counts"][1:]])
+        others = np.concatenate([_unpacked(x.as_py()) for x in table["counts"][1:]])
+        sums = others + np.bincount(places, learnt_runs(words), len(others))
         one, two, three = sums[places].astype(float).reshape(3, -1)
         del places, sums
         base = np.log10(one + SMOOTHING) - all_words
         chance = 10**base
         for prior, run, context in ((PRIORS[0], two, one), (PRIORS[1], three, two)):
             chance = (run + prior * chance) / (np.roll(context, 1) + prior)
-        starts = np.flatnonzero(words == START)
-        real = words != START
+        starts = np.flatnonzero(words <= OTHER_START)
+        real = words > OTHER_START
         sizes = np.add.reduceat(real.astype(np.int64), starts)
         known, plain, full = (np.add.reduceat(np.where(real, x, 0), starts) for x in (one > 0, base, np.log10(chance)))
         columns = [table["ids"][0].values, sizes, known.astype(np.int64), np.full(len(sizes), seen), plain, full]

@@ -10,6 +10,7 @@ its verdicts train a classifier of spans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import exp, log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +53,8 @@ CUES = {
     "secret": "token|secret|password|passwd|key|credential|auth",
 }
 CUE_CHARS = 24
+#: Characters of a text that are looked up together when it is masked.
+BLOCK = 1000
 EM_STEPS = 50
 TRAINING_STEPS = 400
 #: A span is personal data from this chance on.
@@ -79,6 +82,39 @@ VALID = {
 }
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """What ``add`` makes of each number and all before it.
+
+    Arrays grow by copying, so a long one is done in blocks and the blocks are put on top of each other.
+    """
+
+    def scan(part: Column) -> Column:
+        start = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("all"))
+
+        def step(done: Column, value: Column) -> Column:
+            return _with(add(done["last"], value), lambda x: F.struct(x.alias("last"), F.concat(done["all"], F.array(x)).alias("all")))
+
+        return F.aggregate(part, start, step, lambda done: done["all"])
+
+    def in_blocks(numbers: Column) -> Column:
+        side = F.ceil(F.sqrt(F.size(numbers) + 1)).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(numbers) + 1, side), lambda first: scan(F.slice(numbers, first, side)))
+
+        def stacked(parts: Column) -> Column:
+            tops = scan(F.transform(parts, lambda part: F.coalesce(F.try_element_at(part, F.lit(-1)), F.lit(0))))
+            below = F.concat(F.array(F.lit(0)), tops)
+            return F.flatten(F.zip_with(parts, F.slice(below, F.lit(1), F.size(parts)), lambda part, x: F.transform(part, lambda y: add(x, y))))
+
+        return _with(blocks, stacked)
+
+    return _with(values, in_blocks)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Every match with its place in code points and the characters before it."""
     pairs = F.zip_with(
@@ -88,16 +124,15 @@ def _matches(text: Column, pattern: str) -> Column:
     )
     empty = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,text:string,before:string>>")
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("text"), F.right(pair["gap"], F.lit(CUE_CHARS)).alias("before"))
-        return F.when(pair["hit"].isNull(), done).otherwise(
-            F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-        )
+    def span(pair: Column, end: Column) -> Column:
+        start = end - F.length(pair["hit"])
+        return F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("text"), F.right(pair["gap"], F.lit(CUE_CHARS)).alias("before"))
+
+    def placed(found: Column) -> Column:
+        ends = _running(F.transform(found, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["hit"]), F.lit(0))), lambda x, y: x + y)
+        return F.filter(F.zip_with(found, ends, span), lambda s: s["text"].isNotNull())
 
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+    return F.when(text.rlike(pattern), _with(pairs, placed)).otherwise(empty)
 
 
 def _votes(kind: Column, span: Column) -> Column:
@@ -151,12 +186,38 @@ def with_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     found = docs.withColumn("base_spans", base).withColumn("candidates", F.transform(_matches(text, CANDIDATES), judged))
 
-    def taken(e: Column, b: Column) -> Column:
-        part = (e["kind"] == "secret") & (e["start"] <= b["start"]) & (b["end"] <= e["end"])
-        return (b["start"] < e["end"]) & (e["start"] < b["end"]) & ~part
+    free = _with(F.filter("candidates", lambda e: e["valid"]), lambda c: _apart_from(c, F.col("base_spans")))
+    return found.withColumn("candidates", F.when(F.size("candidates") == 0, F.col("candidates")).otherwise(free))
 
-    free = F.filter("candidates", lambda e: e["valid"] & ~F.exists("base_spans", lambda b: taken(e, b)))
-    return found.withColumn("candidates", free)
+
+def _apart_from(candidates: Column, base: Column) -> Column:
+    """Candidates that overlap no base span, and secrets that no base span reaches out of.
+
+    How far the base spans reach that start before a place is a running
+    maximum over all places in order, so no candidate is compared with all.
+    """
+
+    def event(place: Column, is_span: int, end: Column, asked_by: Column, which: int) -> Column:
+        return F.struct(place.alias("place"), F.lit(is_span).alias("span"), end.alias("end"), asked_by.alias("by"), F.lit(which).alias("which"))
+
+    asked = F.flatten(
+        F.transform(candidates, lambda e, i: F.array(event(e["start"], 0, F.lit(0), i, 0), event(e["end"], 0, F.lit(0), i, 1)))
+    )
+    spans = F.transform(base, lambda b: event(b["start"], 1, b["end"], F.lit(-1), 0))
+
+    def answered(events: Column) -> Column:
+        reach = _running(F.transform(events, lambda e: e["end"]), F.greatest)
+        pairs = F.zip_with(events, reach, lambda e, r: F.struct(e["by"].alias("by"), e["which"].alias("which"), r.alias("reach")))
+        return F.array_sort(F.filter(pairs, lambda p: p["by"] >= 0))
+
+    def free(answers: Column) -> Column:
+        def is_free(e: Column, i: Column) -> Column:
+            at_start, at_end = answers[2 * i]["reach"], answers[2 * i + 1]["reach"]
+            return F.when(e["kind"] == "secret", (at_start <= e["start"]) & (at_end <= e["end"])).otherwise(at_end <= e["start"])
+
+        return F.filter(candidates, is_free)
+
+    return _with(_with(F.array_sort(F.concat(asked, spans)), answered), free)
 
 
 def _reliabilities(counts: dict[tuple[str, ...], int]) -> dict[tuple[str, ...], float]:
@@ -236,22 +297,36 @@ def mask_personal_data(docs: DataFrame, weights: dict[str, float], text_col: str
 
     Columns stay as they are but for the text; a NULL text stays NULL.
     """
-    text = F.col(text_col)
+    packed = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"))
+    found = accept_spans(with_candidates(packed), weights)
     by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
 
-    def replace(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        mask = F.when(span["start"] >= done["at"], F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], mask).alias("text"))
+    def between(parts: Column, start: Column, end: Column) -> Column:
+        """A part of the text, found without counting characters from its beginning."""
+        first = F.floor(start / BLOCK).cast("int")
+        around = F.slice(parts, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(around, ""), start - first * BLOCK + 1, end - start)
 
-    masked = F.aggregate(
-        by_start,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        replace,
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    found = accept_spans(with_candidates(docs, text_col), weights)
-    return found.withColumn(text_col, F.when(F.size("spans") == 0, text).otherwise(masked)).select(*docs.columns)
+    def masked(parts: Column) -> Column:
+        def with_ends(spans: Column) -> Column:
+            ends = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+
+            def pieces(done: Column) -> Column:
+                before = F.concat(F.array(F.lit(0)), done)
+                shown = F.zip_with(
+                    spans, F.slice(before, F.lit(1), F.size(spans)),
+                    lambda s, at: F.when(s["start"] >= at, F.concat(between(parts, at, s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise(""),
+                )
+                return F.concat(F.array_join(shown, ""), between(parts, F.element_at(done, -1), F.length("text")))
+
+            return _with(ends, pieces)
+
+        return _with(by_start, with_ends)
+
+    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(_with(blocks, masked))
+    done = found.select("doc", text.alias("text"))
+    return done.select(*[F.col("text" if c == text_col else f"doc.`{c}`").alias(c) for c in docs.columns])
 
 
 def _written(spans: str) -> Column:
