@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 #: Distinct words that a task holds before it sends their counts on or forgets their hashes.
 COUNTED_AT_ONCE = 300_000
 #: Tokens that a task looks up at a time, and tokens for each block of the table of runs.
-CHUNK = 1_500_000
+#: A run is asked for once in a chunk, so large ones save messages; they take about 400 MB in a task.
+CHUNK = 3_000_000
 BLOCK = 1_000_000
 SMOOTHING = 0.5
 #: How many sightings the chances after the shorter context are worth, for contexts of one and of two words.
@@ -35,7 +36,7 @@ PRIORS = (1000.0, 20.0)
 END = b""
 #: These stand before the first word of a text: one that the model learns from, and any other.
 START, OTHER_START = np.uint64(1), np.uint64(2)
-#: Bits of a run's hash. Two runs share a count with a chance of one in 10^15.
+#: Bits of the hash of a word or a run. Two runs share a count with a chance of one in 10^15.
 BITS = 50
 
 
@@ -113,7 +114,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarra
             if len(hashes) > COUNTED_AT_ONCE:
                 hashes.clear()
             for word in set(own).difference(hashes):
-                hashes[word] = _hash(word)
+                hashes[word] = _hash(word) >> (64 - BITS)
             ids.append(doc_id.as_py())
             words.append(np.array([START if learn.as_py() else OTHER_START]))
             words.append(np.fromiter(map(hashes.__getitem__, own), np.uint64, len(own)))
@@ -154,7 +155,7 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
             order = np.argsort(-times, kind="stable")
             rank = np.empty_like(order)
             rank[order] = np.arange(len(order))
-            yield batch_of([(chunk, -1 - chunk, ids, distinct[order].tobytes(), _packed(rank[places]))])
+            yield batch_of([(chunk, -1 - chunk, ids, _packed(distinct[order]), _packed(rank[places]))])
             del distinct, places, times, order, rank
             runs = np.sort((runs_of_words(words) << np.uint64(1)) | learnt_runs(words))
             keys = runs >> np.uint64(1)
@@ -181,7 +182,7 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
 
     def combine(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")  # the words come first, then the counts in the order of the runs
-        words = np.frombuffer(table["data"][0].as_py(), np.uint64)[_unpacked(table["counts"][0].as_py()).astype(np.int64)]
+        words = _unpacked(table["data"][0].as_py())[_unpacked(table["counts"][0].as_py()).astype(np.int64)]
         _, places = np.unique(runs_of_words(words), return_inverse=True)
         others = np.concatenate([_unpacked(x.as_py()) for x in table["counts"][1:]])
         sums = others + np.bincount(places, learnt_runs(words), len(others))
