@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ FILTER_BITS = 1 << 28
 BITS_PER_ROW = 16
 POSITIONS = 4
 SEGMENT_BYTES = 1 << 16
+#: Rows that a task reads of a slice, and rows in a file that slices are read from.
+ROWS_AT_ONCE = 1 << 22
+#: Groups in which the tasks' filters are merged before they are merged together.
+MERGED_APART = 128
 
 
 def _positions(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -39,8 +46,8 @@ def _put(packed: np.ndarray, at: np.ndarray) -> None:
 def repeated_filter(hashes: DataFrame, bits: int) -> np.ndarray:
     """A packed Bloom filter that holds every value of column ``h`` that occurs twice or more.
 
-    The first filter takes every hash; the second those that the first already
-    held. Tasks fill their own pair; where two tasks' first filters overlap,
+    The first filter takes every hash; those that it already held go into the
+    second. Tasks fill their own pair; where two tasks' first filters overlap,
     the overlap joins the second. The result is at most ``bits`` long.
     """
 
@@ -51,31 +58,43 @@ def repeated_filter(hashes: DataFrame, bits: int) -> np.ndarray:
             at = _positions(values, bits)
             _put(again, at[(counts > 1) | _held(once, at)])
             _put(once, at)
+        part = TaskContext.get().partitionId() % MERGED_APART
         for k in range(0, len(once), SEGMENT_BYTES):
             if once[k : k + SEGMENT_BYTES].any():
-                parts = [[k], [once[k : k + SEGMENT_BYTES].tobytes()], [again[k : k + SEGMENT_BYTES].tobytes()]]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in parts], ["start", "once", "again"])
+                parts = [[k], [part], [once[k : k + SEGMENT_BYTES].tobytes()], [again[k : k + SEGMENT_BYTES].tobytes()]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in parts], ["start", "part", "once", "again"])
 
-    def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
         once = again = np.uint8(0)
         for a, b in zip(parts["once"], parts["again"]):
             a = np.frombuffer(a, np.uint8)
             again = again | np.frombuffer(b, np.uint8) | (once & a)
             once = once | a
-        return pd.DataFrame({"start": [key[0]], "again": [again.tobytes()]})
+        return parts[["start", "part"]].head(1).assign(once=[once.tobytes()], again=[again.tobytes()])
 
-    segments = (
-        hashes.select("h")
-        .mapInArrow(fill, "start long, once binary, again binary")
-        .groupBy("start")
-        .applyInPandas(merge, "start long, again binary")
-    )
+    kinds = "start long, part long, once binary, again binary"
+    segments = hashes.select("h").mapInArrow(fill, kinds)
+    for keys in (["start", "part"], ["start"]):
+        segments = segments.groupBy(*keys).applyInPandas(merge, kinds)
     out = np.zeros(bits // 8, np.uint8)
-    for row in segments.toLocalIterator():
+    for row in segments.select("start", "again").toLocalIterator():
         out[row.start : row.start + len(row.again)] = np.frombuffer(row.again, np.uint8)
     return out
 
 
+def _slices(stored: DataFrame, slices: int, rows: int, path: str) -> Iterator[DataFrame]:
+    """Cut rows into ``slices`` ranges of their hash, a power of two; each is read by tasks with enough to do.
+
+    The rows are written to ``path`` in large files sorted by hash, so a range
+    is a short stretch of each file and there are no files for each slice.
+    """
+    ordered = materialize(stored.coalesce(-(-rows // ROWS_AT_ONCE)).sortWithinPartitions("h"), path)
+    shift = 65 - slices.bit_length()
+    sizes = ordered.groupBy(F.shiftright("h", shift).alias("slice")).count().collect()
+    for k, size in sorted(sizes):
+        yield ordered.where(F.col("h").between(k << shift, ((k + 1) << shift) - 1)).coalesce(-(-size // ROWS_AT_ONCE))
+
+
 def text_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = FILTER_BITS
 ) -> DataFrame:
@@ -91,23 +110,18 @@ def text_groups(
     ``filter_bits``, so the filter stays the same size however many rows there are.
     """
     spark = docs.sparkSession
-    rows = docs.count()
-    slices = -(-rows * BITS_PER_ROW // filter_bits) or 1
-    bits = min(filter_bits, max(SEGMENT_BYTES * 8, 1 << (rows * BITS_PER_ROW - 1).bit_length() if rows else 0))
     digests = docs.select(
         F.col(id_col).alias("doc_id"), F.sha2(F.coalesce(text_col, F.lit("")).cast("binary"), 256).alias("text_sha256")
-    ).withColumn("h", F.xxhash64("text_sha256"))
-    stored, tested = scratch_path(spark, "digests"), scratch_path(spark, "digests")
-    digests.withColumn("slice", F.pmod(F.shiftrightunsigned("h", 40), F.lit(slices)).cast("int")).write.partitionBy(
-        "slice"
-    ).parquet(stored)
-
-    schema = f"{digests.select('doc_id', 'text_sha256', 'h')._jdf.schema().toDDL()}"
-    for k in range(slices if rows else 0):
-        path = f"{stored}/slice={k}"
-        if slices > 1 and not spark.read.parquet(stored).where(F.col("slice") == k).take(1):
-            continue
-        part = spark.read.schema(schema).parquet(path)
+    )
+    digests_at, ordered_at, tested = (scratch_path(spark, "digests") for _ in range(3))
+    stored = materialize(digests.withColumn("h", F.xxhash64("text_sha256")), digests_at)
+    rows = stored.count()
+    if not rows:
+        return digests.selectExpr("doc_id", "doc_id as keep_id", "1L as group_size", "true as kept", "text_sha256")
+    bits = min(filter_bits, max(SEGMENT_BYTES * 8, 1 << (rows * BITS_PER_ROW - 1).bit_length()))
+    slices = 1 << (-(-rows * BITS_PER_ROW // filter_bits) - 1).bit_length()
+
+    for part in _slices(stored, slices, rows, ordered_at) if slices > 1 else [stored]:
         repeated = spark.sparkContext.broadcast(repeated_filter(part, bits))
 
         @F.pandas_udf("boolean")
@@ -116,11 +130,8 @@ def text_groups(
 
         part.select("doc_id", "text_sha256", perhaps("h").alias("perhaps")).write.mode("append").parquet(tested)
         repeated.unpersist()
-    remove_path(spark, stored)
-    if not rows:
-        return digests.selectExpr(
-            "doc_id", "doc_id as keep_id", "1L as group_size", "true as kept", "text_sha256"
-        )
+    remove_path(spark, digests_at)
+    remove_path(spark, ordered_at)
 
     seen = spark.read.parquet(tested)
     alone, perhaps_repeated = seen.where("not perhaps"), seen.where("perhaps")
