@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 #: Whoever speaks under these names gives instructions and takes no part.
 INSTRUCTORS = ("system",)
 NOBODY = "unknown"
-#: Turns whose lengths are summed up together, so that one long conversation spreads over tasks.
+#: Turns in a block. A task handles whole blocks, so one long conversation spreads over tasks.
 TURNS_AT_ONCE = 256
+#: Turns without a number are in a block with those that begin with the same characters.
+SAME_START = 20
 
 
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
@@ -28,39 +30,44 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     A turn without a role is by ``unknown``, a NULL text is empty, and turns
     without a conversation are left out, as are dialogues of instructions only.
     """
-    said = turns.where("conv_id is not null").select(
-        "conv_id", "turn", F.coalesce("role", F.lit(NOBODY)).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    numbered = F.col("turn").isNotNull()
+    block = F.struct(
+        numbered.alias("numbered"),
+        F.coalesce(F.floor(F.col("turn") / TURNS_AT_ONCE), F.lit(0)).alias("part"),
+        F.when(numbered, "").otherwise(F.col("role")).alias("role"),
+        F.when(numbered, "").otherwise(F.substring("text", 1, SAME_START)).alias("text"),
+    )
+    said = (
+        turns.where("conv_id is not null")
+        .select("conv_id", "turn", F.coalesce("role", F.lit(NOBODY)).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+        .withColumn("block", block)
     )
-    speakers = said.where(~F.col("role").isin(*INSTRUCTORS)).select("conv_id", F.col("role").alias("speaker")).distinct()
     own, instruction = F.col("role") == F.col("speaker"), F.col("role").isin(*INSTRUCTORS)
     header = (
         F.when(instruction, "<|system|>\n")
         .when(own, "<|assistant|>\n")
         .otherwise(F.concat(F.lit("<|user|>\n"), "role", F.lit(": ")))
     )
-    parts = (
-        said.join(speakers, "conv_id")
-        .withColumn("header", header)
-        .withColumn("rendered", F.concat("header", "text", F.lit("\n")))
-        .withColumn("size", F.length("rendered").cast("long"))
-        .withColumn("block", F.floor(F.coalesce("turn", F.lit(-1)) / TURNS_AT_ONCE))
-    )
-    dialogue = ["conv_id", "speaker"]
+    # Where a block starts follows from the lengths alone; the texts are shuffled once, to their blocks.
+    lengths = said.groupBy("conv_id", "block", "role").agg(F.count(F.lit(1)).alias("turns"), F.sum(F.length("text") + 1).alias("chars"))
+    speakers = lengths.where(~instruction).select("conv_id", F.col("role").alias("speaker")).distinct()
+    before = Window.partitionBy("conv_id", "speaker").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
-        parts.groupBy(*dialogue, "block")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("passed", F.sum("size").over(Window.partitionBy(*dialogue).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)))
-        .drop("size")
+        lengths.join(speakers, "conv_id")
+        .groupBy("conv_id", "speaker", "block")
+        .agg(F.sum(F.col("chars") + F.col("turns") * F.length(header)).alias("size"))
+        .select("conv_id", "speaker", "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("passed"))
     )
-    within = Window.partitionBy(*dialogue, "block").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce("passed", F.lit(0)) + F.coalesce("inside", F.lit(0))
+    within = Window.partitionBy("conv_id", "block", "speaker").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
     words = F.col("start") + F.length("header")
     return (
-        parts.withColumn("inside", F.sum("size").over(within))
-        .join(blocks, [*dialogue, "block"])
-        .withColumn("start", start)
+        said.join(blocks.hint("merge"), ["conv_id", "block"])
+        .withColumn("header", header)
+        .withColumn("rendered", F.concat("header", "text", F.lit("\n")))
+        .withColumn("start", F.col("passed") + F.coalesce(F.sum(F.length("rendered")).over(within), F.lit(0)))
         .select(
-            *dialogue,
+            "conv_id",
+            "speaker",
             "turn",
             "rendered",
             "start",
