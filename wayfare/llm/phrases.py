@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfare.session import materialize, scratch_path
+from wayfare.session import materialize, remove_path, scratch_path
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -138,11 +138,12 @@ def _longer(left: pa.Table, right: pa.Table) -> pa.Table:
     return _rows(left["chunk"][0].as_py(), longer, {"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}, n)
 
 
-def by_frequency(numbers: DataFrame, keys: list[str], min_count: int) -> DataFrame:
+def by_frequency(numbers: DataFrame, keys: list[str], min_count: int, path: str) -> DataFrame:
     """Give what occurs ``min_count`` times or more in all chunks an ``id``; ids rise as frequencies fall.
 
     Keeps one row for each chunk that has it, with the chunk's own ``number``
-    for it. ``n`` is the total, and ``first`` is true on one row of each id.
+    for it. ``n`` is the total, and ``first`` is true on one row of each id. The
+    result is stored at ``path``.
     Ids of different tasks are far apart and those of one task in a row.
     """
 
@@ -156,12 +157,14 @@ def by_frequency(numbers: DataFrame, keys: list[str], min_count: int) -> DataFra
             yield batch.drop_columns("key").append_column("id", pa.array(ids)).append_column("first", pa.array(new))
 
     total = F.sum("n").over(Window.partitionBy(*keys))
-    spark = numbers.sparkSession
-    frequent = materialize(numbers.withColumn("n", total).where(F.col("n") >= min_count), scratch_path(spark, "frequent"))
+    unordered = scratch_path(numbers.sparkSession, "frequent")
+    frequent = materialize(numbers.withColumn("n", total).where(F.col("n") >= min_count), unordered)
     order = [F.desc("n"), *keys]
     ranked = frequent.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("key", F.xxhash64(*keys))
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in frequent.schema)
-    return materialize(ranked.mapInArrow(run, f"{kinds}, id long, first boolean"), scratch_path(spark, "ranked"))
+    found = materialize(ranked.mapInArrow(run, f"{kinds}, id long, first boolean"), path)
+    remove_path(numbers.sparkSession, unordered)
+    return found
 
 
 def mine_phrases(
@@ -180,40 +183,48 @@ def mine_phrases(
     NULL and empty texts have no words. Repeated rows count each time.
     """
     spark = docs.sparkSession
-
-    def store(table: DataFrame) -> DataFrame:
-        return materialize(table, scratch_path(spark, "phrases"))
-
-    def frequent(keys: list[str]) -> DataFrame:
-        return by_frequency(chunks.where("number is not null").select("chunk", "number", *keys, "n"), keys, min_count)
-
-    chunks = store(chunks_of_words(docs, lang_col, text_col))
-    words_of = chunks.where("number is not null").groupBy("lang").agg(F.sum("n").alias("n"))
-    found = frequent(["lang", "word"])
-    shorter = found.where("first").select("id", "lang", F.array("word").alias("words"), F.array("n").alias("firsts"), F.array("n").alias("lasts"))
+    scratch = scratch_path(spark, "phrases")
+
+    def frequent(keys: list[str], size: int) -> DataFrame:
+        numbers = chunks.where("number is not null").select("chunk", "number", *keys, "n")
+        return by_frequency(numbers, keys, min_count, f"{scratch}/frequent-{size}")
+
+    chunks = materialize(chunks_of_words(docs, lang_col, text_col), f"{scratch}/chunks-1")
+    words_of = materialize(chunks.where("number is not null").groupBy("lang").agg(F.sum("n").alias("n")), f"{scratch}/words")
+    found = frequent(["lang", "word"], 1)
+    each = F.array("n")
+    shorter = materialize(
+        found.where("first").select("id", "lang", F.array("word").alias("words"), each.alias("firsts"), each.alias("lasts")),
+        f"{scratch}/phrases-1",
+    )
     levels = []
-    for _ in range(max_words - 1):
+    for size in range(2, max_words + 1):
         ids = found.select("chunk", "number", "id")
         sequences = chunks.where("sequence is not null").select("chunk", "sequence")
-        chunks = store(
+        chunks = materialize(
             sequences.groupBy("chunk")
             .cogroup(ids.groupBy("chunk"))
-            .applyInArrow(_longer, "chunk long, sequence binary, number long, a long, b long, n long")
+            .applyInArrow(_longer, "chunk long, sequence binary, number long, a long, b long, n long"),
+            f"{scratch}/chunks-{size}",
         )
-        found = frequent(["a", "b"])
+        for used in ("chunks", "frequent"):
+            remove_path(spark, f"{scratch}/{used}-{size - 1}")
+        found = frequent(["a", "b"], size)
         left = shorter.select(F.col("id").alias("a"), "lang", F.col("words").alias("start"), "firsts")
         right = shorter.select(F.col("id").alias("b"), F.array(F.element_at("words", -1)).alias("end"), "lasts")
-        each = F.array("n")
-        shorter = store(
+        shorter = materialize(
             found.where("first")
             .join(left, "a")
             .join(right, "b")
             .select(
                 "id", "a", "b", "lang", F.concat("start", "end").alias("words"),
                 F.concat("firsts", each).alias("firsts"), F.concat("lasts", each).alias("lasts"),
-            )
+            ),
+            f"{scratch}/phrases-{size}",
         )
         levels.append(shorter)
+    for used in ("chunks", "frequent"):
+        remove_path(spark, f"{scratch}/{used}-{max_words}")
 
     kept = []
     for level, longer in zip(levels, [*levels[1:], None]):
