@@ -103,10 +103,11 @@ def test_rotated_dialogues(spark):
     """Made-up turns, with a long talk, a repeated turn and missing values."""
     turns = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "ann", None), (1, 3, "ann", None)]
     turns += [(2, k, "abc"[k % 3], f"part {k}") for k in range(700)] + [(3, 0, "system", "alone"), (None, 0, "x", "y"), (4, None, None, "who")]
+    turns += [(5, None, "abc"[k % 3], f"a turn without a number {k % 90}") for k in range(300)] + [(5, -1, "a", "early"), (5, 300, "b", None)]
     frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").withColumn("size", F.lit("x"))
     found = rotate_perspectives(frame).collect()
-    for conv in (1, 2, 4):
-        own = sorted((t for t in turns if t[0] == conv), key=lambda t: (t[1] or 0, t[2] or "", t[3] or ""))
+    for conv in (1, 2, 4, 5):
+        own = sorted((t for t in turns if t[0] == conv), key=lambda t: (t[1] is not None, t[1] or 0, t[2] or "", t[3] or ""))
         for speaker in {t[2] or "unknown" for t in own} - {"system"}:
             text, trained = "", []
             for _, _, role, words in own:
@@ -117,7 +118,7 @@ def test_rotated_dialogues(spark):
             rows = sorted((r for r in found if (r.conv_id, r.speaker) == (conv, speaker)), key=lambda r: r.start)
             assert "".join(r.rendered for r in rows) == text
             assert [text[r.train_start : r.train_end] for r in rows if r.train_start is not None] == trained
-    assert {r.conv_id for r in found} == {1, 2, 4}
+    assert {r.conv_id for r in found} == {1, 2, 4, 5}
     assert rotate_perspectives(frame.limit(0)).count() == 0
 
 
