@@ -49,6 +49,7 @@ def random_rows(count, seed=3):
 @pytest.mark.parametrize("chunk", [200, 2_000_000])
 def test_phrases_equal_a_loop(spark, monkeypatch, chunk):
     monkeypatch.setattr(phrases, "CHUNK", chunk)
+    monkeypatch.setattr(phrases, "BLOCK", chunk)
     rows = [*random_rows(300), (None, None), ("en", ""), ("fr", " \t\n"), ("und", "one two " * 20)]
     docs = spark.createDataFrame(rows, "lang string, text string").selectExpr("*", "1 as a", "2 as id", "'x' as word", "3 as n").repartition(3)
     for min_count, top in ((5, 2000), (20, 7)):

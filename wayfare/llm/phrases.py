@@ -5,15 +5,18 @@ that are frequent get ids of their own, so a phrase of three words is again a
 pair, of the phrases that begin at its first and its second word. A rare part
 makes the whole rare, so each round only looks at what the one before has left.
 
-Texts are held in chunks. A task counts the pairs of a chunk in tiles of the id
-plane: crowded tiles by direct address in a dense array, the others as sorted
-coordinates. Spark adds up the chunks' counts and tells each chunk the ids of
-its own frequent pairs, so no task ever needs all of them.
+Texts are held in chunks of one language. A task counts the pairs of a chunk in
+tiles of the id plane: crowded tiles by direct address in a dense array, the
+others as sorted coordinates. The counts go to blocks, by a hash of the pair, as
+packed arrays. Each block adds up what all chunks send, ranks its frequent pairs
+and answers each chunk with their ranks, so no task ever needs all of them.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import count
 
 import numpy as np
@@ -22,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayfare.llm.language_model import _packed, _unpacked
 from wayfare.session import materialize, remove_path, scratch_path
 
 MIN_COUNT = 100
@@ -29,6 +33,8 @@ MAX_WORDS = 5
 TOP = 2000
 #: Words in a chunk; it bounds a task's memory.
 CHUNK = 2_000_000
+#: Words of the corpus for each block that counts are added up in; it bounds a task's memory too.
+BLOCK = 2_000_000
 #: Ids on a tile's side, and pairs from which on a tile is dense.
 TILE = 2048
 DENSE = TILE * TILE // 16
@@ -76,95 +82,181 @@ def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return np.concatenate(first), np.concatenate(second), np.concatenate(times), which
 
 
-def _rows(chunk: int, sequence: np.ndarray, keys: dict[str, pa.Array], n: np.ndarray) -> pa.Table:
-    """One row with the chunk's sequence of numbers, and one for each number with its keys and count."""
-    size = len(n)
-    head = {"chunk": [chunk], "sequence": [sequence.astype("<i4").tobytes()], "number": [None]}
-    body = {"chunk": np.full(size, chunk), "sequence": pa.nulls(size, pa.binary()), "number": np.arange(size)}
-    kinds = {"chunk": pa.int64(), "sequence": pa.binary(), "number": pa.int64(), **{k: v.type for k, v in keys.items()}, "n": pa.int64()}
-    head |= {**{k: [None] for k in keys}, "n": [None]}
-    body |= {**keys, "n": n}
-    schema = pa.schema(list(kinds.items()))
-    return pa.concat_tables(
-        [pa.table({k: pa.array(part[k], kinds[k]) if not isinstance(part[k], pa.Array) else part[k] for k in kinds}, schema) for part in (head, body)]
-    )
+CHUNKS = "lang string, chunk long, size long, sequence binary, words binary"
+COUNTS = "lang string, chunk long, block long, words binary, a binary, b binary, n binary"
+ANSWERS = "lang string, chunk long, block long, ranks binary, id long, word binary, a long, b long, n long"
+_KINDS = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+
+
+def _table(schema: str, **columns) -> pa.Table:
+    """A table with the columns of ``schema``; one value stands for all rows, and a missing column is NULL."""
+    size = max((len(x) for x in columns.values() if isinstance(x, (list, np.ndarray, pa.Array))), default=1)
+    fields = [field.split() for field in schema.split(", ")]
+    values = [columns.get(name) for name, _ in fields]
+    arrays = []
+    for value, (_, kind) in zip(values, fields):
+        if isinstance(value, pa.Array):
+            arrays.append(value.cast(_KINDS[kind]))
+        elif isinstance(value, (list, np.ndarray)):
+            arrays.append(pa.array(value, _KINDS[kind]))
+        else:
+            arrays.append(pa.repeat(pa.scalar(value, _KINDS[kind]), size))
+    return pa.table(arrays, [name for name, _ in fields])
 
 
 def chunks_of_words(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
-    """Every chunk's words as a sequence of numbers, and the number, language and count of each distinct word."""
+    """Texts as sequences of numbers, 0 for a break, and the distinct words that the numbers from 1 on stand for.
+
+    The words of a chunk are in the order of their checksums, so that those of a block are neighbours.
+    """
 
     def run(batches):
         task, made = TaskContext.get().partitionId(), count()
-        known: dict[str, dict[bytes, int]] = {}
-        sequences, size = [], 0
-
-        def chunk():
-            sequence = np.concatenate(sequences)
-            number = [(k, lang, word) for lang, words in known.items() for word, k in words.items() if k >= 0]
-            number.sort(key=lambda x: x[0])
-            keys = {"lang": pa.array([x[1] for x in number], pa.string()), "word": pa.array([x[2] for x in number], pa.binary())}
-            counts = np.bincount(sequence[sequence >= 0], minlength=len(number))
-            return _rows(task << 32 | next(made), sequence, keys, counts).to_batches()
+        held: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
+        size = 0
+
+        def chunks():
+            for lang, (numbers, sequences) in held.items():
+                words = list(numbers)[1:]
+                order = np.argsort(_checksums(words), kind="stable")
+                places = np.zeros(len(words) + 1, np.int64)
+                places[order + 1] = np.arange(1, len(words) + 1)
+                sequence = places[np.concatenate(sequences)]
+                joined = zlib.compress(b" ".join(words[k] for k in order), 1)
+                row = {"size": np.count_nonzero(sequence), "sequence": _packed(sequence), "words": joined}
+                if words:
+                    yield from _table(CHUNKS, lang=lang, chunk=task << 32 | next(made), **row).to_batches()
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if lang not in known:
-                    if not known:
-                        numbers = count()
-                    known[lang] = defaultdict(numbers.__next__, {BREAK: -1})
+                numbers, sequences = held.setdefault(lang, (defaultdict(count(1).__next__, {BREAK: 0}), []))
                 words = words_and_breaks(text.as_py())
-                sequences.append(np.fromiter(map(known[lang].__getitem__, words), np.int32, len(words)))
+                sequences.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
                 size += len(words)
                 if size >= CHUNK:
-                    yield from chunk()
-                    known, sequences, size = {}, [], 0
-        if sequences:
-            yield from chunk()
+                    yield from chunks()
+                    held.clear()
+                    size = 0
+        yield from chunks()
 
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.col(text_col).cast("binary"))
-    return texts.mapInArrow(run, "chunk long, sequence binary, number long, lang string, word binary, n long")
+    return texts.mapInArrow(run, CHUNKS)
 
 
-def _longer(left: pa.Table, right: pa.Table) -> pa.Table:
-    """Pairs of neighbouring phrases in a chunk, from its sequence and the ids of its frequent phrases."""
-    sequence = np.frombuffer(left["sequence"][0].as_py(), "<i4")
-    ids = np.full(sequence.max(initial=0) + 2, -1)  # the last one stands for breaks and rare phrases, number -1
-    ids[right["number"].to_numpy()] = right["id"].to_numpy()
-    found = ids[sequence]
-    both = np.flatnonzero((found[:-1] >= 0) & (found[1:] >= 0))
-    a, b, n, which = count_pairs(found[both], found[both + 1])
-    longer = np.full(len(sequence), -1, np.int32)
-    longer[both] = which
-    return _rows(left["chunk"][0].as_py(), longer, {"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}, n)
+def _checksums(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+
+
+def _parts(blocks: np.ndarray) -> list[slice]:
+    """Where each block starts and ends in a sorted array of blocks."""
+    ends = np.append(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1, len(blocks))
+    return [slice(start, end) for start, end in zip([0, *ends[:-1]], ends) if end > start]
+
+
+def _word_counts(blocks: int, lang: str, chunk: int, sequence: np.ndarray, words: bytes) -> pa.Table:
+    """A chunk's distinct words and their counts, one row for each block."""
+    words = zlib.decompress(words).split(b" ")
+    n = np.bincount(sequence, minlength=len(words) + 1)[1:]
+    block = _checksums(words) * np.uint64(blocks) >> np.uint64(32)
+    parts = _parts(block)
+    sent = [zlib.compress(b" ".join(words[part]), 1) for part in parts]
+    return _table(COUNTS, lang=lang, chunk=chunk, block=[int(block[x.start]) for x in parts], words=sent, n=[_packed(n[x]) for x in parts])
+
+
+def _pairs(sequence: np.ndarray, blocks: int) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of neighbours in a sequence, by block, and where each pair of neighbours is and which it is."""
+    both = np.flatnonzero((sequence[:-1] > 0) & (sequence[1:] > 0))
+    a, b, n, which = count_pairs(sequence[both], sequence[both + 1])
+    mixed = (a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (b.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+    block = (mixed ^ (mixed >> np.uint64(32))) % np.uint64(blocks)
+    order = np.lexsort((b, a, block))
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return block[order], a[order], b[order], n[order], both, places[which]
+
 
+def _pair_counts(blocks: int, lang: str, chunk: int, sequence: np.ndarray, words: None) -> pa.Table:
+    """A chunk's distinct pairs and their counts, one row for each block."""
+    block, a, b, n, _, _ = _pairs(sequence, blocks)
+    parts = _parts(block)
+    sent = {"a": [_packed(np.diff(a[x], prepend=0)) for x in parts], "b": [_packed(b[x]) for x in parts], "n": [_packed(n[x]) for x in parts]}
+    return _table(COUNTS, lang=lang, chunk=chunk, block=[int(block[x.start]) for x in parts], **sent)
 
-def by_frequency(numbers: DataFrame, keys: list[str], min_count: int, path: str) -> DataFrame:
-    """Give what occurs ``min_count`` times or more in all chunks an ``id``; ids rise as frequencies fall.
 
-    Keeps one row for each chunk that has it, with the chunk's own ``number``
-    for it. ``n`` is the total, and ``first`` is true on one row of each id. The
-    result is stored at ``path``.
-    Ids of different tasks are far apart and those of one task in a row.
+def _numbers(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [_unpacked(x.as_py()).astype(np.int64) for x in column]
+
+
+def _add_up(table: pa.Table, blocks: int, min_count: int) -> pa.Table:
+    """What is frequent in a block, with its id and count, and for each chunk the ranks of all it has sent, 0 if rare.
+
+    Ids rise as frequencies fall, and those of different blocks differ.
     """
+    counts = _numbers(table["n"])
+    if table["words"].null_count:
+        a, b = np.concatenate([np.cumsum(x) for x in _numbers(table["a"])]), np.concatenate(_numbers(table["b"]))
+        seconds, second = np.unique(b, return_inverse=True)
+        pairs, at = np.unique(a * len(seconds) + second, return_inverse=True)
+    else:
+        sent = pa.concat_arrays([pa.array(zlib.decompress(x.as_py()).split(b" "), pa.large_binary()) for x in table["words"]])
+        coded = sent.dictionary_encode()
+        words, at = coded.dictionary, coded.indices.to_numpy()
+    total = np.zeros(at.max(initial=-1) + 1, np.int64)
+    np.add.at(total, at, np.concatenate(counts))
+    often = np.flatnonzero(total >= min_count)
+    often = often[np.argsort(-total[often], kind="stable")]
+    ranks = np.zeros(len(total), np.int64)
+    ranks[often] = np.arange(1, len(often) + 1)
+    lang, block = table["lang"][0].as_py(), table["block"][0].as_py()
+    if table["words"].null_count:
+        keys = {"a": pairs[often] // len(seconds), "b": seconds[pairs[often] % len(seconds)]}
+    else:
+        keys = {"word": words.take(pa.array(often))}
+    found = _table(ANSWERS, lang=lang, id=_ids(ranks[often], block, blocks), n=total[often], **keys)
+    answers = [_packed(x) for x in np.split(ranks[at], np.cumsum([len(x) for x in counts])[:-1])]
+    return pa.concat_tables([found, _table(ANSWERS, lang=lang, chunk=table["chunk"].combine_chunks(), block=block, ranks=answers)])
+
+
+def _ids(ranks: np.ndarray, block: int, blocks: int) -> np.ndarray:
+    """Ids from 1 on of a block's ranks; 0 stays 0."""
+    return np.where(ranks > 0, (ranks - 1) * blocks + block + 1, 0)
+
+
+def _renumber(chunk: pa.Table, answers: pa.Table, blocks: int, pairs: bool) -> pa.Table:
+    """The chunk as a sequence of the ids of its frequent words or pairs; others are 0, of which one in a row is enough."""
+    sequence = _unpacked(chunk["sequence"][0].as_py()).astype(np.int64)
+    answers = answers.sort_by("block")
+    ids = np.concatenate([np.zeros(1, np.int64), *(_ids(x, block, blocks) for x, block in zip(_numbers(answers["ranks"]), answers["block"].to_pylist()))])
+    if pairs:
+        *_, both, which = _pairs(sequence, blocks)
+        sequence = np.zeros_like(sequence)
+        sequence[both] = which + 1
+    found = ids[sequence]
+    found = found[(found > 0) | (np.append(0, found[:-1]) > 0)]
+    return _table(CHUNKS, lang=chunk["lang"][0].as_py(), chunk=chunk["chunk"][0].as_py(), size=len(found), sequence=_packed(found))
 
-    def run(batches):
-        last, at = None, TaskContext.get().partitionId() << 33
+
+def count_in_blocks(chunks: DataFrame, blocks: int, min_count: int, counts: Callable[..., pa.Table]) -> DataFrame:
+    """Add up what ``counts`` finds in every chunk: the frequent ones with their ids, and an answer to each chunk."""
+
+    def ask(batches):
         for batch in batches:
-            key = batch["key"].to_numpy()
-            new = np.append(last is None or key[0] != last, key[1:] != key[:-1]) if len(key) else np.array([], bool)
-            ids = at + np.cumsum(new) - 1
-            last, at = (key[-1], ids[-1] + 1) if len(key) else (last, at)
-            yield batch.drop_columns("key").append_column("id", pa.array(ids)).append_column("first", pa.array(new))
-
-    total = F.sum("n").over(Window.partitionBy(*keys))
-    unordered = scratch_path(numbers.sparkSession, "frequent")
-    frequent = materialize(numbers.withColumn("n", total).where(F.col("n") >= min_count), unordered)
-    order = [F.desc("n"), *keys]
-    ranked = frequent.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("key", F.xxhash64(*keys))
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in frequent.schema)
-    found = materialize(ranked.mapInArrow(run, f"{kinds}, id long, first boolean"), path)
-    remove_path(numbers.sparkSession, unordered)
-    return found
+            for row in batch.to_pylist():
+                sequence = _unpacked(row["sequence"]).astype(np.int64)
+                yield from counts(blocks, row["lang"], row["chunk"], sequence, row["words"]).to_batches()
+
+    sent = chunks.select("lang", "chunk", "sequence", "words").mapInArrow(ask, COUNTS)
+    return sent.groupBy("lang", "block").applyInArrow(lambda table: _add_up(table, blocks, min_count), ANSWERS)
+
+
+def with_ids(chunks: DataFrame, answers: DataFrame, blocks: int, pairs: bool) -> DataFrame:
+    """Every chunk as a sequence of the ids of its frequent words or, with ``pairs``, of its frequent pairs."""
+
+    def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return _renumber(chunk, answers, blocks, pairs)
+
+    ranks = answers.where("chunk is not null").select("chunk", "block", "ranks")
+    return chunks.select("lang", "chunk", "sequence").groupBy("chunk").cogroup(ranks.groupBy("chunk")).applyInArrow(run, CHUNKS)
 
 
 def mine_phrases(
@@ -185,37 +277,28 @@ def mine_phrases(
     spark = docs.sparkSession
     scratch = scratch_path(spark, "phrases")
 
-    def frequent(keys: list[str], size: int) -> DataFrame:
-        numbers = chunks.where("number is not null").select("chunk", "number", *keys, "n")
-        return by_frequency(numbers, keys, min_count, f"{scratch}/frequent-{size}")
-
     chunks = materialize(chunks_of_words(docs, lang_col, text_col), f"{scratch}/chunks-1")
-    words_of = materialize(chunks.where("number is not null").groupBy("lang").agg(F.sum("n").alias("n")), f"{scratch}/words")
-    found = frequent(["lang", "word"], 1)
+    words_of = materialize(chunks.groupBy("lang").agg(F.sum("size").alias("n")), f"{scratch}/words")
+    blocks = (words_of.agg(F.sum("n")).first()[0] or 0) // BLOCK + 1
+    answers = materialize(count_in_blocks(chunks, blocks, min_count, _word_counts), f"{scratch}/answers-1")
     each = F.array("n")
     shorter = materialize(
-        found.where("first").select("id", "lang", F.array("word").alias("words"), each.alias("firsts"), each.alias("lasts")),
+        answers.where("id is not null").select("lang", "id", F.array("word").alias("words"), each.alias("firsts"), each.alias("lasts")),
         f"{scratch}/phrases-1",
     )
     levels = []
     for size in range(2, max_words + 1):
-        ids = found.select("chunk", "number", "id")
-        sequences = chunks.where("sequence is not null").select("chunk", "sequence")
-        chunks = materialize(
-            sequences.groupBy("chunk")
-            .cogroup(ids.groupBy("chunk"))
-            .applyInArrow(_longer, "chunk long, sequence binary, number long, a long, b long, n long"),
-            f"{scratch}/chunks-{size}",
-        )
-        for used in ("chunks", "frequent"):
+        chunks = materialize(with_ids(chunks, answers, blocks, pairs=size > 2), f"{scratch}/chunks-{size}")
+        for used in ("chunks", "answers"):
             remove_path(spark, f"{scratch}/{used}-{size - 1}")
-        found = frequent(["a", "b"], size)
-        left = shorter.select(F.col("id").alias("a"), "lang", F.col("words").alias("start"), "firsts")
-        right = shorter.select(F.col("id").alias("b"), F.array(F.element_at("words", -1)).alias("end"), "lasts")
+        answers = materialize(count_in_blocks(chunks, blocks, min_count, _pair_counts), f"{scratch}/answers-{size}")
+        left = shorter.select("lang", F.col("id").alias("a"), F.col("words").alias("start"), "firsts")
+        right = shorter.select("lang", F.col("id").alias("b"), F.array(F.element_at("words", -1)).alias("end"), "lasts")
         shorter = materialize(
-            found.where("first")
-            .join(left, "a")
-            .join(right, "b")
+            answers.where("id is not null")
+            .select("lang", "id", "a", "b", "n")
+            .join(left, ["lang", "a"])
+            .join(right, ["lang", "b"])
             .select(
                 "id", "a", "b", "lang", F.concat("start", "end").alias("words"),
                 F.concat("firsts", each).alias("firsts"), F.concat("lasts", each).alias("lasts"),
@@ -223,7 +306,7 @@ def mine_phrases(
             f"{scratch}/phrases-{size}",
         )
         levels.append(shorter)
-    for used in ("chunks", "frequent"):
+    for used in ("chunks", "answers"):
         remove_path(spark, f"{scratch}/{used}-{max_words}")
 
     kept = []
@@ -231,9 +314,9 @@ def mine_phrases(
         phrases = level.withColumn("n", F.element_at("firsts", -1))
         if longer is not None:
             times = F.element_at("firsts", -1).alias("inside")
-            around = longer.select(F.col("a").alias("id"), times).unionByName(longer.select(F.col("b").alias("id"), times))
-            most = around.groupBy("id").agg(F.max("inside").alias("inside"))
-            phrases = phrases.join(most, "id", "left").where("inside is null or inside < n").drop("inside")
+            around = longer.select("lang", F.col("a").alias("id"), times).unionByName(longer.select("lang", F.col("b").alias("id"), times))
+            most = around.groupBy("lang", "id").agg(F.max("inside").alias("inside"))
+            phrases = phrases.join(most, ["lang", "id"], "left").where("inside is null or inside < n").drop("inside")
         kept.append(phrases.select("lang", "words", "firsts", "lasts", F.col("n").alias("a")))
     phrases = kept[0]
     for level in kept[1:]:
