@@ -17,7 +17,7 @@ from wayfare.llm.packing import pack
 from wayfare.llm.personal_data import learn_spans, mask_personal_data, with_candidates
 from wayfare.llm.quality_rules import keep_good_documents, learn_rules
 from wayfare.llm.simhash import drop_near_duplicates
-from wayfare.session import materialize, scratch_path
+from wayfare.session import materialize, remove_path, scratch_path
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,8 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; each stage's result is stored for the next."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """Apply all stages to the documents of a folder; each stage's result is stored until the next one's is."""
+    docs, before = spark.read.parquet(f"{tables_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), scratch_path(spark, name.replace(" ", "-")))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        docs = materialize(stage(spark, docs, tables_dir), path)
+        if before:
+            remove_path(spark, before)
+        before = path
     return docs
