@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfare.plans import routing
-from wayfare.operators.routes import KMeansParams, fit_route_centers, route_costs, score_routes
+from wayfare.operators.routes import KMeansParams, fit_route_centers, packed_points, route_costs, score_routes
 from wayfare.plans.routing import label_routes
 from wayfare.plans.tables import Tables
 
@@ -122,6 +122,16 @@ def test_rare_points_get_centers_beside_a_busy_one(spark):
     assert centers.select("cluster", F.col("center")[0]).distinct().count() == 5
 
 
+def test_points_are_measured_in_blocks_of_a_region(spark):
+    # Made-up trips in two regions; one block holds thousands of them.
+    trips = spark.range(50_000).coalesce(1).selectExpr(
+        "id", "if(id % 5 = 0, 'A', 'B') as region", "id / 7 as origin_x", "1D as origin_y", "2D as destination_x", "3D as destination_y"
+    )
+    blocks = packed_points(trips, [5], KMeansParams()).selectExpr("region", "cast(octet_length(points) / 32 as long) as n", "octet_length(draws5) / 8 as draws").collect()
+    assert len(blocks) == 4 and all(b.n == b.draws for b in blocks)
+    assert {r: sum(b.n for b in blocks if b.region == r) for r in "AB"} == {"A": 10_000, "B": 40_000}
+
+
 def test_route_counts_follow_from_their_centers(spark, fitted, tables_small):
     _, _, pts, _ = fitted
     cols = ["origin_x", "origin_y", "destination_x", "destination_y"]

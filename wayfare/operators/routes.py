@@ -4,7 +4,9 @@ A trip is a point (origin_x, origin_y, destination_x, destination_y) in raw
 degrees. A route model is a small table of centers, ``(region, cluster,
 center ARRAY<DOUBLE>)``, and a trip's route is its region's nearest center.
 
-The fit runs every region at once, as ordinary DataFrame passes over the trips:
+The fit runs every region at once, as DataFrame passes over the trips. They are
+packed into blocks of one region each, so a pass joins a block, not each trip,
+with the region's centers and measures it with array arithmetic:
 
 * **Candidates.** Every pass measures each trip's distance to its region's
   candidates so far and draws new ones among all trips, far trips more likely
@@ -15,22 +17,21 @@ The fit runs every region at once, as ordinary DataFrame passes over the trips:
   it, weighted by their number. These few weighted points a region are reduced
   to k centers by the best of several k-means++ starts.
 * **Lloyd iterations** run over every usable trip: assign each point to its
-  nearest center and average per (region, cluster), a partial aggregation, so a
-  region holding a third of the trips is summed by every task before the
-  shuffle. Regions that have settled leave the later passes.
+  nearest center and average per (region, cluster). Every block is summed before
+  the shuffle, also in a region that holds a third of the trips. Regions that have settled leave the later passes.
 * Clusters are numbered by ascending center, compared value by value, so labels
   do not depend on partitioning or on the random draw.
 
-Every pass writes its small model as a Parquet table in the shared checkpoint
-folder, which cuts the lineage. Several k are fitted in the same passes.
+The blocks and every pass's small model are Parquet tables in the shared
+checkpoint folder, which cuts the lineage. Several k are fitted in the same passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +45,10 @@ CENTER = ["c0", "c1", "c2", "c3"]
 # Largest number of centers that is broadcast to every task (about 50 bytes each).
 MAX_BROADCAST_CENTERS = 500_000
 
+# Points in a block at most (some 80 bytes each), and points that a task sorts into blocks at a time.
+BLOCK_POINTS = 16_384
+HELD_POINTS = 1_000_000
+
 
 @dataclass(frozen=True)
 class KMeansParams:
@@ -63,81 +68,204 @@ def route_label(cluster: Column) -> Column:
     return F.concat(F.lit("route-"), (cluster + 1).cast("string"))
 
 
-def usable_points(trips: DataFrame) -> DataFrame:
+def usable_points(trips: DataFrame, seed: int, passes: int) -> DataFrame:
     """Trips that can be fitted: a region and four known coordinates.
 
-    ``salt`` identifies the row (its id when there is one) and feeds the
-    hash-based random draws, which then do not depend on partitioning.
+    ``draws0`` and so on hold a uniform draw in (0, 1] for each pass. They are
+    hashes of the row (with its id when there is one), so they do not depend on
+    partitioning.
     """
     cond = F.col("region").isNotNull()
     for c in POINT_COLUMNS:
         cond = cond & F.col(c).isNotNull()
     salt = F.col("id") if "id" in trips.columns else F.monotonically_increasing_id()
+    hashes = [F.xxhash64(F.lit(seed + i), salt.cast("long"), "region", *POINT_COLUMNS) for i in range(passes + 1)]
     return trips.where(cond).select(
         "region",
         *[F.col(src).alias(dst) for src, dst in zip(POINT_COLUMNS, COORDS)],
-        salt.cast("long").alias("salt"),
+        *[((F.pmod(h, F.lit(1 << 52)) + 1).cast("double") / float(1 << 52)).alias(f"draws{i}") for i, h in enumerate(hashes)],
     )
 
 
-def _uniform(seed: int) -> Column:
-    """A uniform draw in (0, 1] from the row's salt and coordinates."""
-    h = F.xxhash64(F.lit(seed), F.col("salt"), "region", *COORDS)
-    return (F.pmod(h, F.lit(1 << 52)) + 1).cast("double") / float(1 << 52)
+def _pack_points(passes: int) -> Callable:
+    """Blocks of one region's points: coordinates and draws as packed arrays, and the point with the lowest draw."""
+    block_points, held_points = BLOCK_POINTS, HELD_POINTS
+    names = [f"draws{i}" for i in range(passes + 1)]
+
+    def pack(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        def blocks(held):
+            table = pa.Table.from_batches(held).combine_chunks()
+            region = table["region"].combine_chunks().dictionary_encode()
+            codes = region.indices.to_numpy()
+            order = np.lexsort((table["draws0"].to_numpy(), codes))
+            points = np.stack([table[x].to_numpy()[order] for x in COORDS])
+            draws = {name: table[name].to_numpy()[order] for name in names}
+            ends = np.bincount(codes).cumsum()
+            cuts = [(i, start, min(start + block_points, end)) for i, end in enumerate(ends) for start in range(ends[i - 1] if i else 0, end, block_points)]
+            starts = [start for _, start, _ in cuts]
+            return pa.RecordBatch.from_arrays(
+                [
+                    region.dictionary.take(pa.array([i for i, _, _ in cuts])),
+                    pa.array(draws["draws0"][starts]),
+                    *[pa.array(x[starts]) for x in points],
+                    pa.array([points[:, start:end].tobytes() for _, start, end in cuts], pa.binary()),
+                    *[pa.array([d[start:end].tobytes() for _, start, end in cuts], pa.binary()) for d in draws.values()],
+                ],
+                ["region", "draw", *CENTER, "points", *names],
+            )
 
+        held, rows = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+                rows += batch.num_rows
+            if rows >= held_points:
+                yield blocks(held)
+                held, rows = [], 0
+        if held:
+            yield blocks(held)
 
-def _sq_dist(center: Column) -> Column:
-    terms = [(F.col(x) - center[c]) * (F.col(x) - center[c]) for x, c in zip(COORDS, CENTER)]
-    return terms[0] + terms[1] + terms[2] + terms[3]
+    return pack
 
 
-def _centers_by_region(centers: DataFrame, *keys: str) -> DataFrame:
-    """One row per region holding its centers as ``array<struct<cluster, c0..c3>>``."""
-    return centers.groupBy("region", *keys).agg(
-        F.array_sort(F.collect_list(F.struct("cluster", *CENTER))).alias("cs")
-    )
+def _passes(ks: list[int], p: KMeansParams) -> int:
+    """Passes that draw candidates: enough for the largest k, as each finds one at least."""
+    return max(p.passes, max(ks) - 1)
+
+
+def packed_points(trips: DataFrame, ks: list[int], p: KMeansParams) -> DataFrame:
+    """The usable points in blocks of one region each, so that a pass joins and measures whole blocks."""
+    passes = _passes(ks, p)
+    draws = ", ".join(f"draws{i} binary" for i in range(passes + 1))
+    schema = f"region string, draw double, c0 double, c1 double, c2 double, c3 double, points binary, {draws}"
+    return usable_points(trips, p.seed, passes).mapInArrow(_pack_points(passes), schema).repartition("region", "draw")
+
+
+def _over_blocks(blocks: DataFrame, model: DataFrame, measure: Callable, schema: str, draw: int = 0) -> DataFrame:
+    """Apply ``measure`` to each block and its region's centers; the rows it gives get the region.
+
+    ``model`` is a stored table with a row for each center. It is broadcast when
+    the number of its centers allows, else joined by a shuffle on region.
+    ``measure(points, draws, centers)`` gets arrays, the centers as a dictionary
+    by column name in the order of ``k`` and ``cluster``, and returns columns.
+    ``draw`` is the number of the pass whose draws it gets.
+    """
+    values = [c for c in model.columns if c not in ("region", "k", "cluster")]
+    by_region = model.groupBy("region").agg(F.array_sort(F.collect_list(F.struct("k", "cluster", *values))).alias("cs"))
+    by_region = F.broadcast(by_region) if model.count() <= MAX_BROADCAST_CENTERS else by_region
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            found, sizes = [], []
+            for points, draws, cs in zip(batch["points"], batch["draws"], batch["cs"]):
+                fields = zip(["k", "cluster", *values], cs.values.flatten())
+                centers = {name: field.to_numpy(zero_copy_only=False) for name, field in fields}
+                draws = np.frombuffer(draws.as_buffer())
+                columns = measure(np.frombuffer(points.as_buffer()).reshape(4, -1), draws, centers)
+                found.append(columns)
+                sizes.append(len(columns[0]))
+            if found:
+                regions = batch["region"].take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+                yield pa.RecordBatch.from_arrays([regions, *[pa.array(np.concatenate(c)) for c in zip(*found)]], ["region", *names])
+
+    return blocks.select("region", "points", F.col(f"draws{draw}").alias("draws")).join(by_region, "region").mapInArrow(run, f"region string, {schema}")
+
+
+def _measures() -> tuple[Callable, Callable]:
+    """Array functions for use in tasks. They are nested so that Spark sends their code along."""
+
+    def two_nearest(points, centers):
+        """For each point the position of its nearest center, the lowest on ties, and the squared distances to the nearest two."""
+        import numpy as np
 
+        at = np.zeros(points.shape[1], dtype="int64")
+        first, second = np.full((2, points.shape[1]), np.inf)
+        for i, center in enumerate(np.stack([centers[c] for c in CENTER], 1)):
+            d2 = ((points - center[:, None]) ** 2).sum(0)
+            np.putmask(at, d2 < first, i)
+            second = np.fmin(second, np.fmax(first, d2))
+            first = np.fmin(first, d2)
+        return at, first, second
 
-def _distances() -> Column:
-    """Squared distance to each center of ``cs`` as ``array<struct<d2, cluster>>``."""
-    return F.transform("cs", lambda c: F.struct(_sq_dist(c).alias("d2"), c["cluster"].alias("cluster")))
+    def models(centers):
+        """The positions of each k's centers."""
+        import numpy as np
 
+        for k in np.unique(centers["k"]):
+            yield k, {name: values[centers["k"] == k] for name, values in centers.items()}
 
-def _nearest() -> Column:
-    """The nearest center of ``cs`` as ``struct(d2, cluster)``; lowest cluster on ties."""
-    return F.array_min(_distances())
+    return two_nearest, models
 
 
-def _with_model(points: DataFrame, model: DataFrame) -> DataFrame:
-    """Each point once per model of its region. The stored model is broadcast
-    when the number of its centers allows, else joined by a shuffle on region."""
-    centers = model.agg(F.sum(F.size("cs"))).first()[0] or 0
-    return points.join(F.broadcast(model) if centers <= MAX_BROADCAST_CENTERS else model, "region")
+def _means(blocks: DataFrame, model: DataFrame) -> DataFrame:
+    """Number and mean of the points nearest to each center: ``(region, k, cluster, n, x0..x3)``."""
+    two_nearest, models = _measures()
 
+    def sums(points, _, centers):
+        import numpy as np
 
-def _candidates(points: DataFrame, passes: int, p: KMeansParams, folder: str) -> DataFrame:
-    """Points of each region that represent its trips, as ``(region, cs)``."""
-    point = F.struct(*[F.col(x).alias(c) for x, c in zip(COORDS, CENTER)])
+        found = []
+        for k, own in models(centers):
+            at, size = two_nearest(points, own)[0], len(own["cluster"])
+            n = np.bincount(at, minlength=size)
+            found.append([np.full(size, k), own["cluster"], n, *[np.bincount(at, x, size) for x in points]])
+        return [np.concatenate(c) for c in zip(*found)]
 
-    def numbered(found: Column) -> Column:
-        return F.transform(found, lambda c, i: F.struct(i.alias("cluster"), *[c[x].alias(x) for x in CENTER]))
+    parts = _over_blocks(blocks, model, sums, "k int, cluster int, n long, x0 double, x1 double, x2 double, x3 double")
+    means = [(F.sum(x) / F.sum("n")).alias(x) for x in COORDS]
+    return parts.where("n > 0").groupBy("region", "k", "cluster").agg(F.sum("n").alias("n"), *means)
 
-    first = points.groupBy("region").agg(F.min_by(point, _uniform(p.seed)).alias("first"))
-    model = first.select("region", numbered(F.array("first")).alias("cs"), F.lit(None).cast("double").alias("cost"))
+
+def _candidates(blocks: DataFrame, passes: int, p: KMeansParams, folder: str) -> DataFrame:
+    """Points of each region that represent its trips, as ``(region, k, cluster, c0..c3)``."""
+    two_nearest, _ = _measures()
+    draws_a_pass = p.draws
+
+    def far_points(points, draws, centers):
+        import numpy as np
+
+        d2 = two_nearest(points, centers)[1]
+        # The region's cost in the pass before is at least today's, so it bounds the expected draws.
+        drawn = (d2 > 0) & (draws * centers["cost"][0] <= draws_a_pass * d2)
+        picks = np.flatnonzero(drawn)
+        if d2.max() > 0:
+            picks = np.append(picks, np.lexsort((*points[::-1], d2))[-1])
+        cost = np.zeros(len(picks))
+        cost[-1:] = d2.sum()
+        return [*points[:, picks], d2[picks], cost, drawn[picks]]
+
+    point = F.struct(*CENTER)
+    first = blocks.groupBy("region").agg(F.min_by(point, F.struct("draw", point)).alias("first"))
+    model = first.select("region", F.lit(0).alias("k"), F.lit(0).alias("cluster"), "first.*", F.lit(float("inf")).alias("cost"))
     model = materialize(model, f"{folder}/candidates-0")
     for i in range(1, passes + 1):
-        far = _with_model(points, model).withColumn("d2", _nearest()["d2"]).where("d2 > 0")
-        # The region's cost in the pass before is at least today's, so it bounds the expected draws.
-        drawn = F.when(_uniform(p.seed + i) * F.col("cost") <= p.draws * F.col("d2"), point)
+        schema = "c0 double, c1 double, c2 double, c3 double, d2 double, cost double, drawn boolean"
+        far = _over_blocks(blocks, model, far_points, schema, i)
         found = far.groupBy("region").agg(
-            F.sum("d2").alias("cost"), F.array_union(F.collect_set(drawn), F.array(F.max_by(point, F.struct("d2", point)))).alias("found")
+            F.sum("cost").alias("cost"),
+            F.array_union(F.collect_set(F.when(F.col("drawn"), point)), F.array(F.max_by(point, F.struct("d2", point)))).alias("found"),
         )
-        known = F.transform("cs", lambda c: F.struct(*[c[x].alias(x) for x in CENTER]))
-        grown = model.drop("cost").join(found, "region", "left").select(
-            "region", numbered(F.concat(known, F.coalesce(F.array_sort("found"), F.array().cast(found.schema["found"].dataType)))).alias("cs"), "cost"
-        )
-        model = materialize(grown, f"{folder}/candidates-{i}")
-    return model.select("region", "cs")
+        known = model.groupBy("region").agg(F.array_sort(F.collect_list(F.struct("cluster", *CENTER))).alias("known"))
+        known = known.withColumn("known", F.transform("known", lambda c: F.struct(*[c[x].alias(x) for x in CENTER])))
+        # A region without far points has all its candidates and draws no more.
+        every = F.when(F.col("found").isNull(), F.col("known")).otherwise(F.concat("known", F.array_sort("found")))
+        grown = known.join(found, "region", "left").select("region", F.coalesce("cost", F.lit(float("inf"))).alias("cost"), F.posexplode(every).alias("cluster", "c"))
+        model = materialize(grown.select("region", F.lit(0).alias("k"), "cluster", "c.*", "cost"), f"{folder}/candidates-{i}")
+    return model.drop("cost")
+
+
+def _centers_by_region(centers: DataFrame, *keys: str) -> DataFrame:
+    """One row per region holding its centers as ``array<struct<cluster, c0..c3>>``."""
+    return centers.groupBy("region", *keys).agg(
+        F.array_sort(F.collect_list(F.struct("cluster", *CENTER))).alias("cs")
+    )
 
 
 def _reduce_candidates(ks: list[int], seed: int, n_init: int):
@@ -187,53 +315,47 @@ def _reduce_candidates(ks: list[int], seed: int, n_init: int):
     return reduce
 
 
-def _starting_models(points: DataFrame, ks: list[int], p: KMeansParams, folder: str) -> DataFrame:
-    """Starting centers ``(region, k, cs)``; fewer than k where a region has fewer distinct points."""
-    candidates = _candidates(points, max(p.passes, max(ks) - 1), p, folder)
-    weighted = (
-        _with_model(points, candidates)
-        .groupBy("region", _nearest()["cluster"].alias("candidate"))
-        .agg(*[F.avg(x).alias(c) for x, c in zip(COORDS, CENTER)], F.count(F.lit(1)).alias("n"))
-    )
+def _starting_models(blocks: DataFrame, ks: list[int], p: KMeansParams, folder: str) -> DataFrame:
+    """Starting centers ``(region, k, cluster, c0..c3)``; fewer than k where a region has fewer distinct points."""
+    candidates = _candidates(blocks, _passes(ks, p), p, folder)
+    weighted = _means(blocks, candidates).select("region", "n", *[F.col(x).alias(c) for x, c in zip(COORDS, CENTER)])
     # Few bytes but much work a region: an explicit partition count keeps
     # adaptive execution from packing all regions into one task.
-    spread = 4 * points.sparkSession.sparkContext.defaultParallelism
+    spread = 4 * blocks.sparkSession.sparkContext.defaultParallelism
     schema = "region string, k int, cluster int, c0 double, c1 double, c2 double, c3 double"
     centers = weighted.repartition(spread, "region").groupBy("region").applyInPandas(
         _reduce_candidates(ks, p.seed, p.n_init), schema
     )
-    return materialize(_centers_by_region(centers, "k"), f"{folder}/start")
+    return materialize(centers, f"{folder}/start")
 
 
-def _lloyd_step(points: DataFrame, model: DataFrame) -> DataFrame:
-    """One Lloyd iteration; returns the new models with ``shift``, the largest squared move."""
+def _lloyd_step(blocks: DataFrame, model: DataFrame) -> DataFrame:
+    """One Lloyd iteration; returns the new centers with ``shift``, the largest squared move in their model."""
     keys = ["region", "k", "cluster"]
-    assigned = _with_model(points, model).select("region", "k", *COORDS, _nearest()["cluster"].alias("cluster"))
-    means = assigned.groupBy(*keys).agg(*[F.avg(x).alias(x) for x in COORDS])
     moved = [F.coalesce(x, c) for x, c in zip(COORDS, CENTER)]  # a center without trips stays
+    move = sum((m - F.col(c)) ** 2 for m, c in zip(moved, CENTER))
     return (
-        model.select("region", "k", F.inline("cs"))
-        .join(means, keys, "left")
-        .select(*keys, *[m.alias(c) for m, c in zip(moved, CENTER)], sum((m - F.col(c)) ** 2 for m, c in zip(moved, CENTER)).alias("move"))
-        .groupBy("region", "k")
-        .agg(F.array_sort(F.collect_list(F.struct("cluster", *CENTER))).alias("cs"), F.max("move").alias("shift"))
+        model.join(_means(blocks, model), keys, "left")
+        .select(*keys, *[m.alias(c) for m, c in zip(moved, CENTER)], move.alias("move"))
+        .withColumn("shift", F.max("move").over(Window.partitionBy("region", "k")))
+        .drop("move")
     )
 
 
-def fit_models(points: DataFrame, ks: list[int], p: KMeansParams) -> DataFrame:
+def fit_models(blocks: DataFrame, ks: list[int], p: KMeansParams) -> DataFrame:
     """k-means for every region and every k of ``ks``: ``(region, k, cluster, c0..c3)``."""
-    spark = points.sparkSession
+    spark = blocks.sparkSession
     folder = scratch_path(spark, "kmeans")
-    model = _starting_models(points, ks, p, folder)
+    model = _starting_models(blocks, ks, p, folder)
     settled = []
     for i in range(p.max_iter):
-        step = materialize(_lloyd_step(points, model), f"{folder}/iter-{i}")
+        step = materialize(_lloyd_step(blocks, model), f"{folder}/iter-{i}")
         moving = F.col("shift") > p.tol * p.tol
         settled.append(step.where(~moving) if i + 1 < p.max_iter else step)
-        model = step.where(moving)
+        model = step.where(moving).drop("shift")
         if model.isEmpty():
             break
-    centers = reduce(DataFrame.unionByName, settled).select("region", "k", F.inline("cs"))
+    centers = reduce(DataFrame.unionByName, settled).drop("shift")
     order = Window.partitionBy("region", "k").orderBy(*CENTER)
     result = materialize(centers.withColumn("cluster", (F.row_number().over(order) - 1).cast("int")), f"{folder}-centers")
     remove_path(spark, folder)
@@ -248,11 +370,12 @@ def fit_route_centers(trips: DataFrame, params: KMeansParams | None = None) -> D
     fewer than k distinct points gets one center for each.
     """
     p = params or KMeansParams()
-    points = usable_points(trips).persist(StorageLevel.MEMORY_AND_DISK)
+    folder = scratch_path(trips.sparkSession, "points")
+    blocks = materialize(packed_points(trips, [p.k], p), folder)
     try:
-        return fit_models(points, [p.k], p).select("region", "cluster", F.array(*CENTER).alias("center"))
+        return fit_models(blocks, [p.k], p).select("region", "cluster", F.array(*CENTER).alias("center"))
     finally:
-        points.unpersist()
+        remove_path(trips.sparkSession, folder)
 
 
 def compare_route_counts(trips: DataFrame, ks: list[int], params: KMeansParams | None = None) -> DataFrame:
@@ -263,24 +386,30 @@ def compare_route_counts(trips: DataFrame, ks: list[int], params: KMeansParams |
     nearest and second nearest center. ``best`` marks the region's highest
     silhouette, the smallest k on ties.
     """
-    points = usable_points(trips).persist(StorageLevel.MEMORY_AND_DISK)
+    p = params or KMeansParams()
+    two_nearest, by_k = _measures()
+
+    def quality(points, _, centers):
+        import numpy as np
+
+        found = []
+        for k, own in by_k(centers):
+            _, a, b = two_nearest(points, own)
+            a_b = np.sqrt(np.divide(a, b, out=np.ones_like(a), where=b > 0))
+            found.append((k, len(a), a.sum(), (1 - a_b).sum()))
+        return [np.array(c) for c in zip(*found)]
+
+    folder = scratch_path(trips.sparkSession, "points")
+    blocks = materialize(packed_points(trips, ks, p), folder)
     try:
-        models = _centers_by_region(fit_models(points, ks, params or KMeansParams()), "k").where(F.size("cs") == F.col("k"))
-        near = F.array_sort(_distances())
-        a, b = F.sqrt(F.col("near")[0]["d2"]), F.sqrt(F.col("near")[1]["d2"])
-        fits = (
-            _with_model(points, models)
-            .withColumn("near", near)
-            .groupBy("region", "k")
-            .agg(
-                F.count(F.lit(1)).alias("points"),
-                F.sum(F.col("near")[0]["d2"]).alias("cost"),
-                F.avg(F.when(b > 0, (b - a) / b).otherwise(0.0)).alias("silhouette"),
-            )
+        models = _centers_by_region(fit_models(blocks, ks, p), "k").where(F.size("cs") == F.col("k"))
+        parts = _over_blocks(blocks, models.select("region", "k", F.inline("cs")), quality, "k int, points long, cost double, silhouette double")
+        fits = parts.groupBy("region", "k").agg(
+            F.sum("points").alias("points"), F.sum("cost").alias("cost"), (F.sum("silhouette") / F.sum("points")).alias("silhouette")
         )
         found = materialize(fits.join(models, ["region", "k"]), scratch_path(trips.sparkSession, "route-counts"))
     finally:
-        points.unpersist()
+        remove_path(trips.sparkSession, folder)
     rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("silhouette"), "k"))
     centers = F.transform("cs", lambda c: F.array(*[c[x] for x in CENTER])).alias("centers")
     return found.select("region", "k", "points", centers, "cost", "silhouette", (rank == 1).alias("best"))
