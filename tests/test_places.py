@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfare.operators.density import dense_routes
-from wayfare.operators.nearest import nearest_boxes
+from wayfare.operators.nearest import boxes_to_compare, nearest_boxes
 from wayfare.plans import boxes, cleaning, places, regions
 from wayfare.plans.tables import Tables
 from wayfare.schemas import POINT_COLUMNS, TRIPS
@@ -32,6 +32,20 @@ def test_nearest_box_equals_all_pairs(spark, tables_odd):
     assert nearest_boxes(t.trips, t.bounding_boxes.where("false"), "origin_x", "origin_y").count() == 0
 
 
+def test_far_points_meet_few_boxes(spark):
+    grid = [(100 * i + j, i / 4, j / 4, i / 4 + 0.1, j / 4 + 0.1) for i in range(30) for j in range(30)]
+    grid += [(9000 + i, *box[1:]) for i, box in enumerate(grid[:50])]  # copies, of which the lowest id counts
+    boxes = spark.createDataFrame(grid, "id long, x_min double, y_min double, x_max double, y_max double")
+    places = [(-90.0, 3.2), (58.0, -40.0), (0.0, 500.0), (3.15, 3.2), (-0.01, -0.01), (7.6, 7.35), (60.0, 60.0)]
+    points = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "n long, x double, y double")
+    found = {r.n: (r.bounding_box_id, r.distance) for r in nearest_boxes(points, boxes, "x", "y").collect()}
+    for i, (x, y) in enumerate(places):
+        distance, nearest = min((math.sqrt(max(a - x, x - c, 0) ** 2 + max(b - y, y - d, 0) ** 2), n) for n, a, b, c, d in grid)
+        assert found[i] == (nearest, pytest.approx(distance))
+    lists, _ = boxes_to_compare(points, boxes.where("id < 9000"), "x", "y")
+    assert max(len(r.boxes) for r in lists.collect()) <= 60
+
+
 def trips_at(spark, points, region="A"):
     return spark.createDataFrame([(i, region, *map(float, p), None, None) for i, p in enumerate(points)], TRIPS)
 
