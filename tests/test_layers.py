@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from wayfare.plans import layers
+from wayfare.plans import layers, refresh
 from wayfare.plans.tables import Tables
 from wayfare.schemas import TRIPS
 from wayfare.sources import versions
@@ -176,3 +176,15 @@ def test_a_withdrawn_run_leaves_no_trace(spark, tmp_path, stop):
     assert _regions(layers.undo_run_job(raw, transformed, spark)) == [(1, "C"), (2, "B")]
     assert _regions(layers.undo_run_job(raw, transformed, spark)) == [(1, "A"), (2, "B")]
     assert _regions(layers.undo_run_job(raw, transformed, spark)) == []
+
+
+def test_refresh_does_not_read_its_layers_of_small_files(spark, tables_tiny, work, monkeypatch):
+    t = Tables(spark, tables_tiny)
+    read, paths = versions.VersionedTable.read, []
+    monkeypatch.setattr(versions.VersionedTable, "read", lambda table, *number: paths.append(table.path) or read(table, *number))
+    report = refresh.refresh(t.trips, t.bounding_boxes, _raw(spark, tables_tiny, work), f"{work}/lake", RUN)
+    assert report.count() > 0
+    assert f"{work}/lake/report_weekly_average" in paths
+    assert not {f"{work}/lake/transformed", f"{work}/lake/trips_with_routes"} & set(paths)
+    monkeypatch.undo()
+    assert layers.read_transformed(spark, f"{work}/lake/transformed").count() == layers.dedup_latest(layers.read_raw(spark, f"{work}/raw")).count()

@@ -14,12 +14,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wayfare.operators.feeds import feed_fields
-from wayfare.operators.routes import KMeansParams
+from wayfare.operators.routes import KMeansParams, fit_route_centers
 from wayfare.plans.feeds import load_boxes_once_job, load_trips_once_job
-from wayfare.plans.layers import ingest_snapshot_job, read_raw, transform_job
+from wayfare.plans.layers import ingest_snapshot_job, read_raw, transform, transformed_layer
 from wayfare.plans.reports import build_weekly_report, routed_trips, write_report
-from wayfare.plans.routing import group_routes_job
+from wayfare.plans.routing import label_routes, routed_layer, save_route_model
 from wayfare.schemas import BOXES, TRIPS
+from wayfare.session import materialize, remove_path, scratch_path
 from wayfare.sources.versions import VersionedTable
 
 
@@ -31,14 +32,22 @@ def refresh(
     run_at: datetime,
     params: KMeansParams | None = None,
 ) -> DataFrame:
-    """Run every step for ``run_at`` and return the report as stored."""
+    """Run every step for ``run_at`` and return the report as stored.
+
+    The transformed and the routed layer have a small file for each of very many
+    folders. Each is written from a compact copy, which the next steps read instead.
+    """
     spark = trips.sparkSession
     ingest_snapshot_job(trips, raw_path, run_at)
-    transformed = transform_job(read_raw(spark, raw_path), f"{lake_path}/transformed")
-    routed = group_routes_job(
-        transformed, f"{lake_path}/route_model", f"{lake_path}/trips_with_routes", params
-    )
-    return write_report(build_weekly_report(routed, boxes), f"{lake_path}/report_weekly_average")
+    work = scratch_path(spark, "refresh-steps")
+    transformed = materialize(transform(read_raw(spark, raw_path)), f"{work}/transformed")
+    transformed_layer(spark, f"{lake_path}/transformed").overwrite(transformed)
+    centers = save_route_model(fit_route_centers(transformed, params), f"{lake_path}/route_model")
+    routed = materialize(label_routes(transformed, centers), f"{work}/routed")
+    routed_layer(spark, f"{lake_path}/trips_with_routes").overwrite(routed)
+    report = write_report(build_weekly_report(routed, boxes), f"{lake_path}/report_weekly_average")
+    remove_path(spark, work)
+    return report
 
 
 def refresh_from_feed(
