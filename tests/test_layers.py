@@ -109,6 +109,15 @@ def test_upsert_when_a_partition_loses_its_last_trip(spark, work):
     assert _regions(merged) == [(1, "C"), (2, ""), (3, None), (4, "D")]
 
 
+def test_upsert_writes_from_a_copy_of_the_layer(spark, work, monkeypatch):
+    layers.transform_job(layers.stamp(_trips(spark, (1, "A"), (2, "B")), RUN), work)
+    merge, read = versions.VersionedTable.merge, []
+    monkeypatch.setattr(versions.VersionedTable, "merge", lambda table, rows, *rest: read.extend(rows.inputFiles()) or merge(table, rows, *rest))
+    merged = layers.upsert_transformed_job(_trips(spark, (3, "A")), work, RUN + dt.timedelta(hours=1))
+    assert _regions(merged) == [(1, "A"), (2, "B"), (3, "A")]
+    assert read and not [name for name in read if work in name]
+
+
 def test_incremental_rerun_after_the_source_grew(spark, work):
     other = RUN - dt.timedelta(hours=1)
     layers.ingest_snapshot_job(_trips(spark, (1, "A")), work, other)

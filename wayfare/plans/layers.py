@@ -21,7 +21,7 @@ from wayfare.functions.calendar import MICROS_PER_HOUR, iso_week, ntz_micros, tr
 from wayfare.operators.joins import broadcast_if_small, same_values
 from wayfare.plans.tables import Tables
 from wayfare.schemas import RAW, TRANSFORMED, TRIP_COLUMNS
-from wayfare.session import materialize, scratch_path
+from wayfare.session import materialize, remove_path, scratch_path
 from wayfare.sources.versions import SENT_KEYS, VersionedTable
 
 VALUE_COLUMNS = [c for c in TRIP_COLUMNS if c != "id"]
@@ -178,13 +178,18 @@ def upsert_transformed_job(trips: DataFrame, transformed_path: str, run_at: date
     """
     spark = trips.sparkSession
     layer = transformed_layer(spark, transformed_path)
-    current, incoming = layer.read(), with_calendar(stamp(trips, run_at))
+    # The layer has very many small files, so they are read once.
+    copy = scratch_path(spark, "current")
+    current = materialize(layer.read(), copy)
+    incoming = with_calendar(stamp(trips, run_at))
     folders = [incoming, current.join(incoming.select("id"), "id", "left_semi")]
     touched = folders[0].select(*layer.by).unionByName(folders[1].select(*layer.by)).distinct()
     touched = materialize(touched, scratch_path(spark, "touched"))
     kept = current.join(incoming.select("id"), "id", "left_anti")
     kept = kept.join(broadcast_if_small(touched, SENT_KEYS), same_values(kept, touched, layer.by), "left_semi")
-    return layer.merge(kept.unionByName(incoming), layer.by, touched)
+    merged = layer.merge(kept.unionByName(incoming), layer.by, touched)
+    remove_path(spark, copy)
+    return merged
 
 
 def undo_run_job(raw_path: str, transformed_path: str, spark: SparkSession, run_at: datetime | None = None) -> DataFrame:
