@@ -1,11 +1,13 @@
 """Route model: k per region, nearest-center labels, centers as means, cost near the best fit."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wayfare.plans import routing
-from wayfare.operators.routes import KMeansParams, fit_route_centers, packed_points, route_costs, score_routes
+from wayfare.operators.routes import CENTER, KMeansParams, _measures, fit_route_centers, packed_points, route_costs, score_routes
 from wayfare.plans.routing import label_routes
 from wayfare.plans.tables import Tables
 
@@ -132,6 +134,21 @@ def test_points_are_measured_in_blocks_of_a_region(spark):
     assert {r: sum(b.n for b in blocks if b.region == r) for r in "AB"} == {"A": 10_000, "B": 40_000}
 
 
+def test_distances_are_measured_in_small_pieces():
+    # Made-up points on a coarse grid, so that many have two nearest centers.
+    rng = np.random.default_rng(3)
+    points, centers = rng.integers(0, 4, (4, 200_000)) / 2, {c: rng.integers(0, 4, 30) / 2 for c in CENTER}
+    two_nearest = _measures()[-2]
+    tracemalloc.start()
+    at, first, second = two_nearest(points, centers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * (at.nbytes + first.nbytes + second.nbytes)
+    d2 = ((points[:, None] - np.stack([centers[c] for c in CENTER])[:, :, None]) ** 2).sum(0)
+    assert np.array_equal(at, d2.argmin(0))
+    assert np.array_equal([first, second], np.sort(d2, 0)[:2])
+
+
 def test_route_counts_follow_from_their_centers(spark, fitted, tables_small):
     _, _, pts, _ = fitted
     cols = ["origin_x", "origin_y", "destination_x", "destination_y"]

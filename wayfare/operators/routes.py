@@ -178,20 +178,44 @@ def _over_blocks(blocks: DataFrame, model: DataFrame, measure: Callable, schema:
     return blocks.select("region", "points", F.col(f"draws{draw}").alias("draws")).join(by_region, "region").mapInArrow(run, f"region string, {schema}")
 
 
-def _measures() -> tuple[Callable, Callable]:
+def _measures() -> tuple[Callable, Callable, Callable]:
     """Array functions for use in tasks. They are nested so that Spark sends their code along."""
 
+    def distances(points, centers):
+        """Squared distances in pieces small enough for a core's cache: a slice of the points, the first center's position, a row for each center."""
+        import numpy as np
+
+        found = np.stack([centers[c] for c in CENTER])[:, :, None]
+        width = max(1, min(points.shape[1], 4096))
+        many = 8192 // width
+        for start in range(0, points.shape[1], width):
+            part = slice(start, start + width)
+            for i in range(0, found.shape[1], many):
+                d2 = points[:, None, part] - found[:, i : i + many]
+                d2 *= d2
+                yield part, i, d2.sum(0)
+
+    def nearest(points, centers):
+        """For each point the squared distance to its nearest center."""
+        import numpy as np
+
+        first = np.full(points.shape[1], np.inf)
+        for part, _, d2 in distances(points, centers):
+            first[part] = np.fmin(first[part], np.fmin.reduce(d2, 0))
+        return first
+
     def two_nearest(points, centers):
         """For each point the position of its nearest center, the lowest on ties, and the squared distances to the nearest two."""
         import numpy as np
 
         at = np.zeros(points.shape[1], dtype="int64")
         first, second = np.full((2, points.shape[1]), np.inf)
-        for i, center in enumerate(np.stack([centers[c] for c in CENTER], 1)):
-            d2 = ((points - center[:, None]) ** 2).sum(0)
-            np.putmask(at, d2 < first, i)
-            second = np.fmin(second, np.fmax(first, d2))
-            first = np.fmin(first, d2)
+        for part, start, rows in distances(points, centers):
+            here, a, b = at[part], first[part], second[part]
+            for i, d2 in enumerate(rows, start):
+                np.putmask(here, d2 < a, i)
+                np.fmin(b, np.fmax(a, d2), out=b)
+                np.fmin(a, d2, out=a)
         return at, first, second
 
     def models(centers):
@@ -201,12 +225,12 @@ def _measures() -> tuple[Callable, Callable]:
         for k in np.unique(centers["k"]):
             yield k, {name: values[centers["k"] == k] for name, values in centers.items()}
 
-    return two_nearest, models
+    return nearest, two_nearest, models
 
 
 def _means(blocks: DataFrame, model: DataFrame) -> DataFrame:
     """Number and mean of the points nearest to each center: ``(region, k, cluster, n, x0..x3)``."""
-    two_nearest, models = _measures()
+    _, two_nearest, models = _measures()
 
     def sums(points, _, centers):
         import numpy as np
@@ -225,18 +249,19 @@ def _means(blocks: DataFrame, model: DataFrame) -> DataFrame:
 
 def _candidates(blocks: DataFrame, passes: int, p: KMeansParams, folder: str) -> DataFrame:
     """Points of each region that represent its trips, as ``(region, k, cluster, c0..c3)``."""
-    two_nearest, _ = _measures()
+    nearest, _, _ = _measures()
     draws_a_pass = p.draws
 
     def far_points(points, draws, centers):
         import numpy as np
 
-        d2 = two_nearest(points, centers)[1]
+        d2 = nearest(points, centers)
         # The region's cost in the pass before is at least today's, so it bounds the expected draws.
         drawn = (d2 > 0) & (draws * centers["cost"][0] <= draws_a_pass * d2)
         picks = np.flatnonzero(drawn)
         if d2.max() > 0:
-            picks = np.append(picks, np.lexsort((*points[::-1], d2))[-1])
+            farthest = np.flatnonzero(d2 == d2.max())
+            picks = np.append(picks, farthest[np.lexsort(points[::-1, farthest])[-1]])
         cost = np.zeros(len(picks))
         cost[-1:] = d2.sum()
         return [*points[:, picks], d2[picks], cost, drawn[picks]]
@@ -273,6 +298,11 @@ def _reduce_candidates(ks: list[int], seed: int, n_init: int):
     import numpy as np
     import pandas as pd
 
+    def distances(X, C):
+        # Column by column: far quicker than a sum over an axis of four.
+        a, b, c, d = ((X[:, None, i] - C[None, :, i]) ** 2 for i in range(4))
+        return a + b + c + d
+
     def once(X, w, k, rng):
         d2, centers = np.full(len(X), np.inf), []
         for _ in range(k):
@@ -281,13 +311,13 @@ def _reduce_candidates(ks: list[int], seed: int, n_init: int):
                 break
             # Several draws a center; the one that leaves the least cost stays.
             picks = rng.choice(len(X), 4, p=chance / chance.sum())
-            left = np.minimum(d2, ((X[picks, None] - X[None]) ** 2).sum(-1))
+            left = np.minimum(d2, distances(X[picks], X))
             best = (left @ w).argmin()
             centers.append(X[picks[best]])
             d2 = left[best]
         C = np.array(centers)
         for _ in range(50):
-            near = ((X[:, None] - C[None]) ** 2).sum(-1).argmin(1)
+            near = distances(X, C).argmin(1)
             share = (near[None] == np.arange(len(C))[:, None]) * w
             filled = share.sum(1) > 0
             moved = C.copy()
@@ -295,7 +325,7 @@ def _reduce_candidates(ks: list[int], seed: int, n_init: int):
             if np.array_equal(moved, C):
                 break
             C = moved
-        return (((X[:, None] - C[None]) ** 2).sum(-1).min(1) * w).sum(), C
+        return (distances(X, C).min(1) * w).sum(), C
 
     def reduce(key: tuple, candidates: pd.DataFrame) -> pd.DataFrame:
         candidates = candidates.sort_values(CENTER)
@@ -387,7 +417,7 @@ def compare_route_counts(trips: DataFrame, ks: list[int], params: KMeansParams |
     silhouette, the smallest k on ties.
     """
     p = params or KMeansParams()
-    two_nearest, by_k = _measures()
+    _, two_nearest, by_k = _measures()
 
     def quality(points, _, centers):
         import numpy as np
