@@ -2,6 +2,7 @@
 
 import datetime as dt
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -197,3 +198,12 @@ def test_refresh_does_not_read_its_layers_of_small_files(spark, tables_tiny, wor
     assert not {f"{work}/lake/transformed", f"{work}/lake/trips_with_routes"} & set(paths)
     monkeypatch.undo()
     assert layers.read_transformed(spark, f"{work}/lake/transformed").count() == layers.dedup_latest(layers.read_raw(spark, f"{work}/raw")).count()
+
+
+def test_tasks_that_find_the_newest_versions_do_not_grow(spark, monkeypatch):
+    monkeypatch.setattr(layers, "TASK_ROWS", 100)
+    raw = spark.range(4000).selectExpr("id % 2000 as id", "timestamp_seconds(id) as ingestion_timestamp")
+    newest = layers.dedup_latest(raw).withColumn("task", F.spark_partition_id()).collect()
+    sizes = Counter(row.task for row in newest)
+    assert sorted(row.id for row in newest) == list(range(2000))
+    assert len(sizes) == 40 and max(sizes.values()) < 100

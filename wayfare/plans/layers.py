@@ -26,6 +26,9 @@ from wayfare.sources.versions import SENT_KEYS, VersionedTable
 
 VALUE_COLUMNS = [c for c in TRIP_COLUMNS if c != "id"]
 
+# Snapshot rows that a task compares at most, about (some 50 MB).
+TASK_ROWS = 1_000_000
+
 
 def raw_layer(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, RAW, ["ingestion_date"])
@@ -147,7 +150,12 @@ def dedup_latest(raw: DataFrame) -> DataFrame:
 
     One shuffle on ``id`` and a sort within each id; ids hold a handful of
     versions, so no group is large. Copies within a run are identical.
+    Where the session's shuffle partitions are too few for the rows, the rows
+    are dealt to more, so that what a task reads does not grow with the table.
     """
+    tasks = -(-raw.count() // TASK_ROWS)
+    if tasks > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        raw = raw.repartition(tasks, "id")
     newest = Window.partitionBy("id").orderBy(F.desc("ingestion_timestamp"))
     return raw.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
 
