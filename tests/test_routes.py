@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wayfare.operators import routes
 from wayfare.plans import routing
 from wayfare.operators.routes import CENTER, KMeansParams, _measures, fit_route_centers, packed_points, route_costs, score_routes
 from wayfare.plans.routing import label_routes
@@ -101,6 +102,20 @@ def test_labels_are_nearest_center(spark, fitted):
         assert row.route == f"route-{best + 1}"
 
 
+@pytest.mark.parametrize("most", [0, 16])
+def test_nearest_centers_are_the_same_in_columns_and_in_an_array(spark, monkeypatch, capsys, most):
+    # Made-up model: clusters 1 and 3 lie equally far from the first trip; region B has one center.
+    monkeypatch.setattr(routes, "MAX_CENTER_COLUMNS", most)
+    model = [("A", 3, [2.0, 0.0, 0.0, 0.0]), ("A", 1, [0.0, 0.0, 0.0, 0.0]), ("A", 2, [9.0, 0.0, 0.0, 0.0]), ("B", 0, [1.0, 1.0, 1.0, 1.0])]
+    trips = [(1, "A", 1.0), (2, "A", 8.0), (3, "B", 1.0), (4, "C", 1.0), (5, None, 1.0), (6, "A", None)]
+    trips = spark.createDataFrame(trips, "id long, region string, origin_x double").selectExpr("*", "0D origin_y", "0D destination_x", "0D destination_y")
+    scored = score_routes(trips, spark.createDataFrame(model, "region string, cluster int, center array<double>"))
+    found = {r.id: (r.cluster, r.route, r.distance) for r in scored.collect()}
+    assert found == {1: (1, "route-2", 1.0), 2: (2, "route-3", 1.0), 3: (0, "route-1", 3**0.5), **dict.fromkeys((4, 5, 6), (None, None, None))}
+    scored.explain()
+    assert ("transform(" in capsys.readouterr().out) == (most == 0)
+
+
 def test_tiny_and_unseen_regions(spark):
     # Made-up trips: one region with a single repeated point, one with three points.
     rows = [(1, "solo", 1.0, 1.0, 2.0, 2.0), (2, "solo", 1.0, 1.0, 2.0, 2.0)]

@@ -35,7 +35,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.operators.joins import broadcast_if_small
 from wayfare.session import materialize, remove_path, scratch_path
 from wayfare.schemas import POINT_COLUMNS
 
@@ -45,6 +44,9 @@ CENTER = ["c0", "c1", "c2", "c3"]
 # Largest number of centers that is broadcast to every task (about 50 bytes each).
 MAX_BROADCAST_CENTERS = 500_000
 
+# Centers a region that trips are compared with in columns; more are compared in an array, which is slower.
+MAX_CENTER_COLUMNS = 16
+
 # Points in a block at most (some 80 bytes each), and points that a task sorts into blocks at a time.
 BLOCK_POINTS = 16_384
 HELD_POINTS = 1_000_000
@@ -461,38 +463,38 @@ def score_routes(trips: DataFrame, centroids: DataFrame, max_broadcast: int = MA
 
     A trip is scored when its region has centers and its four coordinates are
     known; otherwise the three columns are NULL. The model has a few rows per
-    region; it is grouped to one array per region and broadcast after a count.
+    region; it is grouped to one row per region and broadcast after a count. Spark
+    compiles the comparison when each center has columns of its own.
     """
-    grouped = _centers_by_region(center_table(centroids)).select(
-        F.col("region").alias("_model_region"), "cs"
-    )
-    grouped = broadcast_if_small(grouped, max_broadcast // 5)
-    known = F.lit(True)
+    grouped = _centers_by_region(center_table(centroids))
+    regions, most = grouped.agg(F.count(F.lit(1)), F.max(F.size("cs"))).first()
+    if 0 < (most or 0) <= MAX_CENTER_COLUMNS:
+        fields = [F.get("cs", F.lit(i))[c].alias(f"_{c}{i}") for i in range(most) for c in ("cluster", *CENTER)]
+        centers = [{c: F.col(f"_{c}{i}") for c in ("cluster", *CENTER)} for i in range(most)]
+        measured = F.array(*[F.when(c["cluster"].isNotNull(), _measured(c)) for c in centers])
+    else:
+        fields, measured = [F.col("cs").alias("_cs")], F.transform("_cs", _measured)
+    model = grouped.select(F.col("region").alias("_model_region"), *fields)
+    model = F.broadcast(model) if regions <= max_broadcast // 5 else model
+    known = F.col("_model_region").isNotNull()
     for c in POINT_COLUMNS:
         known = known & F.col(c).isNotNull()
-    joined = trips.join(grouped, trips["region"] == grouped["_model_region"], "left")
-    scored = F.array_min(
-        F.transform(
-            F.col("cs"),
-            lambda c: F.struct(
-                sum(
-                    (F.col(src) - c[dst]) * (F.col(src) - c[dst])
-                    for src, dst in zip(POINT_COLUMNS, CENTER)
-                ).alias("d2"),
-                c["cluster"].alias("cluster"),
-            ),
-        )
-    )
-    best = F.when(known & F.col("cs").isNotNull(), scored)
     return (
-        joined.withColumn("_best", best)
+        trips.join(model, trips["region"] == model["_model_region"], "left")
+        .withColumn("_best", F.when(known, F.array_min(measured)))
         .withColumn("cluster", F.col("_best")["cluster"])
         .withColumn("route", route_label(F.col("cluster")))
         .withColumn("distance", F.sqrt(F.col("_best")["d2"]))
-        .drop("_best", "cs", "_model_region")
+        .drop("_best", *model.columns)
     )
 
 
+def _measured(center: Column | dict[str, Column]) -> Column:
+    """A trip's squared distance to a center, with the center's cluster."""
+    d2 = sum((F.col(x) - center[c]) * (F.col(x) - center[c]) for x, c in zip(POINT_COLUMNS, CENTER))
+    return F.struct(d2.alias("d2"), center["cluster"].alias("cluster"))
+
+
 def route_costs(trips: DataFrame, centers: DataFrame) -> DataFrame:
     """Per region: trips used, number of clusters and total squared distance to the nearest center."""
     usable = trips.where(F.col("region").isNotNull())
