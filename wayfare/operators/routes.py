@@ -502,7 +502,6 @@ def route_costs(trips: DataFrame, centers: DataFrame) -> DataFrame:
         usable = usable.where(F.col(c).isNotNull())
     scored = score_routes(usable.select("region", *POINT_COLUMNS), centers)
     k = centers.groupBy("region").agg(F.count(F.lit(1)).cast("int").alias("k"))
-    cost = scored.where(F.col("cluster").isNotNull()).groupBy("region").agg(
-        F.count(F.lit(1)).alias("points"), F.sum(F.col("distance") * F.col("distance")).alias("cost")
-    )
+    # Trips without a cluster add nothing; leaving them out first would compare every trip twice.
+    cost = scored.groupBy("region").agg(F.count("cluster").alias("points"), F.sum(F.col("distance") * F.col("distance")).alias("cost"))
     return cost.join(k, "region").select("region", "points", "k", "cost")
