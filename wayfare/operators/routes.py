@@ -146,18 +146,17 @@ def packed_points(trips: DataFrame, ks: list[int], p: KMeansParams) -> DataFrame
     return usable_points(trips, p.seed, passes).mapInArrow(_pack_points(passes), schema).repartition("region", "draw")
 
 
-def _over_blocks(blocks: DataFrame, model: DataFrame, measure: Callable, schema: str, draw: int = 0) -> DataFrame:
+def _over_blocks(blocks: DataFrame, model: DataFrame, few: bool, measure: Callable, schema: str, draw: int = 0) -> DataFrame:
     """Apply ``measure`` to each block and its region's centers; the rows it gives get the region.
 
-    ``model`` is a stored table with a row for each center. It is broadcast when
-    the number of its centers allows, else joined by a shuffle on region.
+    ``model`` has a row for each region, with its centers as the array ``cs``. It
+    is broadcast if they are ``few``, else joined by a shuffle on region.
     ``measure(points, draws, centers)`` gets arrays, the centers as a dictionary
     by column name in the order of ``k`` and ``cluster``, and returns columns.
     ``draw`` is the number of the pass whose draws it gets.
     """
-    values = [c for c in model.columns if c not in ("region", "k", "cluster")]
-    by_region = model.groupBy("region").agg(F.array_sort(F.collect_list(F.struct("k", "cluster", *values))).alias("cs"))
-    by_region = F.broadcast(by_region) if model.count() <= MAX_BROADCAST_CENTERS else by_region
+    fields = model.schema["cs"].dataType.elementType.names
+    by_region = F.broadcast(model) if few else model
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches):
@@ -167,8 +166,7 @@ def _over_blocks(blocks: DataFrame, model: DataFrame, measure: Callable, schema:
         for batch in batches:
             found, sizes = [], []
             for points, draws, cs in zip(batch["points"], batch["draws"], batch["cs"]):
-                fields = zip(["k", "cluster", *values], cs.values.flatten())
-                centers = {name: field.to_numpy(zero_copy_only=False) for name, field in fields}
+                centers = {name: field.to_numpy(zero_copy_only=False) for name, field in zip(fields, cs.values.flatten())}
                 draws = np.frombuffer(draws.as_buffer())
                 columns = measure(np.frombuffer(points.as_buffer()).reshape(4, -1), draws, centers)
                 found.append(columns)
@@ -180,6 +178,11 @@ def _over_blocks(blocks: DataFrame, model: DataFrame, measure: Callable, schema:
     return blocks.select("region", "points", F.col(f"draws{draw}").alias("draws")).join(by_region, "region").mapInArrow(run, f"region string, {schema}")
 
 
+def _few_centers(blocks: DataFrame, most: int) -> bool:
+    """Whether up to ``most`` centers a region are few enough to be sent to every task."""
+    return blocks.select("region").distinct().count() * most <= MAX_BROADCAST_CENTERS
+
+
 def _measures() -> tuple[Callable, Callable, Callable]:
     """Array functions for use in tasks. They are nested so that Spark sends their code along."""
 
@@ -230,8 +233,8 @@ def _measures() -> tuple[Callable, Callable, Callable]:
     return nearest, two_nearest, models
 
 
-def _means(blocks: DataFrame, model: DataFrame) -> DataFrame:
-    """Number and mean of the points nearest to each center: ``(region, k, cluster, n, x0..x3)``."""
+def _means(blocks: DataFrame, model: DataFrame, few: bool) -> DataFrame:
+    """Each center with the number and mean of the points nearest to it: ``(region, k, cluster, c0..c3, n, x0..x3)``."""
     _, two_nearest, models = _measures()
 
     def sums(points, _, centers):
@@ -241,16 +244,21 @@ def _means(blocks: DataFrame, model: DataFrame) -> DataFrame:
         for k, own in models(centers):
             at, size = two_nearest(points, own)[0], len(own["cluster"])
             n = np.bincount(at, minlength=size)
-            found.append([np.full(size, k), own["cluster"], n, *[np.bincount(at, x, size) for x in points]])
+            found.append([np.full(size, k), own["cluster"], *[own[c] for c in CENTER], n, *[np.bincount(at, x, size) for x in points]])
         return [np.concatenate(c) for c in zip(*found)]
 
-    parts = _over_blocks(blocks, model, sums, "k int, cluster int, n long, x0 double, x1 double, x2 double, x3 double")
-    means = [(F.sum(x) / F.sum("n")).alias(x) for x in COORDS]
-    return parts.where("n > 0").groupBy("region", "k", "cluster").agg(F.sum("n").alias("n"), *means)
+    numbers = ", ".join(f"{c} double" for c in CENTER), ", ".join(f"{x} double" for x in COORDS)
+    parts = _over_blocks(blocks, model, few, sums, f"k int, cluster int, {numbers[0]}, n long, {numbers[1]}")
+    n = F.sum("n")
+    means = [F.when(n > 0, F.sum(x) / F.nullif(n, F.lit(0))).alias(x) for x in COORDS]
+    return parts.groupBy("region", "k", "cluster").agg(*[F.first(c).alias(c) for c in CENTER], n.alias("n"), *means)
+
 
+def _candidates(blocks: DataFrame, passes: int, few: bool, p: KMeansParams, folder: str) -> DataFrame:
+    """Points of each region that represent its trips, as one model a region.
 
-def _candidates(blocks: DataFrame, passes: int, p: KMeansParams, folder: str) -> DataFrame:
-    """Points of each region that represent its trips, as ``(region, k, cluster, c0..c3)``."""
+    Every pass stores only the points it finds; the next one reads those of all passes before.
+    """
     nearest, _, _ = _measures()
     draws_a_pass = p.draws
 
@@ -269,23 +277,23 @@ def _candidates(blocks: DataFrame, passes: int, p: KMeansParams, folder: str) ->
         return [*points[:, picks], d2[picks], cost, drawn[picks]]
 
     point = F.struct(*CENTER)
-    first = blocks.groupBy("region").agg(F.min_by(point, F.struct("draw", point)).alias("first"))
-    model = first.select("region", F.lit(0).alias("k"), F.lit(0).alias("cluster"), "first.*", F.lit(float("inf")).alias("cost"))
-    model = materialize(model, f"{folder}/candidates-0")
+    first = blocks.groupBy("region").agg(F.lit(float("inf")).alias("cost"), F.array(F.min_by(point, F.struct("draw", point))).alias("found"))
+    found = materialize(first.withColumn("pass", F.lit(0)), f"{folder}/candidates-0")
+
+    def model() -> DataFrame:
+        rows = found.groupBy("region").agg(F.array_sort(F.collect_list(F.struct("pass", "found")))["found"].alias("all"), F.max_by("cost", "pass").alias("cost"))
+        center = F.transform(F.flatten("all"), lambda c, i: F.struct(F.lit(0).alias("k"), i.alias("cluster"), *[c[x].alias(x) for x in CENTER], F.col("cost")))
+        return rows.select("region", center.alias("cs"))
+
     for i in range(1, passes + 1):
         schema = "c0 double, c1 double, c2 double, c3 double, d2 double, cost double, drawn boolean"
-        far = _over_blocks(blocks, model, far_points, schema, i)
-        found = far.groupBy("region").agg(
+        far = _over_blocks(blocks, model(), few, far_points, schema, i)
+        new = far.groupBy("region").agg(
             F.sum("cost").alias("cost"),
-            F.array_union(F.collect_set(F.when(F.col("drawn"), point)), F.array(F.max_by(point, F.struct("d2", point)))).alias("found"),
+            F.array_sort(F.array_union(F.collect_set(F.when(F.col("drawn"), point)), F.array(F.max_by(point, F.struct("d2", point))))).alias("found"),
         )
-        known = model.groupBy("region").agg(F.array_sort(F.collect_list(F.struct("cluster", *CENTER))).alias("known"))
-        known = known.withColumn("known", F.transform("known", lambda c: F.struct(*[c[x].alias(x) for x in CENTER])))
-        # A region without far points has all its candidates and draws no more.
-        every = F.when(F.col("found").isNull(), F.col("known")).otherwise(F.concat("known", F.array_sort("found")))
-        grown = known.join(found, "region", "left").select("region", F.coalesce("cost", F.lit(float("inf"))).alias("cost"), F.posexplode(every).alias("cluster", "c"))
-        model = materialize(grown.select("region", F.lit(0).alias("k"), "cluster", "c.*", "cost"), f"{folder}/candidates-{i}")
-    return model.drop("cost")
+        found = found.unionByName(materialize(new.withColumn("pass", F.lit(i)), f"{folder}/candidates-{i}"))
+    return model()
 
 
 def _centers_by_region(centers: DataFrame, *keys: str) -> DataFrame:
@@ -347,10 +355,10 @@ def _reduce_candidates(ks: list[int], seed: int, n_init: int):
     return reduce
 
 
-def _starting_models(blocks: DataFrame, ks: list[int], p: KMeansParams, folder: str) -> DataFrame:
-    """Starting centers ``(region, k, cluster, c0..c3)``; fewer than k where a region has fewer distinct points."""
-    candidates = _candidates(blocks, _passes(ks, p), p, folder)
-    weighted = _means(blocks, candidates).select("region", "n", *[F.col(x).alias(c) for x, c in zip(COORDS, CENTER)])
+def _starting_models(blocks: DataFrame, ks: list[int], few: bool, p: KMeansParams, folder: str) -> DataFrame:
+    """Starting centers, as one row a region; fewer than k where a region has fewer distinct points."""
+    candidates = _candidates(blocks, _passes(ks, p), few, p, folder)
+    weighted = _means(blocks, candidates, few).where("n > 0").select("region", "n", *[F.col(x).alias(c) for x, c in zip(COORDS, CENTER)])
     # Few bytes but much work a region: an explicit partition count keeps
     # adaptive execution from packing all regions into one task.
     spread = 4 * blocks.sparkSession.sparkContext.defaultParallelism
@@ -358,33 +366,39 @@ def _starting_models(blocks: DataFrame, ks: list[int], p: KMeansParams, folder:
     centers = weighted.repartition(spread, "region").groupBy("region").applyInPandas(
         _reduce_candidates(ks, p.seed, p.n_init), schema
     )
-    return materialize(centers, f"{folder}/start")
+    return materialize(_models_by_region(centers), f"{folder}/start")
 
 
-def _lloyd_step(blocks: DataFrame, model: DataFrame) -> DataFrame:
+def _models_by_region(centers: DataFrame, *values: str) -> DataFrame:
+    """One row per region with the centers of every k, as ``array<struct<k, cluster, c0..c3>>``."""
+    return centers.groupBy("region").agg(F.array_sort(F.collect_list(F.struct("k", "cluster", *CENTER, *values))).alias("cs"))
+
+
+def _lloyd_step(blocks: DataFrame, model: DataFrame, few: bool) -> DataFrame:
     """One Lloyd iteration; returns the new centers with ``shift``, the largest squared move in their model."""
-    keys = ["region", "k", "cluster"]
     moved = [F.coalesce(x, c) for x, c in zip(COORDS, CENTER)]  # a center without trips stays
     move = sum((m - F.col(c)) ** 2 for m, c in zip(moved, CENTER))
-    return (
-        model.join(_means(blocks, model), keys, "left")
-        .select(*keys, *[m.alias(c) for m, c in zip(moved, CENTER)], move.alias("move"))
-        .withColumn("shift", F.max("move").over(Window.partitionBy("region", "k")))
-        .drop("move")
-    )
+    centers = _means(blocks, model, few).select("region", "k", "cluster", *[m.alias(c) for m, c in zip(moved, CENTER)], move.alias("move"))
+    # The few centers of a region go to one task, which then needs no further shuffle.
+    shift = F.max("move").over(Window.partitionBy("region", "k"))
+    return _models_by_region(centers.repartition("region").withColumn("shift", shift), "shift")
 
 
 def fit_models(blocks: DataFrame, ks: list[int], p: KMeansParams) -> DataFrame:
     """k-means for every region and every k of ``ks``: ``(region, k, cluster, c0..c3)``."""
     spark = blocks.sparkSession
     folder = scratch_path(spark, "kmeans")
-    model = _starting_models(blocks, ks, p, folder)
+    few = _few_centers(blocks, max(sum(ks), 2 * p.draws * _passes(ks, p)))
+    model = _starting_models(blocks, ks, few, p, folder)
     settled = []
+
+    def moving(c: Column) -> Column:
+        return c["shift"] > p.tol * p.tol
+
     for i in range(p.max_iter):
-        step = materialize(_lloyd_step(blocks, model), f"{folder}/iter-{i}")
-        moving = F.col("shift") > p.tol * p.tol
-        settled.append(step.where(~moving) if i + 1 < p.max_iter else step)
-        model = step.where(moving).drop("shift")
+        step = materialize(_lloyd_step(blocks, model, few), f"{folder}/iter-{i}")
+        settled.append(step.select("region", F.inline(F.filter("cs", lambda c: ~moving(c)) if i + 1 < p.max_iter else F.col("cs"))))
+        model = step.withColumn("cs", F.filter("cs", moving)).where(F.size("cs") > 0)
         if model.isEmpty():
             break
     centers = reduce(DataFrame.unionByName, settled).drop("shift")
@@ -435,7 +449,8 @@ def compare_route_counts(trips: DataFrame, ks: list[int], params: KMeansParams |
     blocks = materialize(packed_points(trips, ks, p), folder)
     try:
         models = _centers_by_region(fit_models(blocks, ks, p), "k").where(F.size("cs") == F.col("k"))
-        parts = _over_blocks(blocks, models.select("region", "k", F.inline("cs")), quality, "k int, points long, cost double, silhouette double")
+        by_region = _models_by_region(models.select("region", "k", F.inline("cs")))
+        parts = _over_blocks(blocks, by_region, _few_centers(blocks, sum(ks)), quality, "k int, points long, cost double, silhouette double")
         fits = parts.groupBy("region", "k").agg(
             F.sum("points").alias("points"), F.sum("cost").alias("cost"), (F.sum("silhouette") / F.sum("points")).alias("silhouette")
         )
