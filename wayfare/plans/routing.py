@@ -17,7 +17,7 @@ from wayfare.operators.routes import (
 )
 from wayfare.plans.tables import Tables
 from wayfare.schemas import CENTROIDS, POINT_COLUMNS, ROUTED, TRIP_COLUMNS
-from wayfare.session import scratch_path
+from wayfare.session import materialize, remove_path, scratch_path
 from wayfare.sources.versions import VersionedTable
 
 
@@ -95,11 +95,14 @@ def route_assignment_stability(spark: SparkSession, tables_dir: str) -> DataFram
     """Share of each region's trips whose route number a fresh fit would change."""
     t = Tables(spark, tables_dir)
     fresh = fit_route_centers(t.trips)
-    before = score_routes(t.trips, t.route_centroids).withColumnRenamed("cluster", "saved_cluster").drop("route", "distance")
-    changes = score_routes(before.where("saved_cluster is not null"), fresh).where("cluster is not null")
-    counts = changes.groupBy("region").agg(
-        F.count(F.lit(1)).alias("trips"), F.count_if(F.col("cluster") != F.col("saved_cluster")).alias("changed")
-    )
+    # Labels of the saved model are stored first: both comparisons in one step are too much code for the JVM to compile.
+    folder = scratch_path(spark, "labelled")
+    saved = score_routes(t.trips.select("region", *POINT_COLUMNS), t.route_centroids).withColumnRenamed("cluster", "saved_cluster")
+    labelled = materialize(saved.drop("route", "distance"), folder)
+    changed = F.count_if(F.col("cluster") != F.col("saved_cluster")).alias("changed")
+    counts = score_routes(labelled.where("saved_cluster is not null"), fresh).groupBy("region").agg(F.count("cluster").alias("trips"), changed).where("trips > 0")
+    counts = materialize(counts, scratch_path(spark, "changed-routes"))
+    remove_path(spark, folder)
     centers = fresh.groupBy("region").agg(F.array_sort(F.collect_list(F.struct("cluster", "center")))["center"].alias("centers"))
     return counts.join(centers, "region").select(
         "region", "trips", "changed", (F.col("changed") / F.col("trips")).alias("share"), "centers"
