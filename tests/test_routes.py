@@ -219,3 +219,21 @@ def test_empty_and_null_regions_stay_apart(spark, tmp_path):
     routed = routing.group_routes_job(trips, f"{tmp_path}/model", f"{tmp_path}/routed").collect()
     assert {r.id: r.region for r in routed} == {r[0]: r[1] for r in rows}
     assert {r.region for r in routed if r.route is None} == {None}
+
+
+def test_costs_compare_each_trip_once(spark, fitted, capsys):
+    trips, centers, _, _ = fitted
+    route_costs(trips, centers).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("array_min(") == 1 and "transform(" not in plan
+
+
+def test_a_fit_takes_few_jobs(spark):
+    # Made-up trips on a line: each pass over them should need a handful of jobs.
+    trips = spark.range(500).selectExpr("id", "'A' as region", "id / 7 as origin_x", "1D as origin_y", "2D as destination_x", "3D as destination_y")
+    spark.sparkContext.setJobGroup("fit", "a fit of one region")
+    try:
+        fit_route_centers(trips, KMeansParams(max_iter=1))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit")) < 50
